@@ -48,8 +48,9 @@ def client_days(lines: DataFrame, channels: tuple[str, ...] = DEFAULT_CHANNELS)
 
     Columns: ``client_id, day``, purchase sums ``sales_net`` and ``quantity``
     (null quantity counts 0), one purchase-line count per channel,
-    ``nr_orders`` (purchase lines), ``return_lines`` and ``lines`` (all lines of
-    the day, any ``sales_net``). Lines without client are left out; repeated
+    ``nr_orders`` (purchase lines), ``return_lines``, ``lines`` (all lines of
+    the day, any ``sales_net``) and ``net_sales`` (all lines, returns
+    subtracting, null values skipped). Lines without client are left out; repeated
     rows count each time.
     """
     names = channel_columns(channels)
@@ -57,6 +58,7 @@ def client_days(lines: DataFrame, channels: tuple[str, ...] = DEFAULT_CHANNELS)
     prepared = lines.where(F.col("client_id").isNotNull()).select(
         "client_id",
         order_day().alias("day"),
+        "sales_net",
         F.when(buy, F.col("sales_net")).alias("p_sales"),
         F.when(buy, F.coalesce(F.col("quantity"), F.lit(0))).alias("p_quantity"),
         buy.alias("is_purchase"),
@@ -70,6 +72,7 @@ def client_days(lines: DataFrame, channels: tuple[str, ...] = DEFAULT_CHANNELS)
         count_where(F.col("is_purchase")).alias("nr_orders"),
         count_where(F.col("is_return")).alias("return_lines"),
         F.count(F.lit(1)).alias("lines"),
+        F.sum("sales_net").cast(SALES_TYPE).alias("net_sales"),
     )
 
 
