@@ -152,23 +152,24 @@ def retention_plan(spark: SparkSession, data_dir: str, out_dir: str | None = Non
                    settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """From raw lines and relationships to a ranked, budgeted contact list.
 
-    Scores come from the model fitted on the latest train split. Writes
-    ``plan``, ``value_at_budget``, ``optimal_budget`` and ``contact_mix``
-    under ``out_dir``; returns the stored plan.
+    Scores come from the model fitted on the latest train split. Writes the
+    plan with its running sums (``curve``), ``value_at_budget``,
+    ``optimal_budget`` and ``contact_mix`` under ``out_dir``; returns the plan.
     """
     out_dir = out_dir or run_dir(spark, "retention-plan")
     scores = score_latest_clients(spark, data_dir, f"{out_dir}/scoring", settings)
     valued = client_value(spark, data_dir, settings).join(scores.select("client_id", "preds"), "client_id", "inner")
     priced = RT.price_interventions(valued, settings.tier_rules, settings.gain_factor, settings.accuracy_divisor)
-    curve = RT.budget_curve(priced, settings.rows_per_bucket)
-    plan = curve.select(
+    curve = RT.budget_curve(priced, settings.rows_per_bucket).withColumn(
+        "selected", F.col("cost_sum") < F.lit(settings.budget))
+    write_results(curve, f"{out_dir}/curve")
+    stored_curve = spark.read.parquet(f"{out_dir}/curve")
+    write_results(RT.value_at_budget(stored_curve, settings.budget), f"{out_dir}/value_at_budget")
+    write_results(RT.optimal_budget(stored_curve), f"{out_dir}/optimal_budget")
+    write_results(RT.contact_mix(stored_curve.where("selected")).coalesce(1), f"{out_dir}/contact_mix")
+    stored = stored_curve.select(
         "client_id", "quali_relation", "preds", "potential_revenue", "cost_intervention", "client_rank",
         "expected_gain", "expected_value", "return_per_cost", "priority", "cost_sum", "expected_value_sum",
-        (F.col("cost_sum") < F.lit(settings.budget)).alias("selected"),
+        "selected",
     )
-    write_results(plan, f"{out_dir}/plan")
-    stored = spark.read.parquet(f"{out_dir}/plan")
-    write_results(RT.value_at_budget(stored, settings.budget), f"{out_dir}/value_at_budget")
-    write_results(RT.optimal_budget(stored), f"{out_dir}/optimal_budget")
-    write_results(RT.contact_mix(stored.where("selected")).coalesce(1), f"{out_dir}/contact_mix")
     return stored
