@@ -91,3 +91,10 @@ def at_risk_roster(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     cadence = _cadence(spark, data_dir, settings)
     last_day = cadence.agg(F.max("last_purchase").alias("m")).collect()[0]["m"]
     return CA.at_risk_roster(cadence, last_day, settings.gap_threshold_days)
+
+
+def approx_gap_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Approximate quantiles of repeat buyers' floored mean gaps."""
+    from lapsekit.operators.approx import approx_quantiles
+
+    return approx_quantiles(_cadence(spark, data_dir, settings), "avg_time_purchase")

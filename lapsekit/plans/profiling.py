@@ -104,3 +104,17 @@ def explore_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None
         F.col("position").cast("int"), "column_name", "data_type", "non_null", "rows", "null_share",
         "mean", "std", "min", "q25", "q50", "q75", "max",
     )
+
+
+def approx_distinct_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Approximate distinct clients and products per branch."""
+    from lapsekit.operators.approx import approx_distinct_counts as approx
+
+    return approx(read_order_lines(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The most frequently ordered products with their line counts."""
+    from lapsekit.operators.approx import frequent_products
+
+    return frequent_products(read_order_lines(spark, data_dir))

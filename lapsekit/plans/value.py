@@ -173,3 +173,10 @@ def retention_plan(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         "selected",
     )
     return stored
+
+
+def approx_segment_quantile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Approximate 80th percentile of potential revenue per relationship value."""
+    from lapsekit.operators.approx import approx_segment_quantile as approx
+
+    return approx(client_value(spark, data_dir, settings), settings.segment_quantile)
