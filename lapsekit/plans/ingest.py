@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +22,7 @@ from lapsekit.operators import daily as D
 from lapsekit.operators import feed as FE
 from lapsekit.operators import folds as FO
 from lapsekit.operators import snapshots as S
-from lapsekit.session import run_dir
+from lapsekit.session import checkpoint_dir, run_dir
 from lapsekit.settings import DEFAULT_SETTINGS, Settings
 from lapsekit.sources.line_store import LineStore, path_exists
 from lapsekit.sources.tables import LINE_COLUMNS, read_late_lines, read_line_feed, read_order_lines
@@ -73,15 +72,14 @@ def load_feed(spark: SparkSession, feed: DataFrame, store: LineStore, load_id: s
     """Parse the lines of files not yet committed and load them as one load."""
     loaded = store.loads().select("file_name").distinct()
     new = feed.join(loaded, "file_name", "left_anti")
-    classified = FE.classify_lines(new).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        store.write_lines(FE.valid_lines(classified), load_id, "date_order")
-        quarantine = FE.quarantined_lines(classified).withColumn("load_id", F.lit(load_id))
-        (quarantine.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_id").parquet(f"{store.root}/quarantine"))
-        store.commit(FE.file_counts(classified), load_id)
-    finally:
-        classified.unpersist()
+    # Cut the lineage before writing: the plan reads the commit record, which
+    # this load is about to change, so it must not be evaluated again later.
+    classified = FE.classify_lines(new).checkpoint(eager=True)
+    store.write_lines(FE.valid_lines(classified), load_id, "date_order")
+    quarantine = FE.quarantined_lines(classified).withColumn("load_id", F.lit(load_id))
+    (quarantine.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load_id").parquet(f"{store.root}/quarantine"))
+    store.commit(FE.file_counts(classified), load_id)
 
 
 def ingest_order_lines(spark: SparkSession, data_dir: str, store_dir: str | None = None,
@@ -94,6 +92,7 @@ def ingest_order_lines(spark: SparkSession, data_dir: str, store_dir: str | None
     commit record). Returns every committed valid line.
     """
     store = feed_store(spark, store_dir or run_dir(spark, "line-store"))
+    checkpoint_dir(spark)
     load_feed(spark, read_line_feed(spark, data_dir), store, load_id or uuid.uuid4().hex)
     return store.committed_lines().select(*FE.LINE_COLUMNS)
 
@@ -130,6 +129,7 @@ def merge_late_lines(spark: SparkSession, data_dir: str, store_dir: str | None =
     days those batches touch. Returns the committed store.
     """
     root = store_dir or run_dir(spark, "merged-lines")
+    checkpoint_dir(spark)
     store = late_store(spark, root)
     committed_loads = {r["load_id"] for r in store.loads().select("load_id").distinct().collect()}
     if BASE_LOAD not in committed_loads:
@@ -139,18 +139,17 @@ def merge_late_lines(spark: SparkSession, data_dir: str, store_dir: str | None =
         refresh_daily(spark, store, root, None, settings)
     late = read_late_lines(spark, data_dir)
     applied = store.loads().where(F.col("batch_id").isNotNull()).select("batch_id").distinct()
-    pending = first_deliveries(late).join(applied, "batch_id", "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        units = pending.groupBy("batch_id").agg(
-            F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("lines"))
-        if units.limit(1).count() > 0:
-            lid = load_id or uuid.uuid4().hex
-            store.write_lines(pending.select("batch_id", *LINE_COLUMNS), lid, "date_order")
-            store.commit(units, lid)
-            touched = pending.select(F.to_date("date_order").alias("day")).distinct()
-            refresh_daily(spark, store, root, touched, settings)
-    finally:
-        pending.unpersist()
+    # Materialised in the checkpoint folder: the plan reads the commit record,
+    # which the commit below changes, so it must not be evaluated again after it.
+    pending = first_deliveries(late).join(applied, "batch_id", "left_anti").checkpoint(eager=True)
+    units = pending.groupBy("batch_id").agg(
+        F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("lines"))
+    if units.limit(1).count() > 0:
+        lid = load_id or uuid.uuid4().hex
+        store.write_lines(pending.select("batch_id", *LINE_COLUMNS), lid, "date_order")
+        store.commit(units, lid)
+        touched = pending.select(F.to_date("date_order").alias("day")).distinct()
+        refresh_daily(spark, store, root, touched, settings)
     return store.committed_lines().select("batch_id", *LINE_COLUMNS)
 
 

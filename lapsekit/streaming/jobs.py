@@ -24,6 +24,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from lapsekit.operators import daily as D
 from lapsekit.plans.ingest import feed_store, load_feed
+from lapsekit.session import checkpoint_dir
 from lapsekit.settings import DEFAULT_SETTINGS, Settings
 from lapsekit.sources.line_store import path_exists, path_is_file
 from lapsekit.streaming.state import CHANGE_SCHEMA, STATE_SCHEMA, fold_client
@@ -168,6 +169,7 @@ def ingest_stream(spark: SparkSession, source: str, store: str, checkpoint: str,
     with whole export files. The line store, quarantine and per-file counts
     are those of the batch ingest; files already committed are skipped.
     """
+    checkpoint_dir(spark)
     stream = _stream(spark, source, LINE_FEED_SCHEMA, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(_ingest_batch(store)), checkpoint)
     from lapsekit.operators.feed import LINE_COLUMNS
