@@ -24,6 +24,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapsekit.session import checkpoint_dir
+
 SAMPLES_PER_BUCKET = 64
 MAX_BROADCAST_OFFSETS = 1_000_000
 
@@ -97,7 +99,11 @@ def running_sums(df: DataFrame, keys: list[Key], sum_cols: dict[str, str],
     if rank_col:
         df = df.withColumn("_one", F.lit(1).cast("long"))
         sums["_one"] = rank_col
-    bucketed, _ = bucketize(df, keys, group_cols, rows_per_bucket)
+    # The scan counts, samples and totals its input before the final pass;
+    # materialise it once so the upstream plan is not evaluated again for each.
+    checkpoint_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
+    bucketed, buckets = bucketize(df, keys, group_cols, rows_per_bucket)
     part = ["_bucket", *group_cols]
     order = [k.sort() for k in keys]
     key = _ordered_struct([], keys)
@@ -113,7 +119,7 @@ def running_sums(df: DataFrame, keys: list[Key], sum_cols: dict[str, str],
         *[F.coalesce(F.sum(f"_t_{c}").over(w_prev), F.lit(0)).alias(f"_o_{c}") for c in sums],
         *[F.lead(f"_f_{c}").over(w_next).alias(f"_n_{c}") for c in lead_cols],
     )
-    if offsets.count() <= MAX_BROADCAST_OFFSETS:
+    if (buckets == 1 and not group_cols) or offsets.count() <= MAX_BROADCAST_OFFSETS:
         offsets = F.broadcast(offsets)
     w_run = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_lead = Window.partitionBy(*part).orderBy(*order)
