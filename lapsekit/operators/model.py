@@ -62,16 +62,28 @@ def churn_pipeline(features: list[str], settings: ModelSettings = ModelSettings(
     return Pipeline(stages=[assembler, gbt])
 
 
+ROWS_PER_TRAIN_PARTITION = 200_000
+
+
 def fit_churn_model(train: DataFrame, features: list[str], settings: ModelSettings = ModelSettings()) -> PipelineModel:
-    """Fit on a train snapshot. The input is persisted for the tree passes and released after."""
-    data = model_input(train, features, settings.missing_value).persist()
+    """Fit on a train snapshot.
+
+    Trees are built from per-partition histograms, so the input is given a
+    layout that depends only on the rows: hash partitions by client, sorted by
+    client. The fit does not then depend on the order or partitioning the
+    snapshot arrived in. The laid-out input is persisted for the tree passes
+    and released after.
+    """
+    data = model_input(train, features, settings.missing_value)
+    n = data.count()
+    if n == 0:
+        raise ValueError("empty train snapshot")
+    parts = max(1, -(-n // ROWS_PER_TRAIN_PARTITION))
+    laid_out = data.repartition(parts, "client_id").sortWithinPartitions("client_id").persist()
     try:
-        n = data.count()
-        if n == 0:
-            raise ValueError("empty train snapshot")
-        return churn_pipeline(features, settings).fit(data)
+        return churn_pipeline(features, settings).fit(laid_out)
     finally:
-        data.unpersist()
+        laid_out.unpersist()
 
 
 def score_clients(model: PipelineModel, snaps: DataFrame, features: list[str],

@@ -52,3 +52,18 @@ def test_planted_signal_is_recovered(spark):
     assert all(0.0 <= p <= 1.0 for p in preds)
     area = ME.auroc(scored).collect()[0]["auroc"]
     assert area > 0.65
+
+
+def test_scores_ignore_row_order_and_partitioning(spark, sf0001):
+    from lapsekit.plans.model import latest_snapshots
+
+    snaps = latest_snapshots(spark, sf0001).checkpoint()
+    features = MO.feature_columns()
+    train = snaps.where(F.col("split") == "train")
+    test = snaps.where(F.col("split") == "test")
+    a = MO.score_clients(MO.fit_churn_model(train.coalesce(1), features), test, features)
+    b = MO.score_clients(MO.fit_churn_model(train.repartition(7).orderBy(F.rand(3)), features), test, features)
+    pa = {r["client_id"]: r["preds"] for r in a.collect()}
+    pb = {r["client_id"]: r["preds"] for r in b.collect()}
+    assert pa.keys() == pb.keys()
+    assert all(abs(pa[k] - pb[k]) < 1e-12 for k in pa)
