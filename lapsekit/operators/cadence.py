@@ -230,3 +230,31 @@ def at_risk_roster(cadence: DataFrame, last_day, idle_days: int = 60) -> DataFra
         (idle > idle_days).alias("idle_over_60"),
         (idle > F.col("avg_time_purchase")).alias("overdue"),
     )
+
+
+def cohort_retention(days: DataFrame) -> DataFrame:
+    """Clients by month of first purchase, and how many still buy in each later month.
+
+    ``months_since`` counts calendar months from the cohort month (0 is the
+    cohort month itself); ``retention`` is active clients over cohort size.
+    Client months and first months are both keyed by client, so the join
+    reuses one partitioning.
+    """
+    months = (
+        days.where(F.col("nr_orders") > 0)
+        .groupBy("client_id", F.trunc("day", "month").alias("month"))
+        .agg(F.count(F.lit(1)).alias("_days"))
+    )
+    first = months.groupBy("client_id").agg(F.min("month").alias("cohort_month"))
+    tagged = months.join(first, "client_id").withColumn(
+        "months_since", F.floor(F.months_between("month", "cohort_month")).cast("int"))
+    active = tagged.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("active_clients"))
+    size = Window.partitionBy("cohort_month")
+    cohort = F.max(F.when(F.col("months_since") == 0, F.col("active_clients"))).over(size)
+    return active.select(
+        "cohort_month",
+        "months_since",
+        cohort.cast("long").alias("cohort_clients"),
+        F.col("active_clients").cast("long").alias("active_clients"),
+        ratio(F.col("active_clients"), cohort).alias("retention"),
+    )

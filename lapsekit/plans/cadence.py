@@ -98,3 +98,8 @@ def approx_gap_quantiles(spark: SparkSession, data_dir: str, settings: Settings
     from lapsekit.operators.approx import approx_quantiles
 
     return approx_quantiles(_cadence(spark, data_dir, settings), "avg_time_purchase")
+
+
+def cohort_retention(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Monthly purchase cohorts and the share of each still buying in every later month."""
+    return CA.cohort_retention(D.client_days(read_order_lines(spark, data_dir), settings.channels))
