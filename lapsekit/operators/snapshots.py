@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from lapsekit.functions.lines import channel_columns, count_where, ratio
 from lapsekit.operators.daily import SALES_TYPE
 from lapsekit.operators.folds import Anchor
+from lapsekit.session import checkpoint_dir
 from lapsekit.settings import DEFAULT_CHANNELS
 
 ANCHOR_KEYS = ["fold", "split", "anchor_date"]
@@ -117,6 +118,10 @@ def snapshots(stats: DataFrame, channels: tuple[str, ...] = DEFAULT_CHANNELS) ->
     to the population, then joined back as a broadcast (one row per anchor).
     """
     names = channel_columns(channels)
+    # Both the fill values and the population read the stats: materialise them
+    # once rather than running the scan and both aggregations twice.
+    checkpoint_dir(stats.sparkSession)
+    stats = stats.checkpoint(eager=True)
     fill = gap_fill_values(stats).select(*ANCHOR_KEYS, "fill_value")
     population = stats.where(F.col("w_lines") > 0).join(F.broadcast(fill), ANCHOR_KEYS, "left")
     return population.select(

@@ -16,8 +16,8 @@ def plan_text(df) -> str:
 def test_snapshot_plan(spark, sf0001):
     lines = read_order_lines(spark, sf0001)
     plan = FO.plan_folds(FO.purchase_dates(lines), 5, 60)
-    snaps = S.snapshots(S.point_in_time_stats(D.client_days(lines), FO.anchors_for(plan, 60)))
-    text = plan_text(snaps)
+    stats = S.point_in_time_stats(D.client_days(lines), FO.anchors_for(plan, 60))
+    text = plan_text(stats)
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert bad not in text
     scan = [line for line in text.splitlines() if "FileScan parquet" in line]
