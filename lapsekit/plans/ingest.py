@@ -116,7 +116,9 @@ def first_deliveries(late_lines: DataFrame) -> DataFrame:
 
 
 def late_store(spark: SparkSession, root: str) -> LineStore:
-    return LineStore(spark, root, MERGED_LINE_SCHEMA, BATCH_UNIT_SCHEMA)
+    """The merged store is partitioned by month: late batches reach back a year,
+    so they touch most months, and month partitions keep the partition count small."""
+    return LineStore(spark, root, MERGED_LINE_SCHEMA, BATCH_UNIT_SCHEMA, grain="month")
 
 
 def merge_late_lines(spark: SparkSession, data_dir: str, store_dir: str | None = None,
@@ -125,8 +127,8 @@ def merge_late_lines(spark: SparkSession, data_dir: str, store_dir: str | None =
 
     The first run stores ``order_lines`` as the base load. Each run then loads
     the first delivery of every batch not yet in the record, as one load, and
-    recomputes the daily client table (``daily``, partitioned by day) for the
-    days those batches touch. Returns the committed store.
+    recomputes the daily client table (``daily``, partitioned by month) for the
+    months holding the days those batches touch. Returns the committed store.
     """
     root = store_dir or run_dir(spark, "merged-lines")
     checkpoint_dir(spark)
@@ -148,31 +150,32 @@ def merge_late_lines(spark: SparkSession, data_dir: str, store_dir: str | None =
         lid = load_id or uuid.uuid4().hex
         store.write_lines(pending.select("batch_id", *LINE_COLUMNS), lid, "date_order")
         store.commit(units, lid)
-        touched = pending.select(F.to_date("date_order").alias("day")).distinct()
+        touched = pending.select(store.partition_value(F.col("date_order")).alias(store.grain)).distinct()
         refresh_daily(spark, store, root, touched, settings)
     return store.committed_lines().select("batch_id", *LINE_COLUMNS)
 
 
 def refresh_daily(spark: SparkSession, store: LineStore, root: str, touched: DataFrame | None,
                   settings: Settings = DEFAULT_SETTINGS) -> None:
-    """Recompute the daily client table for the touched days (all days when None).
+    """Recompute the daily client table for the touched partitions (all when None).
 
-    Only the touched day partitions are read and replaced (dynamic partition
+    Only the touched partitions are read and replaced (dynamic partition
     overwrite); the rest of the table is left as it is.
     """
+    grain = store.grain
     lines = store.committed_lines()
     if touched is not None:
-        lines = lines.join(F.broadcast(touched), "day", "left_semi")
-    days = D.client_days(lines.drop("day", "load_id"), settings.channels)
-    daily = D.daily_client_sales(days, settings.channels).withColumn("day", F.col("date_order"))
-    (daily.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("day").parquet(f"{root}/daily"))
+        lines = lines.join(F.broadcast(touched), grain, "left_semi")
+    days = D.client_days(lines.drop(grain, "load_id"), settings.channels)
+    daily = D.daily_client_sales(days, settings.channels).withColumn(grain, store.partition_value(F.col("date_order")))
+    (daily.repartition(grain).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(grain).parquet(f"{root}/daily"))
 
 
 def read_daily(spark: SparkSession, root: str) -> DataFrame:
     if not path_exists(spark, f"{root}/daily"):
         return None
-    return spark.read.parquet(f"{root}/daily").drop("day")
+    return spark.read.parquet(f"{root}/daily").drop("day", "month")
 
 
 def late_label_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

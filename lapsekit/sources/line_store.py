@@ -2,7 +2,7 @@
 
 Layout under ``root``:
 
-* ``lines/`` — parquet, partitioned by ``day`` and then ``load_id``;
+* ``lines/`` — parquet, partitioned by ``day`` (or ``month``) and then ``load_id``;
 * ``loads/`` — the commit record: one row per source unit (an export file or a
   late batch) and ``load_id``, partitioned by ``load_id``.
 
@@ -35,11 +35,15 @@ def path_is_file(spark: SparkSession, path: str) -> bool:
 
 
 class LineStore:
-    def __init__(self, spark: SparkSession, root: str, line_schema: T.StructType, unit_schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, line_schema: T.StructType, unit_schema: T.StructType,
+                 grain: str = "day"):
+        if grain not in ("day", "month"):
+            raise ValueError("grain must be 'day' or 'month'")
         self.spark = spark
         self.root = root.rstrip("/")
         self.line_schema = line_schema
         self.unit_schema = unit_schema
+        self.grain = grain
 
     @property
     def lines_path(self) -> str:
@@ -60,10 +64,10 @@ class LineStore:
         return self._read(self.loads_path, schema)
 
     def committed_lines(self) -> DataFrame:
-        """Lines of committed loads, with ``day`` and ``load_id``."""
+        """Lines of committed loads, with the partition column (``day`` or ``month``) and ``load_id``."""
         schema = T.StructType(
             list(self.line_schema.fields)
-            + [T.StructField("day", T.DateType()), T.StructField("load_id", T.StringType())]
+            + [T.StructField(self.grain, T.DateType()), T.StructField("load_id", T.StringType())]
         )
         lines = self._read(self.lines_path, schema)
         committed = self.loads().select("load_id").distinct()
@@ -71,15 +75,20 @@ class LineStore:
 
     def write_lines(self, lines: DataFrame, load_id: str, day_col: str) -> None:
         """Write one load's lines, replacing any partial earlier attempt of the same load."""
-        out = lines.withColumn("day", F.to_date(F.col(day_col))).withColumn("load_id", F.lit(load_id))
+        out = lines.withColumn(self.grain, self.partition_value(F.col(day_col))).withColumn("load_id", F.lit(load_id))
         (
-            out.repartition("day")
+            out.repartition(self.grain)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day", "load_id")
+            .partitionBy(self.grain, "load_id")
             .parquet(self.lines_path)
         )
 
+    def partition_value(self, day: F.Column) -> F.Column:
+        """The partition a line with this order day or timestamp belongs to."""
+        d = F.to_date(day)
+        return d if self.grain == "day" else F.trunc(d, "month")
+
     def commit(self, units: DataFrame, load_id: str) -> None:
         """Record the units of a load; from now on its lines are visible."""
         (

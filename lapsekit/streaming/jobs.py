@@ -75,16 +75,17 @@ def _daily_batch(store: str, settings: Settings):
             "batch_id", F.coalesce("seen_at", "here_at").alias("received_at"),
             F.col("seen_at").isNull().alias("is_new"))
         accepted = batch.join(first.select("batch_id", "received_at"), ["batch_id", "received_at"], "left_semi")
+        month = F.trunc(F.to_date("date_order"), "month")
         _overwrite_partitions(
-            accepted.withColumn("day", F.to_date("date_order")).withColumn("epoch", F.lit(epoch)),
-            f"{store}/lines", ["day", "epoch"])
-        touched = accepted.select(F.to_date("date_order").alias("day")).distinct()
+            accepted.withColumn("month", month).withColumn("epoch", F.lit(epoch)),
+            f"{store}/lines", ["month", "epoch"])
+        touched = accepted.select(month.alias("month")).distinct()
         stored_schema = T.StructType(LATE_LINES_SCHEMA.fields + [
-            T.StructField("day", T.DateType()), T.StructField("epoch", T.LongType())])
+            T.StructField("month", T.DateType()), T.StructField("epoch", T.LongType())])
         lines = spark.read.schema(stored_schema).parquet(f"{store}/lines")
-        relevant = lines.join(F.broadcast(touched), "day", "left_semi").where(F.col("epoch") <= epoch)
+        relevant = lines.join(F.broadcast(touched), "month", "left_semi").where(F.col("epoch") <= epoch)
         daily = D.daily_client_sales(D.client_days(relevant, settings.channels), settings.channels)
-        _overwrite_partitions(daily.withColumn("day", F.col("date_order")), f"{store}/daily", ["day"])
+        _overwrite_partitions(daily.withColumn("month", F.trunc("date_order", "month")), f"{store}/daily", ["month"])
         new = first.where("is_new").select("batch_id", "received_at").withColumn("epoch", F.lit(epoch))
         _overwrite_partitions(new.coalesce(1), seen_path, ["epoch"])
 
@@ -96,14 +97,15 @@ def daily_sales_stream(spark: SparkSession, source: str, store: str, checkpoint:
     """Run the late-batch stream until caught up; return the stored daily client sales.
 
     ``source`` holds late-line parquet files arriving in ``received_at``
-    order. Under ``store``: ``lines`` (accepted rows by day and epoch),
-    ``batches`` (first delivery of each seen batch) and ``daily``.
+    order. Under ``store``: ``lines`` (accepted rows by month and epoch),
+    ``batches`` (first delivery of each seen batch) and ``daily`` (by month;
+    each micro-batch replaces the months holding the days it touches).
     """
     stream = _stream(spark, source, LATE_LINES_SCHEMA, max_files_per_trigger)
     _run(stream.writeStream.foreachBatch(_daily_batch(store, settings)), checkpoint)
     if not path_exists(spark, f"{store}/daily"):
         return spark.createDataFrame([], "date_order date, client_id long")
-    return spark.read.parquet(f"{store}/daily").drop("day")
+    return spark.read.parquet(f"{store}/daily").drop("month")
 
 
 # First and last purchase per client ---------------------------------------------------
