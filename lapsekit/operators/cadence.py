@@ -258,3 +258,8 @@ def cohort_retention(days: DataFrame) -> DataFrame:
         F.col("active_clients").cast("long").alias("active_clients"),
         ratio(F.col("active_clients"), cohort).alias("retention"),
     )
+
+
+def threshold_impact(gap_rev: DataFrame, days: int = 60) -> DataFrame:
+    """Clients and revenue beyond one gap threshold (one row)."""
+    return threshold_sweep(gap_rev, (days,))

@@ -108,3 +108,20 @@ def line_counts(days: DataFrame) -> DataFrame:
 def purchase_days(days: DataFrame) -> DataFrame:
     """Distinct ``(client_id, day)`` pairs with at least one purchase."""
     return days.where(F.col("nr_orders") > 0).select("client_id", "day")
+
+
+def as_of(lines: DataFrame, cutoff, col: str = "date_order") -> DataFrame:
+    """Lines strictly before the cutoff day; ``None`` keeps every line."""
+    if cutoff is None:
+        return lines
+    return lines.where(F.to_date(F.col(col)) < F.lit(cutoff))
+
+
+def date_range(df: DataFrame, lo=None, hi=None, col: str = "day") -> DataFrame:
+    """Rows with ``lo <= day < hi``; either bound may be ``None`` (open)."""
+    day = F.to_date(F.col(col))
+    if lo is not None:
+        df = df.where(day >= F.lit(lo))
+    if hi is not None:
+        df = df.where(day < F.lit(hi))
+    return df

@@ -162,3 +162,9 @@ def purchase_dates(lines: DataFrame) -> list[dt.date]:
         .collect()
     )
     return sorted(r["day"] for r in rows)
+
+
+def split_dates(lines: DataFrame, horizon_days: int) -> tuple[dt.date, dt.date, dt.date]:
+    """Last purchase day ``M`` and the anchors ``M - H`` and ``M - 2H`` of the latest fold."""
+    f = plan_folds(purchase_dates(lines), 1, horizon_days)[0]
+    return f.last_purchase, f.test_anchor, f.train_anchor

@@ -172,3 +172,8 @@ def metric_summary(per_fold: DataFrame) -> DataFrame:
         F.avg("auroc").alias("mean_auroc"),
         F.stddev_samp("auroc").alias("std_auroc"),
     )
+
+
+def flag_at_risk(scores: DataFrame, threshold: float = 0.2, score_col: str = "preds") -> DataFrame:
+    """``at_risk``: probability strictly above the threshold."""
+    return flag(scores, threshold, score_col, "at_risk")

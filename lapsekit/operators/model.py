@@ -111,3 +111,11 @@ def load_model(path: str) -> tuple[PipelineModel, list[str]]:
     spark = SparkSession.getActiveSession()
     rows = spark.read.schema("position int, feature string").json(f"{path}/features").collect()
     return PipelineModel.load(f"{path}/model"), [r["feature"] for r in sorted(rows, key=lambda r: r["position"])]
+
+
+def feature_matrix(snaps: DataFrame, features: list[str], missing: float = -1.0) -> DataFrame:
+    """Keys, the assembled feature vector and the label, as the classifier reads them."""
+    data = model_input(snaps, features, missing)
+    keys = [c for c in KEY_COLUMNS if c in data.columns]
+    label = ["label"] if "label" in data.columns else []
+    return VectorAssembler(inputCols=features, outputCol="features").transform(data).select(*keys, "features", *label)

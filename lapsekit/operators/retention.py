@@ -140,3 +140,32 @@ def contact_mix(selected: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("clients"),
         F.sum("cost_intervention").alias("cost"),
     )
+
+
+def intervention_cost(valued: DataFrame, rules: tuple[TierRule, ...] = DEFAULT_TIER_RULES) -> DataFrame:
+    """Add ``cost_intervention`` from relationship and potential revenue (null when no rule matches)."""
+    cost, _ = tier_columns(rules)
+    return valued.withColumn("cost_intervention", cost)
+
+
+def client_rank(valued: DataFrame, rules: tuple[TierRule, ...] = DEFAULT_TIER_RULES) -> DataFrame:
+    """Add the tier label ``client_rank`` (empty when no rule matches)."""
+    _, rank = tier_columns(rules)
+    return valued.withColumn("client_rank", rank)
+
+
+def expected_value(targets: DataFrame, gain_factor: float = 0.5, accuracy_divisor: float = 0.78) -> DataFrame:
+    """Add ``expected_gain``, ``expected_value`` and ``return_per_cost`` to priced clients."""
+    gain = F.lit(gain_factor) * F.col("preds") * F.col("potential_revenue")
+    return (
+        targets.withColumn("expected_gain", gain)
+        .withColumn("expected_value", F.col("expected_gain") - F.col("cost_intervention") / F.lit(accuracy_divisor))
+        .withColumn("return_per_cost", F.col("expected_value") / F.col("cost_intervention"))
+    )
+
+
+def rank_by_return(priced: DataFrame, rows_per_bucket: int = 2_000_000) -> DataFrame:
+    """Targetable clients with ``priority`` 1, 2, ... by return per cost, ties by client id."""
+    targets = targetable_clients(priced).where(F.col("return_per_cost").isNotNull())
+    return running_sums(targets, [Key("return_per_cost", descending=True), Key("client_id")], {},
+                        rank_col="priority", rows_per_bucket=rows_per_bucket)

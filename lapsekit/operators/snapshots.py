@@ -254,3 +254,26 @@ def horizon_sensitivity(stats: DataFrame) -> DataFrame:
         F.col("churned").cast("long").alias("churned"),
         ratio(F.col("churned"), F.col("rows")).alias("churn_rate"),
     )
+
+
+def attach_features(population: DataFrame, block: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Left-join a feature block (or a label) onto a snapshot population."""
+    return population.join(block, keys or ["client_id"], "left")
+
+
+def impute_gap(stats: DataFrame) -> DataFrame:
+    """Fill a missing mean gap with its anchor's fill value (mean over repeat buyers)."""
+    fill = gap_fill_values(stats).select(*ANCHOR_KEYS, "fill_value")
+    return stats.join(F.broadcast(fill), ANCHOR_KEYS, "left").withColumn(
+        "avg_time_purchase", F.coalesce(F.col("avg_time_purchase").cast("double"), F.col("fill_value"))
+    ).drop("fill_value")
+
+
+def return_features_history(stats: DataFrame) -> DataFrame:
+    """``return_count`` and ``ret_pct`` over all history before the anchor."""
+    return client_return_features(stats).select("client_id", "return_count", "ret_pct")
+
+
+def return_features_recent(stats: DataFrame) -> DataFrame:
+    """``return_count_now`` and ``ret_pct_now`` over the anchor's window."""
+    return client_return_features(stats).select("client_id", "return_count_now", "ret_pct_now")

@@ -213,3 +213,8 @@ def read_snapshots(spark: SparkSession, path: str, settings: Settings = DEFAULT_
         "ret_pct_now",
         "churn",
     )
+
+
+def train_test_snapshots(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Labelled train and test snapshots of every fold (not stored); see ``build_churn_snapshots``."""
+    return churn_snapshots(spark, data_dir, settings)

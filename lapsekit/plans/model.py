@@ -174,3 +174,9 @@ def metric_summary(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def schedule_frame(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     plan = fold_plan(read_order_lines(spark, data_dir), settings)
     return FO.anchor_frame(spark, FO.anchors_for(plan, settings.horizon_days))
+
+
+def backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+             settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Refit and evaluate on every fold; see ``churn_backtest``."""
+    return churn_backtest(spark, data_dir, out_dir, settings)

@@ -91,3 +91,13 @@ def write_results(df: DataFrame, path: str, partition_by: list[str] | None = Non
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def read_transactions(spark: SparkSession, path: str) -> DataFrame:
+    """The ``;``-separated transaction extract with its header, typed."""
+    return read_transactions_csv(spark, path)
+
+
+def read_relationships(spark: SparkSession, path: str) -> DataFrame:
+    """The ``,``-separated client relationship export with its header, typed."""
+    return read_relationships_csv(spark, path)
