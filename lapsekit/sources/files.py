@@ -72,7 +72,7 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     Each file is read whole (export files are small, a few per day) and split
     on line terminators; line numbers count from 1 as in the file.
     """
-    files = spark.read.option("wholetext", True).text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1).alias("file_name"),
         F.col("value"),
     )
