@@ -45,9 +45,11 @@ def client_relations_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return RE.client_dimension(read_client_relations(spark, data_dir))
 
 
-def _value_inputs(spark: SparkSession, data_dir: str, settings: Settings):
+def _value_inputs(spark: SparkSession, data_dir: str, settings: Settings, population: DataFrame | None = None):
     lines = read_order_lines(spark, data_dir)
-    population = latest_test_snapshot(spark, data_dir, settings).select("client_id", "avg_time_purchase")
+    if population is None:
+        population = latest_test_snapshot(spark, data_dir, settings)
+    population = population.select("client_id", "avg_time_purchase")
     last_any = lines.agg(F.max(F.to_date("date_order")).alias("d")).collect()[0]["d"]
     cutoff = last_any - dt.timedelta(days=settings.horizon_days)
     kept = VA.kept_days(D.client_days(lines, settings.channels), population, cutoff)
@@ -71,9 +73,14 @@ def trailing_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return VA.trailing_sales(kept, last_day, settings.value_lookback_days)
 
 
-def client_value(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Yearly revenue potential and relationship of each latest-test client."""
-    population, kept, last_day = _value_inputs(spark, data_dir, settings)
+def client_value(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS,
+                 population: DataFrame | None = None) -> DataFrame:
+    """Yearly revenue potential and relationship of each latest-test client.
+
+    ``population`` may pass the latest test snapshot when a job already has
+    it stored; otherwise it is built.
+    """
+    population, kept, last_day = _value_inputs(spark, data_dir, settings, population)
     if last_day is None:
         return spark.createDataFrame([], "client_id long, avg_time_purchase double, quali_relation string, "
                                          "nr_days_client long, sales_last_year decimal(28,4), potential_revenue double")
@@ -136,12 +143,17 @@ def budget_sweep(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return RT.budget_sweep(_curve_stand_in(spark, data_dir, settings))
 
 
+def stored_test_snapshot(spark: SparkSession, scoring_dir: str) -> DataFrame:
+    """The latest test snapshot written by :func:`score_latest_clients`."""
+    return spark.read.parquet(f"{scoring_dir}/snapshots").where(F.col("split") == "test")
+
+
 def risk_value_table(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Model churn probability beside client value and relationship, with the at-risk flag."""
     out_dir = out_dir or run_dir(spark, "risk-value")
     scores = score_latest_clients(spark, data_dir, f"{out_dir}/scoring", settings)
-    valued = client_value(spark, data_dir, settings)
+    valued = client_value(spark, data_dir, settings, stored_test_snapshot(spark, f"{out_dir}/scoring"))
     return valued.join(scores.select("client_id", "preds"), "client_id", "left").select(
         "client_id", "preds", (F.col("preds") > F.lit(settings.threshold)).alias("at_risk"),
         "quali_relation", "nr_days_client", "sales_last_year", "potential_revenue",
@@ -158,7 +170,9 @@ def retention_plan(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     out_dir = out_dir or run_dir(spark, "retention-plan")
     scores = score_latest_clients(spark, data_dir, f"{out_dir}/scoring", settings)
-    valued = client_value(spark, data_dir, settings).join(scores.select("client_id", "preds"), "client_id", "inner")
+    population = stored_test_snapshot(spark, f"{out_dir}/scoring")
+    valued = client_value(spark, data_dir, settings, population).join(
+        scores.select("client_id", "preds"), "client_id", "inner")
     priced = RT.price_interventions(valued, settings.tier_rules, settings.gain_factor, settings.accuracy_divisor)
     curve = RT.budget_curve(priced, settings.rows_per_bucket).withColumn(
         "selected", F.col("cost_sum") < F.lit(settings.budget))
