@@ -67,3 +67,32 @@ def test_scores_ignore_row_order_and_partitioning(spark, sf0001):
     pb = {r["client_id"]: r["preds"] for r in b.collect()}
     assert pa.keys() == pb.keys()
     assert all(abs(pa[k] - pb[k]) < 1e-12 for k in pa)
+
+
+def test_backtest_and_summary_rows(spark, sf0001, scratch):
+    from lapsekit.operators.metrics import metric_summary
+    from lapsekit.plans.churn import snapshot_summary
+    from lapsekit.plans.model import churn_backtest
+
+    folds = churn_backtest(spark, sf0001, f"{scratch}/bt").collect()
+    assert [r["fold"] for r in folds] == [0, 1, 2, 3, 4]
+    summary = {(r["fold"], r["split"]): r for r in snapshot_summary(spark, sf0001).collect()}
+    for r in folds:
+        assert r["train_rows"] == summary[(r["fold"], "train")]["rows"]
+        assert r["test_rows"] == summary[(r["fold"], "test")]["rows"]
+        assert abs(r["test_churn_rate"] - summary[(r["fold"], "test")]["churn_rate"]) < 1e-12
+        assert r["balanced_accuracy"] is None or 0 <= r["balanced_accuracy"] <= 1
+    stored = spark.read.parquet(f"{scratch}/bt/summary").collect()[0]
+    assert stored["folds"] == 5
+    assert spark.read.parquet(f"{scratch}/bt/confusion").count() == 20
+    assert metric_summary(spark.read.parquet(f"{scratch}/bt/metrics")).collect()[0]["folds"] == 5
+
+
+def test_explore_profile(spark, sf0001, scratch):
+    from lapsekit.plans.profiling import explore_order_lines
+
+    cols = explore_order_lines(spark, sf0001, f"{scratch}/explore").collect()
+    assert [r["column_name"] for r in cols] == ["date_order", "date_invoice", "product_id", "client_id",
+                                                "sales_net", "quantity", "order_channel", "branch_id"]
+    for section in ("value_counts", "top_values", "distinct_counts", "return_share", "earliest_rows"):
+        assert spark.read.parquet(f"{scratch}/explore/{section}").count() > 0
