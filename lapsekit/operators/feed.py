@@ -11,8 +11,8 @@ A data line is valid when
 * ``date_invoice`` is empty or such a date;
 * ``client_id`` is digits; ``product_id``, ``branch_id`` and ``quantity`` are
   empty or an optional minus sign and digits; all fit 64 bits;
-* ``sales_net`` is an optional minus sign, digits, and optionally ``.`` with one
-  to four digits, and fits ``decimal(18,4)``.
+* ``sales_net`` is present: an optional minus sign, digits, and optionally
+  ``.`` with one to four digits, fitting ``decimal(18,4)``.
 
 Empty fields become null and ``order_channel`` keeps its trimmed text. Every
 check is a column expression, so parsing is one narrow pass of the scan.
@@ -77,7 +77,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         ("bad_date_invoice", ~empty["date_invoice"] & typed["date_invoice"].isNull()),
         ("bad_product_id", ~empty["product_id"] & typed["product_id"].isNull()),
         ("bad_client_id", typed["client_id"].isNull()),
-        ("bad_sales_net", ~empty["sales_net"] & typed["sales_net"].isNull()),
+        ("bad_sales_net", typed["sales_net"].isNull()),
         ("bad_quantity", ~empty["quantity"] & typed["quantity"].isNull()),
         ("bad_branch_id", ~empty["branch_id"] & typed["branch_id"].isNull()),
     ]

@@ -16,7 +16,7 @@ from lapsekit.operators import folds as FO
 from lapsekit.operators import snapshots as S
 from lapsekit.session import run_dir
 from lapsekit.settings import DEFAULT_SETTINGS, Settings
-from lapsekit.sources.files import write_results
+from lapsekit.sources.files import balanced_for_write, write_results
 from lapsekit.sources.tables import read_order_lines
 
 
@@ -179,7 +179,7 @@ def build_churn_snapshots(spark: SparkSession, data_dir: str, out_dir: str | Non
     anchors = FO.anchors_for(plan, settings.horizon_days)
     days = D.client_days(lines, settings.channels)
     monthly = days.withColumn("month", F.trunc("day", "month"))
-    write_results(monthly.repartition("month"), f"{out_dir}/daily", partition_by=["month"])
+    write_results(balanced_for_write(monthly, "month"), f"{out_dir}/daily", partition_by=["month"])
     stored_days = spark.read.parquet(f"{out_dir}/daily").drop("month")
     snaps = S.snapshots(S.point_in_time_stats(stored_days, anchors, settings.channels), settings.channels)
     write_results(snaps, f"{out_dir}/snapshots", partition_by=["fold", "split"])

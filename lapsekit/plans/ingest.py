@@ -24,6 +24,7 @@ from lapsekit.operators import folds as FO
 from lapsekit.operators import snapshots as S
 from lapsekit.session import checkpoint_dir, run_dir
 from lapsekit.settings import DEFAULT_SETTINGS, Settings
+from lapsekit.sources.files import balanced_for_write
 from lapsekit.sources.line_store import LineStore, path_exists
 from lapsekit.sources.tables import LINE_COLUMNS, read_late_lines, read_line_feed, read_order_lines
 
@@ -168,7 +169,7 @@ def refresh_daily(spark: SparkSession, store: LineStore, root: str, touched: Dat
         lines = lines.join(F.broadcast(touched), grain, "left_semi")
     days = D.client_days(lines.drop(grain, "load_id"), settings.channels)
     daily = D.daily_client_sales(days, settings.channels).withColumn(grain, store.partition_value(F.col("date_order")))
-    (daily.repartition(grain).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (balanced_for_write(daily, grain).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(grain).parquet(f"{root}/daily"))
 
 

@@ -12,7 +12,7 @@ SELECT file_name, line_no,
        CASE WHEN a2 = '' THEN NULL ELSE CAST(a2 AS DATE) END AS date_invoice,
        CASE WHEN a3 = '' THEN NULL ELSE CAST(a3 AS BIGINT) END AS product_id,
        CAST(a4 AS BIGINT) AS client_id,
-       CASE WHEN a5 = '' THEN NULL ELSE CAST(a5 AS DECIMAL(18,4)) END AS sales_net,
+       CAST(a5 AS DECIMAL(18,4)) AS sales_net,
        CASE WHEN a6 = '' THEN NULL ELSE CAST(a6 AS BIGINT) END AS quantity,
        CASE WHEN a7 = '' THEN NULL ELSE a7 END AS order_channel,
        CASE WHEN a8 = '' THEN NULL ELSE CAST(a8 AS BIGINT) END AS branch_id
@@ -21,6 +21,6 @@ WHERE regexp_full_match(a1, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(a1 AS DAT
   AND (a2 = '' OR (regexp_full_match(a2, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_cast(a2 AS DATE) IS NOT NULL))
   AND (a3 = '' OR (regexp_full_match(a3, '-?[0-9]+') AND try_cast(a3 AS BIGINT) IS NOT NULL))
   AND regexp_full_match(a4, '[0-9]+') AND try_cast(a4 AS BIGINT) IS NOT NULL
-  AND (a5 = '' OR (regexp_full_match(a5, '-?[0-9]+(\.[0-9]{1,4})?') AND try_cast(a5 AS DECIMAL(18,4)) IS NOT NULL))
+  AND regexp_full_match(a5, '-?[0-9]+(\.[0-9]{1,4})?') AND try_cast(a5 AS DECIMAL(18,4)) IS NOT NULL
   AND (a6 = '' OR (regexp_full_match(a6, '-?[0-9]+') AND try_cast(a6 AS BIGINT) IS NOT NULL))
   AND (a8 = '' OR (regexp_full_match(a8, '-?[0-9]+') AND try_cast(a8 AS BIGINT) IS NOT NULL))

@@ -83,6 +83,18 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
 
 
+def balanced_for_write(df: DataFrame, partition_col: str, spread_col: str = "client_id") -> DataFrame:
+    """Range-partition rows on ``(partition_col, spread_col)`` before a partitioned write.
+
+    Hash-partitioning on the partition column alone would give each output
+    partition (a day, a month) to one task, and a heavy one would stall the
+    write; range partitioning on the pair splits it over several tasks. The
+    range bounds are fixed once per write, so a retried task writes the same rows.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, F.col(partition_col), F.col(spread_col))
+
+
 def write_results(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   mode: str = "overwrite") -> str:
     """Write a result table as parquet, replacing an earlier version by default."""

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lapsekit.sources.files import balanced_for_write
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -77,7 +79,7 @@ class LineStore:
         """Write one load's lines, replacing any partial earlier attempt of the same load."""
         out = lines.withColumn(self.grain, self.partition_value(F.col(day_col))).withColumn("load_id", F.lit(load_id))
         (
-            out.repartition(self.grain)
+            balanced_for_write(out, self.grain)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.grain, "load_id")
