@@ -125,3 +125,17 @@ def date_range(df: DataFrame, lo=None, hi=None, col: str = "day") -> DataFrame:
     if hi is not None:
         df = df.where(day < F.lit(hi))
     return df
+
+
+def lines_between(lines: DataFrame, lo=None, hi=None, col: str = "date_order") -> DataFrame:
+    """Lines whose order day is in ``[lo, hi)``, as a filter the parquet scan can use.
+
+    ``to_date(date_order) >= lo`` is the same as ``date_order >= lo 00:00``, and
+    a bound on the raw column is pushed down to the scan, which then skips row
+    groups outside the range.
+    """
+    if lo is not None:
+        lines = lines.where(F.col(col) >= F.lit(lo).cast("timestamp_ntz"))
+    if hi is not None:
+        lines = lines.where(F.col(col) < F.lit(hi).cast("timestamp_ntz"))
+    return lines

@@ -78,8 +78,15 @@ def _latest_stats(spark: SparkSession, data_dir: str, settings: Settings) -> Dat
 
 
 def window_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Window purchase totals of the latest test population."""
-    return S.window_totals(_latest_stats(spark, data_dir, settings), settings.channels)
+    """Window purchase totals of the latest test population.
+
+    Only the window's lines matter, so the scan is limited to them.
+    """
+    lines = read_order_lines(spark, data_dir)
+    anchor = latest_test_anchor(lines, settings)
+    window_lines = D.lines_between(lines, anchor.window_start, anchor.anchor_date)
+    days = D.client_days(window_lines, settings.channels)
+    return S.window_totals(S.point_in_time_stats(days, [anchor], settings.channels), settings.channels)
 
 
 def history_shares(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -144,10 +151,12 @@ HORIZONS = (30, 45, 60, 90, 120)
 def horizon_sensitivity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS,
                         horizons: tuple[int, ...] = HORIZONS) -> DataFrame:
     """Latest test snapshot size and churn rate for several horizons."""
-    lines, days = _days(spark, data_dir, settings)
+    lines = read_order_lines(spark, data_dir)
     last = latest_fold(lines, settings).last_purchase
     anchors = FO.horizon_anchors(last, horizons)
-    stats = S.point_in_time_stats(days, anchors, settings.channels)
+    # Windows and labels only: the scan is limited to the earliest window start onwards.
+    recent = D.lines_between(lines, min(a.window_start for a in anchors), None)
+    stats = S.point_in_time_stats(D.client_days(recent, settings.channels), anchors, settings.channels)
     per_h = S.horizon_sensitivity(stats)
     frame = spark.createDataFrame([(a.fold, a.anchor_date) for a in anchors], "horizon_days int, test_anchor date")
     return frame.join(per_h.drop("test_anchor"), "horizon_days", "left").select(
