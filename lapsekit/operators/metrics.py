@@ -130,7 +130,7 @@ def roc_curve(df: DataFrame, label_col: str = "churn", score_col: str = "preds",
     if not group_cols:
         points = points.withColumn("_g", F.lit(0))
         totals = totals.withColumn("_g", F.lit(0))
-    # One row of class totals per group: a broadcast equi-join.
+    # One row of class totals per group (groups are folds): a broadcast equi-join.
     joined = points.join(F.broadcast(totals), keys, "inner")
     return joined.select(
         *group_cols,

@@ -155,7 +155,9 @@ def exact_quantiles(df: DataFrame, value_col: str, quantiles: list[float],
 
     if group_cols:
         per_group = ranked.groupBy(*group_cols).agg(F.max("_cum").alias("n"))
-        with_n = ranked.join(F.broadcast(per_group), group_cols, "inner")
+        if per_group.count() <= MAX_BROADCAST_OFFSETS:
+            per_group = F.broadcast(per_group)
+        with_n = ranked.join(per_group, group_cols, "inner")
     else:
         total = ranked.agg(F.max("_cum").alias("n")).collect()[0]["n"]
         if total is None:

@@ -166,6 +166,7 @@ def refresh_daily(spark: SparkSession, store: LineStore, root: str, touched: Dat
     grain = store.grain
     lines = store.committed_lines()
     if touched is not None:
+        # One row per touched day or month: bounded by the calendar.
         lines = lines.join(F.broadcast(touched), grain, "left_semi")
     days = D.client_days(lines.drop(grain, "load_id"), settings.channels)
     daily = D.daily_client_sales(days, settings.channels).withColumn(grain, store.partition_value(F.col("date_order")))

@@ -72,8 +72,9 @@ class LineStore:
             + [T.StructField(self.grain, T.DateType()), T.StructField("load_id", T.StringType())]
         )
         lines = self._read(self.lines_path, schema)
+        # One id per load; adaptive execution broadcasts it while it is small.
         committed = self.loads().select("load_id").distinct()
-        return lines.join(F.broadcast(committed), "load_id", "left_semi")
+        return lines.join(committed, "load_id", "left_semi")
 
     def write_lines(self, lines: DataFrame, load_id: str, day_col: str) -> None:
         """Write one load's lines, replacing any partial earlier attempt of the same load."""

@@ -83,6 +83,7 @@ def _daily_batch(store: str, settings: Settings):
         stored_schema = T.StructType(LATE_LINES_SCHEMA.fields + [
             T.StructField("month", T.DateType()), T.StructField("epoch", T.LongType())])
         lines = spark.read.schema(stored_schema).parquet(f"{store}/lines")
+        # One row per touched month: bounded by the calendar.
         relevant = lines.join(F.broadcast(touched), "month", "left_semi").where(F.col("epoch") <= epoch)
         daily = D.daily_client_sales(D.client_days(relevant, settings.channels), settings.channels)
         _overwrite_partitions(daily.withColumn("month", F.trunc("date_order", "month")), f"{store}/daily", ["month"])

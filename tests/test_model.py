@@ -96,3 +96,18 @@ def test_explore_profile(spark, sf0001, scratch):
                                                 "sales_net", "quantity", "order_channel", "branch_id"]
     for section in ("value_counts", "top_values", "distinct_counts", "return_share", "earliest_rows"):
         assert spark.read.parquet(f"{scratch}/explore/{section}").count() > 0
+
+
+def test_saved_model_scores_the_same(spark, sf0001, scratch):
+    from lapsekit.plans.model import fit_churn_model, latest_snapshots, score_latest_clients
+
+    info = fit_churn_model(spark, sf0001, f"{scratch}/m").collect()
+    assert len(info) == len(MO.feature_columns()) and abs(sum(r["importance"] for r in info) - 1) < 1e-6
+    model, features = MO.load_model(f"{scratch}/m")
+    assert features == MO.feature_columns()
+    test = latest_snapshots(spark, sf0001).where(F.col("split") == "test")
+    reloaded = {r["client_id"]: r["preds"] for r in MO.score_clients(model, test, features).collect()}
+    scored = score_latest_clients(spark, sf0001, f"{scratch}/s").collect()
+    assert {r["client_id"] for r in scored} == set(reloaded)
+    assert all(r["at_risk"] == (r["preds"] > 0.2) for r in scored)
+    assert all(abs(reloaded[r["client_id"]] - r["preds"]) < 1e-12 for r in scored)
