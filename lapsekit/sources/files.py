@@ -90,9 +90,9 @@ def balanced_for_write(df: DataFrame, partition_col: str, spread_col: str = "cli
     partition (a day, a month) to one task, and a heavy one would stall the
     write; range partitioning on the pair splits it over several tasks. The
     range bounds are fixed once per write, so a retried task writes the same rows.
+    No partition count is given, so adaptive execution sizes the write stage.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, F.col(partition_col), F.col(spread_col))
+    return df.repartitionByRange(F.col(partition_col), F.col(spread_col))
 
 
 def write_results(df: DataFrame, path: str, partition_by: list[str] | None = None,
