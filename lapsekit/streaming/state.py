@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark import cloudpickle
 
-STATE_SCHEMA = "first_day int, last_day int, lines long, days array<int>"
+STATE_SCHEMA = "first_day int, last_day int, lines long, days binary"
 CHANGE_SCHEMA = "client_id long, first_day int, last_day int, purchase_days long, purchase_lines long"
 
 
@@ -20,23 +20,30 @@ def fold_client(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataF
     """Fold one client's new purchase days, chunk by chunk, into its state.
 
     State: first and last purchase day (days since 1970-01-01), purchase
-    lines, and the sorted set of purchase days, at most one per calendar day.
+    lines, and the set of purchase days as a bitmap whose bit ``i`` is day
+    ``first_day + i`` (about 92 bytes for two years of days). An earlier day
+    than any seen shifts the bitmap, so arrival order does not matter.
     """
     if state.exists:
-        first, last, lines, days = state.get
-        seen = set(days)
+        first, last, lines, packed = state.get
+        days = int.from_bytes(packed, "little")
     else:
-        first, last, lines, seen = None, None, 0, set()
+        first, last, lines, days = None, None, 0, 0
     for chunk in chunks:
-        d = chunk["day"]
-        lo, hi = int(d.min()), int(d.max())
-        first = lo if first is None else min(first, lo)
-        last = hi if last is None else max(last, hi)
+        for value in chunk["day"].unique():
+            day = int(value)
+            if first is None:
+                first, last, days = day, day, 0
+            elif day < first:
+                days <<= first - day
+                first = day
+            last = max(last, day)
+            days |= 1 << (day - first)
         lines += len(chunk)
-        seen.update(int(x) for x in d.unique())
-    state.update((first, last, lines, sorted(seen)))
+    packed = days.to_bytes(max(1, (days.bit_length() + 7) // 8), "little")
+    state.update((first, last, lines, packed))
     yield pd.DataFrame({"client_id": [key[0]], "first_day": [first], "last_day": [last],
-                        "purchase_days": [len(seen)], "purchase_lines": [lines]})
+                        "purchase_days": [days.bit_count()], "purchase_lines": [lines]})
 
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
