@@ -97,3 +97,20 @@ def test_ingest_stream_loads_each_file_once(spark, sf0001, scratch):
     assert normalise(again.collect()) == normalise(batch.collect())
     counts = spark.read.parquet(f"{scratch}/store/loads").groupBy("file_name").count()
     assert counts.where(F.col("count") > 1).count() == 0
+
+
+def test_last_purchase_stream_resumes_after_stop(spark, sf0001, scratch):
+    src = f"{sf0001}/order_lines.parquet"
+    files = _split(src, f"{scratch}/months", "strftime(date_order, '%Y-%m')", "md5(strftime(date_order, '%Y-%m'))")
+    landing = f"{scratch}/landing"
+    os.makedirs(landing)
+    half = len(files) // 2
+    for p in files[:half]:
+        os.link(p, f"{landing}/{os.path.basename(p)}")
+    jobs.last_purchase_stream(spark, landing, f"{scratch}/s", f"{scratch}/c", max_files_per_trigger=3)
+    for p in files[half:]:
+        os.link(p, f"{landing}/{os.path.basename(p)}")
+    got = jobs.last_purchase_stream(spark, landing, f"{scratch}/s", f"{scratch}/c", max_files_per_trigger=5)
+    cad = CA.client_cadence(D.client_days(read_order_lines(spark, sf0001)))
+    want = cad.select("client_id", "first_purchase", "last_purchase", "purchase_days", "purchase_lines")
+    assert normalise(got.collect()) == normalise(want.collect())
