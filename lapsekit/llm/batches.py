@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -42,3 +43,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(df.sparkSession, name)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_in_buckets(df: DataFrame, name: str, key: str) -> DataFrame:
+    """Like ``stored``, with the rows dealt by ``key``: a join on it need not shuffle them again."""
+    spark = df.sparkSession
+    table = f"{name}_{uuid.uuid4().hex}"
+    (df.write.option("path", run_dir(spark, name)).option("compression", "zstd")
+     .bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), key).saveAsTable(table))
+    out = spark.table(table)
+    spark.sql(f"DROP TABLE {table}")  # the catalog forgets the name; the files stay
+    return out

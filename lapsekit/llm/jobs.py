@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsekit.llm import decontamination, token_counts, word_bpe
+from lapsekit.llm import class_lm, decontamination, ppm_language, prefix_join, token_counts, word_bpe
 from lapsekit.sources.tables import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -50,8 +50,32 @@ def document_token_counts(spark: SparkSession, data_dir: str, limit: int = 4096,
 def document_token_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's token ids and of the text they decode to, to compare tokenized corpora."""
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir).decode()
-    tokens = word_bpe.decode(word_bpe.encode(documents(spark, data_dir), tokenizer), tokenizer)
+    tokens = word_bpe.encode(documents(spark, data_dir), tokenizer, decoded=True)
     return tokens.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded"), 256).alias("decoded_sha256"))
+
+
+def held_out(one_in: int, remainder: int) -> Column:
+    """A stable part of the documents, by the checksum of their ids."""
+    return F.crc32(F.col("doc_id").cast("string")) % one_in == remainder
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each document, learned from the labels of four fifths of them."""
+    docs = documents(spark, data_dir)
+    model = ppm_language.learn(docs.where(~held_out(5, 0)))
+    return ppm_language.identify(docs.select("doc_id", "text"), model, "found").select(
+        "doc_id", held_out(5, 0).alias("held_out"), F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a class-based word model of six sevenths of the corpus."""
+    scored = class_lm.score_texts(documents(spark, data_dir), ~held_out(7, 2))
+    return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Families of documents that share most of their four-word passages."""
+    return prefix_join.link_similar(documents(spark, data_dir), size=4, percent=85)

@@ -5,8 +5,9 @@ so each distinct word of the corpus is encoded once:
 
 1. documents are cut into words and packed into blocks: one row holds the
    distinct words of some documents and, per document, the places of its words;
-2. the distinct words of all blocks are encoded once each;
-3. their ids are joined back to the blocks' word lists by word and put in place.
+2. the blocks' word lists are brought together by word, and each distinct word
+   is encoded once;
+3. the ids go back to their blocks, packed, and are put in place.
 
 Decoding joins ids to vocabulary pieces. A vocabulary is small (its size is
 checked), so that join is done inside each batch.
@@ -31,12 +32,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from lapsekit.llm.batches import stored
+from lapsekit.llm.batches import stored_in_buckets
+from lapsekit.llm.packing import pack, stretch, unpack
 
 # Latin-1 members of the character classes that split patterns use.
 LATIN_CLASSES = {r"\p{L}": "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", r"\p{N}": "0-9\xb2\xb3\xb9\xbc-\xbe", r"\s": "\t-\r \x85\xa0"}
 MAX_VOCABULARY = 5_000_000
-BLOCK_WORDS = 4_000_000
+BLOCK_WORDS = 8_000_000
+PACKED_WORDS = 200_000
 
 
 class WordSplitter:
@@ -71,14 +74,6 @@ class WordSplitter:
         return self.latin.findall(text.lower())
 
 
-def _pack(array: np.ndarray) -> bytes:
-    return pa.compress(array.astype(np.int32).tobytes(), "zstd", asbytes=True)
-
-
-def _unpack(data: bytes, n: int) -> np.ndarray:
-    return np.frombuffer(pa.decompress(data, 4 * n, "zstd", asbytes=True), np.int32)
-
-
 def _blocks(docs: DataFrame, doc_id: str, text: str, tokenizer: str) -> DataFrame:
     """One row per block: document ids, words per document, place of each word, distinct words."""
     kind = T.StructType([
@@ -89,12 +84,12 @@ def _blocks(docs: DataFrame, doc_id: str, text: str, tokenizer: str) -> DataFram
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter = WordSplitter(tokenizer)
-        number = TaskContext.get().partitionId() << 32
+        number = TaskContext.get().partitionId() << 12
         ids, lengths, places, seen = [], [], [], {}
 
         def row() -> pa.RecordBatch:
             flat = np.concatenate([np.zeros(0, np.int32), *places])
-            values = [[number], [pa.concat_arrays(ids)], [len(flat)], [_pack(np.array(lengths))], [_pack(flat)], [list(seen)]]
+            values = [[number], [pa.concat_arrays(ids)], [len(flat)], [pack(np.array(lengths))], [pack(flat)], [list(seen)]]
             kinds = [pa.int64(), pa.list_(ids[0].type), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.string())]
             values[1] = pa.ListArray.from_arrays([0, len(values[1][0])], values[1][0])
             return pa.RecordBatch.from_arrays(
@@ -123,67 +118,115 @@ def _blocks(docs: DataFrame, doc_id: str, text: str, tokenizer: str) -> DataFram
     return docs.select(doc_id, text).mapInArrow(run, kind)
 
 
-def encode_words(words: DataFrame, tokenizer: str) -> DataFrame:
-    """Add ``ids`` to a table of words (first column)."""
+def _encode_words(listed: DataFrame, tokenizer: str) -> DataFrame:
+    """Encode each word of (word, spot) rows sorted by word once; pack the ids by the block they belong to."""
+    kind = "block long, n long, n_ids long, places binary, lengths binary, ids binary"
+
+    def encoded(words: list[pa.Array], spots: list[np.ndarray], library: Tokenizer) -> Iterator[pa.RecordBatch]:
+        coded = pa.concat_arrays(words).dictionary_encode()
+        found = [e.ids for e in library.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)]
+        length = np.fromiter(map(len, found), np.int64, len(found))
+        flat = np.fromiter((i for ids in found for i in ids), np.int64, int(length.sum()))
+        start = np.cumsum(length) - length
+        spot, word = np.concatenate(spots), coded.indices.to_numpy()
+        order = np.argsort(spot)
+        spot, word = spot[order], word[order]
+        for part in np.split(np.arange(len(spot)), np.flatnonzero(np.diff(spot >> 32)) + 1):
+            own = word[part]
+            ids = flat[stretch(start[own], length[own])]
+            row = [int(spot[part[0]] >> 32), len(part), len(ids), pack(spot[part] & 0xFFFFFFFF), pack(length[own]), pack(ids)]
+            yield pa.RecordBatch.from_arrays([pa.array([v]) for v in row], names=[x.split()[0] for x in kind.split(", ")])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = Tokenizer.from_str(tokenizer)
+        words, spots = [], []
         for batch in batches:
-            found = library.encode_batch_fast(batch.column(0).to_pylist(), add_special_tokens=False)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([e.ids for e in found], pa.list_(pa.int32()))], names=["word", "ids"])
+            words.append(batch.column(0))
+            spots.append(batch.column(1).to_numpy())
+            if sum(map(len, words)) >= PACKED_WORDS:
+                yield from encoded(words, spots, library)
+                words, spots = [], []
+        if words:
+            yield from encoded(words, spots, library)
 
-    return words.mapInArrow(run, "word string, ids array<int>")
+    return listed.mapInArrow(run, kind)
 
 
-def encode(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Columns ``doc_id`` and ``ids``, one row per document; ``tokenizer`` is the content of a tokenizer's JSON file."""
-    blocks = stored(_blocks(docs, doc_id, text, tokenizer), "word-blocks")
-    listed = blocks.select("block", F.posexplode("words").alias("place", "word"))
-    encoded = encode_words(listed.select("word").distinct(), tokenizer)
-    tables = (
-        listed.join(encoded, "word").groupBy("block")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "ids"))).alias("table"))
-        .select("block", F.col("table.ids").alias("ids"))
-    )
+class Placer:
+    """Turn joined rows of blocks and encoded words into one list of ids per document."""
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.ListArray]]:
         for batch in batches:
             for k in range(len(batch)):
-                at = {name: batch.column(i)[k] for i, name in enumerate(batch.schema.names)}
-                owners = at["docs"].values
-                ends = np.append(0, np.cumsum(_unpack(at["lengths"].as_py(), len(owners)), dtype=np.int64))
-                places = _unpack(at["places"].as_py(), at["n"].as_py())
-                table = at["ids"].values if at["ids"].is_valid else pa.array([], pa.list_(pa.int32()))
-                for a in range(0, len(owners), 1000):
-                    b = min(a + 1000, len(owners))
-                    found = table.take(pa.array(places[ends[a]:ends[b]]))
-                    where = np.append(0, np.cumsum(pc.list_value_length(found).to_numpy(), dtype=np.int64))
-                    offsets = pa.array(where[ends[a:b + 1] - ends[a]], pa.int32())
-                    yield pa.RecordBatch.from_arrays(
-                        [owners[a:b], pa.ListArray.from_arrays(offsets, found.flatten())], names=[doc_id, "ids"])
+                yield from self.block({name: batch.column(i)[k] for i, name in enumerate(batch.schema.names)})
+
+    def block(self, at: dict[str, pa.Scalar]) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+        owners = at["docs"].values
+        ends = np.append(0, np.cumsum(unpack(at["lengths"].as_py(), len(owners)), dtype=np.int64))
+        places = unpack(at["places"].as_py(), at["n"].as_py())
+        parts = at["table"].as_py() or []
+        length = np.zeros(sum(p["n"] for p in parts), np.int32)
+        start, flat = np.zeros(len(length), np.int64), np.zeros(sum(p["n_ids"] for p in parts), np.int32)
+        total = 0
+        for p in parts:
+            own, own_length = unpack(p["places"], p["n"]), unpack(p["lengths"], p["n"])
+            length[own], start[own] = own_length, total + np.cumsum(own_length) - own_length
+            flat[total:total + p["n_ids"]] = unpack(p["ids"], p["n_ids"])
+            total += p["n_ids"]
+        for a in range(0, len(owners), 1000):
+            b = min(a + 1000, len(owners))
+            own = places[ends[a]:ends[b]]
+            where = np.append(0, np.cumsum(length[own]))[ends[a:b + 1] - ends[a]]
+            yield owners[a:b], pa.ListArray.from_arrays(where.astype(np.int32), flat[stretch(start[own], length[own])])
+
 
+class Decoder:
+    """The text that lists of ids stand for: their pieces, joined by single spaces."""
+
+    def __init__(self, tokenizer: str):
+        if json.loads(tokenizer)["decoder"] is not None:
+            raise ValueError("only tokenizers without a decoder are supported")
+        library = Tokenizer.from_str(tokenizer)
+        size = library.get_vocab_size()
+        if size > MAX_VOCABULARY:
+            raise ValueError(f"a vocabulary of {size} pieces is too large to hold in every task")
+        self.pieces = pa.array([library.id_to_token(i) for i in range(size)], pa.string())
+
+    def __call__(self, ids: pa.ListArray) -> pa.Array:
+        ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)))
+        return pc.binary_join(pa.ListArray.from_arrays(ends.astype(np.int32), self.pieces.take(ids.flatten())), " ")
+
+
+def encode(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text", decoded: bool = False) -> DataFrame:
+    """Columns ``doc_id`` and ``ids``, one row per document; ``tokenizer`` is the content of a tokenizer's JSON file.
+
+    With ``decoded``, a column of that name holds the text that the ids decode
+    to, made in the same pass.
+    """
+    blocks = stored_in_buckets(_blocks(docs, doc_id, text, tokenizer), "word_blocks", "block")
+    listed = blocks.select("block", F.posexplode("words").alias("place", "word")).select(
+        "word", (F.shiftleft("block", 32) + F.col("place")).alias("spot"))
+    encoded = _encode_words(listed.repartition("word").sortWithinPartitions("word"), tokenizer)
+    tables = encoded.groupBy("block").agg(F.collect_list(F.struct("n", "n_ids", "places", "lengths", "ids")).alias("table"))
     kind = T.StructType([T.StructField(doc_id, docs.schema[doc_id].dataType), T.StructField("ids", T.ArrayType(T.IntegerType()))])
-    return blocks.select("block", "docs", "n", "lengths", "places").join(tables, "block", "left").mapInArrow(place, kind)
+    if decoded:
+        kind = kind.add("decoded", T.StringType())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        text_of = Decoder(tokenizer) if decoded else None
+        for owners, ids in Placer()(batches):
+            yield pa.RecordBatch.from_arrays([owners, ids, *([text_of(ids)] if decoded else [])], names=kind.names)
+
+    return blocks.select("block", "docs", "n", "lengths", "places").join(tables, "block", "left").mapInArrow(run, kind)
 
 
 def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids", result: str = "decoded") -> DataFrame:
-    """Add the text that a column of ids stands for: their pieces, joined by single spaces."""
-    spec = json.loads(tokenizer)
-    if spec["decoder"] is not None:
-        raise ValueError("only tokenizers without a decoder are supported")
-    library = Tokenizer.from_str(tokenizer)
-    size = library.get_vocab_size()
-    if size > MAX_VOCABULARY:
-        raise ValueError(f"a vocabulary of {size} pieces is too large to send to every task")
-    pieces = encoded.sparkSession.sparkContext.broadcast([library.id_to_token(i) for i in range(size)])
+    """Add the text that a column of ids stands for."""
     at = encoded.columns.index(ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = pa.array(pieces.value, pa.string())
+        text_of = Decoder(tokenizer)
         for batch in batches:
-            column = batch.column(at)
-            joined = pa.ListArray.from_arrays(
-                np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy())).astype(np.int32),
-                names.take(column.flatten()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pc.binary_join(joined, " ")], names=[*batch.schema.names, result])
+            yield pa.RecordBatch.from_arrays([*batch.columns, text_of(batch.column(at))], names=[*batch.schema.names, result])
 
     return encoded.mapInArrow(run, T.StructType([*encoded.schema.fields, T.StructField(result, T.StringType())]))
