@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsekit.llm import class_lm, decontamination, ppm_language, prefix_join, token_counts, word_bpe
+from lapsekit.llm import class_lm, decontamination, line_blocks, ppm_language, prefix_join, token_counts, word_bpe
 from lapsekit.sources.tables import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -79,3 +79,10 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Families of documents that share most of their four-word passages."""
     return prefix_join.link_similar(documents(spark, data_dir), size=4, percent=85)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of each web page, without menus, adverts and other page furniture."""
+    pages = spark.read.parquet(table_path(data_dir, "pages")).select("page_id", "url", "html")
+    text = F.col("found.text")
+    return line_blocks.extract(pages, "found").select("page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars"))

@@ -198,7 +198,8 @@ def _compare(work: DataFrame, docs: DataFrame, doc_id: str, text: str, size: int
     own = F.pmod(F.xxhash64("doc"), F.col("blocks"))
     dealt = work.join(blocks, "hub").select("hub", "doc", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
     dealt = dealt.select("hub", "doc", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    rows = dealt.join(sets, "doc").select("hub", "i", "j", "doc", "shingles").repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j")
+    # Both sides grow with the corpus, so neither is ever broadcast.
+    rows = dealt.hint("merge").join(sets, "doc").select("hub", "i", "j", "doc", "shingles").repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, ids, members, found = None, [], [], []

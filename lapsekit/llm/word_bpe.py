@@ -38,8 +38,8 @@ from lapsekit.llm.packing import pack, stretch, unpack
 # Latin-1 members of the character classes that split patterns use.
 LATIN_CLASSES = {r"\p{L}": "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", r"\p{N}": "0-9\xb2\xb3\xb9\xbc-\xbe", r"\s": "\t-\r \x85\xa0"}
 MAX_VOCABULARY = 5_000_000
-BLOCK_WORDS = 8_000_000
-PACKED_WORDS = 200_000
+BLOCK_WORDS = 3_000_000
+PACKED_WORDS = 100_000
 
 
 class WordSplitter:
@@ -124,7 +124,8 @@ def _encode_words(listed: DataFrame, tokenizer: str) -> DataFrame:
 
     def encoded(words: list[pa.Array], spots: list[np.ndarray], library: Tokenizer) -> Iterator[pa.RecordBatch]:
         coded = pa.concat_arrays(words).dictionary_encode()
-        found = [e.ids for e in library.encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)]
+        parts = (coded.dictionary[k:k + 5000].to_pylist() for k in range(0, len(coded.dictionary), 5000))
+        found = [e.ids for part in parts for e in library.encode_batch_fast(part, add_special_tokens=False)]
         length = np.fromiter(map(len, found), np.int64, len(found))
         flat = np.fromiter((i for ids in found for i in ids), np.int64, int(length.sum()))
         start = np.cumsum(length) - length
