@@ -45,7 +45,9 @@ def fingerprints(rows: DataFrame, key: str, texts: dict[str, str]) -> DataFrame:
         F.struct(F.lit(k).alias("k"), F.coalesce(F.col(c), F.lit("")).alias("text")) for k, c in enumerate(texts)))).alias("t"))
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     words = each.select(key, "t.k", F.explode(F.split(F.translate("t.text", upper, upper.lower()), r"[\x20\x09-\x0D]+")).alias("word"))
-    # The empty word stands for texts without any; it is never sampled.
+    # From here on words are their hashes, which group and draw faster. The empty
+    # word, zero, stands for texts without any; it is never sampled.
+    words = words.select(key, "k", F.when(F.col("word") == "", F.lit(0)).otherwise(F.xxhash64("word")).alias("word"))
     counted = words.groupBy(key, "k", "word").agg(F.count("word").alias("weight"))
     weighed = counted.select(key, "k", "word", (F.log("weight") + 1).alias("weight"),
                              F.explode(F.sequence(F.lit(0), F.lit(ROUNDS - 1))).alias("round"))
@@ -53,7 +55,7 @@ def fingerprints(rows: DataFrame, key: str, texts: dict[str, str]) -> DataFrame:
     drawn = weighed.select(key, "k", "word", "round", "weight", _gamma(word, draw).alias("r"), _gamma(word, draw + 2).alias("c"), _uniform(word, draw + 4).alias("b"))
     level = F.floor(F.log("weight") / F.col("r") + F.col("b"))
     own_bin = F.col("round") * BINS + F.pmod(F.xxhash64(F.lit("bin"), "word", "round"), F.lit(BINS)).cast("int")
-    placed = drawn.select(key, "k", F.when(word != "", own_bin).otherwise(-1).alias("bin"),
+    placed = drawn.select(key, "k", F.when(word != 0, own_bin).otherwise(-1).alias("bin"),
                           F.xxhash64("word", level).alias("sample"), (F.log("c") - F.col("r") * (level - F.col("b") + 1)).alias("value"))
     sampled = placed.groupBy(key, "k", "bin").agg(F.min_by("sample", "value").alias("sample"))
     code = F.lower(F.lpad(F.hex(F.col("sample").bitwiseAND(0xFFFF)), 4, "0"))
@@ -66,11 +68,11 @@ def fingerprints(rows: DataFrame, key: str, texts: dict[str, str]) -> DataFrame:
 def likeness(a: Column, b: Column) -> Column:
     """Share of equal samples among the bins that either fingerprint fills; 1 for equal fingerprints."""
     def cut(text: Column, i: Column) -> Column:
-        return F.substring(text, i * 4 + 1, F.lit(4))
+        return F.substring(text.cast("binary"), i * 4 + 1, F.lit(4))
 
-    bins = F.sequence(F.lit(0), F.lit(ROUNDS * BINS - 1))
-    equal = F.size(F.filter(bins, lambda i: (cut(a, i) == cut(b, i)) & (cut(a, i) != EMPTY)))
-    used = F.size(F.filter(bins, lambda i: (cut(a, i) != EMPTY) | (cut(b, i) != EMPTY)))
+    bins, empty = F.sequence(F.lit(0), F.lit(ROUNDS * BINS - 1)), F.lit(EMPTY).cast("binary")
+    equal = F.size(F.filter(bins, lambda i: (cut(a, i) == cut(b, i)) & (cut(a, i) != empty)))
+    used = F.size(F.filter(bins, lambda i: (cut(a, i) != empty) | (cut(b, i) != empty)))
     return F.when(a == b, F.lit(1.0)).otherwise(equal / used)
 
 
