@@ -1,7 +1,8 @@
 """Approximate statistics for very large tables, each with a stated error bound.
 
-* distinct counts: HyperLogLog++ (``approx_count_distinct``) at 1% relative
-  standard deviation, so a 5% bound holds with a wide margin;
+* distinct counts: HyperLogLog sketches with 2^14 registers, exact for small
+  groups and below 1% relative standard deviation for large ones, so a 5% bound
+  holds with a wide margin;
 * quantiles: Greenwald-Khanna summaries (``percentile_approx``) whose rank
   error is ``1 / accuracy`` of the rows; results are values that occur;
 * frequent products: exact counts per product (partial aggregation makes them
@@ -17,11 +18,11 @@ from pyspark.sql import functions as F
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 
 
-def approx_distinct_counts(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_counts(lines: DataFrame, log2_registers: int = 14) -> DataFrame:
     """Approximate distinct clients and products per branch."""
     return lines.where(F.col("branch_id").isNotNull()).groupBy("branch_id").agg(
-        F.approx_count_distinct("client_id", rsd).cast("double").alias("approx_clients"),
-        F.approx_count_distinct("product_id", rsd).cast("double").alias("approx_products"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("client_id", log2_registers)).cast("double").alias("approx_clients"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("product_id", log2_registers)).cast("double").alias("approx_products"),
     )
 
 

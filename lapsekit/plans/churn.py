@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lapsekit.operators import daily as D
 from lapsekit.operators import folds as FO
 from lapsekit.operators import snapshots as S
-from lapsekit.session import run_dir
+from lapsekit.session import checkpoint_dir, run_dir
 from lapsekit.settings import DEFAULT_SETTINGS, Settings
 from lapsekit.sources.files import balanced_for_write, write_results
 from lapsekit.sources.tables import read_order_lines
@@ -191,12 +191,13 @@ def build_churn_snapshots(spark: SparkSession, data_dir: str, out_dir: str | Non
     write_results(balanced_for_write(monthly, "month"), f"{out_dir}/daily", partition_by=["month"])
     stored_days = spark.read.parquet(f"{out_dir}/daily").drop("month")
     snaps = S.snapshots(S.point_in_time_stats(stored_days, anchors, settings.channels), settings.channels)
+    checkpoint_dir(spark)
+    snaps = snaps.checkpoint()
+    summary = S.snapshot_summary(snaps, FO.anchor_frame(spark, anchors)).checkpoint()
+    S.require_nonempty_splits(summary)  # before the last good table is replaced
     write_results(snaps, f"{out_dir}/snapshots", partition_by=["fold", "split"])
-    stored = read_snapshots(spark, f"{out_dir}/snapshots", settings)
-    summary = S.snapshot_summary(stored, FO.anchor_frame(spark, anchors))
     write_results(summary.coalesce(1), f"{out_dir}/summary")
-    S.require_nonempty_splits(spark.read.parquet(f"{out_dir}/summary"))
-    return stored
+    return read_snapshots(spark, f"{out_dir}/snapshots", settings)
 
 
 def read_snapshots(spark: SparkSession, path: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

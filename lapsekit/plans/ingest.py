@@ -78,11 +78,17 @@ def load_feed(spark: SparkSession, feed: DataFrame, store: LineStore, load_id: s
     classified = FE.classify_lines(new).checkpoint(eager=True)
     store.write_lines(FE.valid_lines(classified), load_id, "date_order")
     quarantine = FE.quarantined_lines(classified).withColumn("load_id", F.lit(load_id))
-    (quarantine.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_id").parquet(f"{store.root}/quarantine"))
     store.commit(FE.file_counts(classified), load_id)
 
 
+def read_quarantine(store: LineStore) -> DataFrame:
+    """Invalid lines of committed loads; those of stopped attempts stay out."""
+    lines = store.spark.read.parquet(f"{store.root}/quarantine").withColumn("load_id", F.col("load_id").cast("string"))
+    return lines.join(store.loads().select("load_id").distinct(), "load_id", "left_semi")
+
+
 def ingest_order_lines(spark: SparkSession, data_dir: str, store_dir: str | None = None,
                        load_id: str | None = None, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Load the raw export lines of ``data_dir``'s ``line_feed`` into a line store.
@@ -139,7 +145,6 @@ def merge_late_lines(spark: SparkSession, data_dir: str, store_dir: str | None =
         base = read_order_lines(spark, data_dir).select(F.lit(None).cast("long").alias("batch_id"), *LINE_COLUMNS)
         store.write_lines(base, BASE_LOAD, "date_order")
         store.commit(spark.createDataFrame([(None, None, None)], BATCH_UNIT_SCHEMA), BASE_LOAD)
-        refresh_daily(spark, store, root, None, settings)
     late = read_late_lines(spark, data_dir)
     applied = store.loads().where(F.col("batch_id").isNotNull()).select("batch_id").distinct()
     # Materialised in the checkpoint folder: the plan reads the commit record,
@@ -151,11 +156,26 @@ def merge_late_lines(spark: SparkSession, data_dir: str, store_dir: str | None =
         lid = load_id or uuid.uuid4().hex
         store.write_lines(pending.select("batch_id", *LINE_COLUMNS), lid, "date_order")
         store.commit(units, lid)
-        touched = pending.select(store.partition_value(F.col("date_order")).alias(store.grain)).distinct()
-        refresh_daily(spark, store, root, touched, settings)
+    refresh_stale_days(spark, store, root, settings)
     return store.committed_lines().select("batch_id", *LINE_COLUMNS)
 
 
+def refresh_stale_days(spark: SparkSession, store: LineStore, root: str, settings: Settings = DEFAULT_SETTINGS) -> None:
+    """Bring the daily table up to date with every committed load it does not hold yet.
+
+    The loads it holds are recorded after the refresh, so one that was stopped
+    between its commit and its refresh is caught up on by the next run.
+    """
+    path, loads = f"{root}/daily_loads", store.loads().select("load_id").distinct()
+    if path_exists(spark, path):
+        loads = loads.join(spark.read.schema("load_id string").parquet(path), "load_id", "left_anti")
+    pending = [r["load_id"] for r in loads.collect()]
+    if pending:
+        lines = store.committed_lines().where(F.col("load_id").isin(pending))
+        refresh_daily(spark, store, root, lines.select(store.grain).distinct(), settings)
+        spark.createDataFrame([(p,) for p in pending], "load_id string").write.mode("append").parquet(path)
+
+
 def refresh_daily(spark: SparkSession, store: LineStore, root: str, touched: DataFrame | None,
                   settings: Settings = DEFAULT_SETTINGS) -> None:
     """Recompute the daily client table for the touched partitions (all when None).

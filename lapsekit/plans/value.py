@@ -35,7 +35,7 @@ def load_client_relations(spark: SparkSession, data_dir: str, out_dir: str | Non
     out_dir = out_dir or run_dir(spark, "client-relations")
     rel = read_client_relations(spark, data_dir)
     write_results(RE.client_dimension(rel), f"{out_dir}/dimension")
-    write_results(RE.contradicting_clients(rel).coalesce(1), f"{out_dir}/quarantine")
+    write_results(RE.contradicting_clients(rel), f"{out_dir}/quarantine")
     write_results(RE.off_list_count(rel), f"{out_dir}/off_list")
     return spark.read.parquet(f"{out_dir}/dimension").select("client_id", "quali_relation")
 

@@ -45,6 +45,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("on a cluster, set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="lapsekit-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()

@@ -84,15 +84,16 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def balanced_for_write(df: DataFrame, partition_col: str, spread_col: str = "client_id") -> DataFrame:
-    """Range-partition rows on ``(partition_col, spread_col)`` before a partitioned write.
+    """Range-partition rows on ``(partition_col, spread_col)`` and their own hash before a partitioned write.
 
     Hash-partitioning on the partition column alone would give each output
     partition (a day, a month) to one task, and a heavy one would stall the
-    write; range partitioning on the pair splits it over several tasks. The
+    write; range partitioning on the pair splits it over several tasks, and the
+    hash splits a client that holds a large share of a partition. The
     range bounds are fixed once per write, so a retried task writes the same rows.
     No partition count is given, so adaptive execution sizes the write stage.
     """
-    return df.repartitionByRange(F.col(partition_col), F.col(spread_col))
+    return df.repartitionByRange(F.col(partition_col), F.col(spread_col), F.xxhash64(*df.columns))
 
 
 def write_results(df: DataFrame, path: str, partition_by: list[str] | None = None,

@@ -17,6 +17,8 @@ after a failure the store ends up the same.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -159,7 +161,7 @@ def current_clients(spark: SparkSession, store: str) -> DataFrame:
 def _ingest_batch(store_root: str):
     def process(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        load_feed(spark, batch, feed_store(spark, store_root), f"epoch-{epoch}")
+        load_feed(spark, batch, feed_store(spark, store_root), uuid.uuid4().hex)
 
     return process
 
@@ -170,7 +172,9 @@ def ingest_stream(spark: SparkSession, source: str, store: str, checkpoint: str,
 
     ``source`` holds parquet files of ``(file_name, line_no, line)``, each
     with whole export files. The line store, quarantine and per-file counts
-    are those of the batch ingest; files already committed are skipped.
+    are those of the batch ingest; files already committed are skipped. Every
+    attempt is a load of its own, so a new checkpoint over an old store never
+    replaces the record of earlier files.
     """
     checkpoint_dir(spark)
     stream = _stream(spark, source, LINE_FEED_SCHEMA, max_files_per_trigger)
