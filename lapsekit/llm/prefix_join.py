@@ -43,7 +43,7 @@ from lapsekit.llm.words import WHITE_SPACE, hash_words, mix, slices
 CELL_BITS = 20
 CHUNK = 1024
 FEW_GROUPS = 8
-BLOCK_DOCS = 1000
+BLOCK_DOCS = 500
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 

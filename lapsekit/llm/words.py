@@ -18,7 +18,7 @@ WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 # Every ASCII character but letters and digits ends a word.
 NOT_ALPHANUMERIC = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
 
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
