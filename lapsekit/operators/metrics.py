@@ -9,7 +9,7 @@ one step of the curve and count one half in the area.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsekit.functions.lines import count_where, ratio
@@ -26,7 +26,7 @@ def flag(df: DataFrame, threshold: float, score_col: str = "preds", out_col: str
     return df.withColumn(out_col, F.col(score_col) > F.lit(threshold))
 
 
-def confusion_counts(df: DataFrame, threshold: float, label_col: str = "churn", score_col: str = "preds",
+def confusion_counts(df: DataFrame, threshold: float | Column, label_col: str = "churn", score_col: str = "preds",
                      group_cols: list[str] | None = None) -> DataFrame:
     """``tp, fn, fp, tn`` per group in one aggregate."""
     group_cols = list(group_cols or [])
@@ -71,7 +71,7 @@ def balanced_accuracy_from_counts(counts: DataFrame) -> DataFrame:
     return counts.withColumn("balanced_accuracy", F.when(present > 0, total / present))
 
 
-def balanced_accuracy(df: DataFrame, threshold: float, label_col: str = "churn", score_col: str = "preds",
+def balanced_accuracy(df: DataFrame, threshold: float | Column, label_col: str = "churn", score_col: str = "preds",
                       group_cols: list[str] | None = None) -> DataFrame:
     counts = confusion_counts(df, threshold, label_col, score_col, group_cols)
     if not group_cols:
@@ -177,3 +177,14 @@ def metric_summary(per_fold: DataFrame) -> DataFrame:
 def flag_at_risk(scores: DataFrame, threshold: float = 0.2, score_col: str = "preds") -> DataFrame:
     """``at_risk``: probability strictly above the threshold."""
     return flag(scores, threshold, score_col, "at_risk")
+
+
+def threshold_curve(scores: DataFrame, thresholds: list[float]) -> DataFrame:
+    """Flagged rows and balanced accuracy per fold at each decision threshold."""
+    each = scores.withColumn("threshold", F.explode(F.array(*map(F.lit, thresholds))))
+    counted = balanced_accuracy(each, F.col("threshold"), group_cols=["fold", "threshold"])
+    rows, flagged = F.col("tp") + F.col("fn") + F.col("fp") + F.col("tn"), F.col("tp") + F.col("fp")
+    return counted.select(
+        F.col("fold").cast("int").alias("fold"), F.col("threshold").cast("decimal(3,2)").alias("threshold"),
+        rows.alias("test_rows"), (F.col("tp") + F.col("fn")).alias("churned"), flagged.alias("flagged"),
+        F.col("tp").alias("flagged_churned"), ratio(flagged, rows).alias("flagged_share"), "balanced_accuracy")

@@ -115,3 +115,19 @@ def potential_revenue(sales_last_year: str = "sales_last_year", nr_days_client:
     """``(sales_last_year / nr_days_client) * (365 / (avg_time_purchase + 1))`` in double."""
     return (F.col(sales_last_year).cast("double") / F.col(nr_days_client).cast("double")) * (
         F.lit(365.0) / (F.col(avg_time_purchase).cast("double") + 1.0))
+
+
+def main_branch(lines: DataFrame) -> DataFrame:
+    """The branch with most of each client's purchase lines; the smallest id on a tie."""
+    counts = lines.where((F.col("sales_net") > 0) & F.col("client_id").isNotNull() & F.col("branch_id").isNotNull()).groupBy(
+        "client_id", "branch_id").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("client_id").agg(F.max_by("branch_id", F.struct("n", -F.col("branch_id"))).alias("branch_id"))
+
+
+def value_by_branch(clients: DataFrame) -> DataFrame:
+    """Number and potential revenue of each branch's clients, and of those at risk."""
+    revenue = F.coalesce(F.col("potential_revenue"), F.lit(0.0))
+    return clients.groupBy("branch_id").agg(
+        F.count(F.lit(1)).alias("clients"), F.sum(revenue).alias("potential_revenue"),
+        count_where(F.col("at_risk")).alias("at_risk_clients"),
+        F.sum(F.when(F.col("at_risk"), revenue).otherwise(0.0)).alias("at_risk_revenue"))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from lapsekit.operators import cadence as CA
 from lapsekit.operators import daily as D
+from lapsekit.operators import folds as FO
+from lapsekit.operators import revenue as RV
 from lapsekit.session import run_dir
 from lapsekit.settings import DEFAULT_SETTINGS, Settings
 from lapsekit.sources.files import write_results
@@ -103,3 +105,12 @@ def approx_gap_quantiles(spark: SparkSession, data_dir: str, settings: Settings
 def cohort_retention(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Monthly purchase cohorts and the share of each still buying in every later month."""
     return CA.cohort_retention(D.client_days(read_order_lines(spark, data_dir), settings.channels))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """How revenue moved between periods: lost, reduced, increased, new and regained clients."""
+    lines = read_order_lines(spark, data_dir)
+    dates = FO.purchase_dates(lines)
+    if not dates:
+        raise FO.HistoryTooShort("the lines hold no purchase")
+    return RV.revenue_bridge(D.client_days(lines, settings.channels), dates[0], dates[-1], settings.horizon_days)

@@ -7,16 +7,18 @@ that their arithmetic can be checked exactly; the backtest uses the model.
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsekit.functions.lines import count_where, ratio
+from lapsekit.functions.lines import channel_columns, count_where, ratio
 from lapsekit.operators import daily as D
 from lapsekit.operators import folds as FO
 from lapsekit.operators import metrics as ME
 from lapsekit.operators import model as MO
+from lapsekit.operators import segments as SE
 from lapsekit.operators import snapshots as S
 from lapsekit.plans.churn import build_churn_snapshots, fold_plan, latest_fold
 from lapsekit.session import run_dir
@@ -171,6 +173,66 @@ def metric_summary(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return ME.metric_summary(churn_backtest(spark, data_dir, out_dir, settings))
 
 
+THRESHOLDS = [k / 100 for k in range(5, 100, 5)]
+
+
+def backtest_threshold_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                             settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Balanced accuracy and flagged share per fold over a grid of decision thresholds.
+
+    Writes the ``curve`` and ``best_threshold``, the one with the highest mean
+    balanced accuracy over the folds, under ``out_dir``; returns the curve.
+    """
+    out_dir = out_dir or run_dir(spark, "threshold-curve")
+    churn_backtest(spark, data_dir, f"{out_dir}/backtest", settings)
+    scores = spark.read.parquet(f"{out_dir}/backtest/scores")
+    write_results(ME.threshold_curve(scores, THRESHOLDS), f"{out_dir}/curve")
+    curve = spark.read.parquet(f"{out_dir}/curve")
+    means = curve.groupBy("threshold").agg(F.avg("balanced_accuracy").alias("mean_balanced_accuracy"))
+    write_results(means.orderBy(F.desc_nulls_last("mean_balanced_accuracy"), "threshold").limit(1), f"{out_dir}/best_threshold")
+    return curve
+
+
+def forecast_churn(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Churn probability of every recently active client for the days after the last purchase day.
+
+    The model learns from the newest period whose outcome is complete. Writes
+    ``snapshots``, ``model`` and ``forecast`` under ``out_dir``; returns the forecast.
+    """
+    out_dir = out_dir or run_dir(spark, "churn-forecast")
+    lines = read_order_lines(spark, data_dir)
+    horizon = dt.timedelta(days=settings.horizon_days)
+    today = latest_fold(lines, settings).last_purchase + dt.timedelta(days=1)
+    anchors = [FO.Anchor(0, split, at, at - horizon, at, at + horizon) for split, at in (("test", today), ("train", today - horizon))]
+    stats = S.point_in_time_stats(D.client_days(lines, settings.channels), anchors, settings.channels)
+    write_results(S.snapshots(stats, settings.channels), f"{out_dir}/snapshots", partition_by=["split"])
+    stored = spark.read.parquet(f"{out_dir}/snapshots")
+    features = MO.feature_columns(settings.channels)
+    model = MO.fit_churn_model(stored.where(F.col("split") == "train"), features, settings.model)
+    MO.save_model(model, f"{out_dir}/model", features)
+    now = stored.where(F.col("split") == "test").drop("churn")  # not known yet
+    scored = now.join(MO.score_clients(model, now, features, settings.model).select("client_id", "preds"), "client_id")
+    write_results(ME.flag_at_risk(scored, settings.threshold).select("client_id", "anchor_date", *features, "preds", "at_risk"), f"{out_dir}/forecast")
+    return spark.read.parquet(f"{out_dir}/forecast")
+
+
+def client_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Five groups of clients that buy alike, with each client's churn label.
+
+    Writes ``clients`` and ``segments`` (size, churn rate and mean measures of
+    each group) under ``out_dir``; returns client, segment and label.
+    """
+    out_dir = out_dir or run_dir(spark, "client-segments")
+    measures = ["sales_net", *channel_columns(settings.channels), "avg_time_purchase", "return_count"]
+    snaps = latest_test_snapshot(spark, data_dir, settings).select("client_id", "churn", *measures)
+    write_results(SE.segment_clients(snaps.checkpoint(), measures), f"{out_dir}/clients")
+    clients = spark.read.parquet(f"{out_dir}/clients")
+    write_results(SE.describe_segments(clients, measures), f"{out_dir}/segments")
+    return clients.select("client_id", "segment", "churn")
+
+
 def schedule_frame(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     plan = fold_plan(read_order_lines(spark, data_dir), settings)
     return FO.anchor_frame(spark, FO.anchors_for(plan, settings.horizon_days))

@@ -160,6 +160,22 @@ def risk_value_table(spark: SparkSession, data_dir: str, out_dir: str | None = N
     )
 
 
+def client_value_by_branch(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Clients and potential revenue per branch, in total and at risk, to route the contact list.
+
+    A client belongs to the branch with most of its purchase lines. Writes
+    ``clients``, each valued client with its branch, under ``out_dir``.
+    """
+    out_dir = out_dir or run_dir(spark, "branch-value")
+    valued = risk_value_table(spark, data_dir, f"{out_dir}/risk", settings)
+    lines = read_order_lines(spark, data_dir)
+    last_any = lines.agg(F.max(F.to_date("date_order")).alias("d")).first()["d"]
+    kept = D.lines_between(lines, None, last_any - dt.timedelta(days=settings.horizon_days))
+    write_results(valued.join(VA.main_branch(kept), "client_id", "left"), f"{out_dir}/clients")
+    return VA.value_by_branch(spark.read.parquet(f"{out_dir}/clients"))
+
+
 def retention_plan(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                    settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """From raw lines and relationships to a ranked, budgeted contact list.
