@@ -40,17 +40,14 @@ def floored_mean_gap(first: F.Column, last: F.Column, n_days: F.Column) -> F.Col
     ).cast("long")
 
 
-MAX_ANCHORS = 1000
-
-
 def with_anchors(days: DataFrame, anchors: list[Anchor]) -> DataFrame:
     """Each day row once per anchor whose label window ends after it.
 
     The anchors are a handful of literal rows (two per fold), so this is a
     narrow explode inside the scan's stage rather than a join.
     """
-    if not anchors or len(anchors) > MAX_ANCHORS:
-        raise ValueError(f"expected 1 to {MAX_ANCHORS} anchors, got {len(anchors)}")
+    if not anchors:
+        raise ValueError("no anchors given")
     literal = F.array(*[
         F.struct(
             F.lit(a.fold).cast("int").alias("fold"),

@@ -76,11 +76,13 @@ def churn_threshold_study(spark: SparkSession, data_dir: str, out_dir: str | Non
                           settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Clients and revenue beyond the churn threshold, with the curves behind the choice.
 
-    Writes ``client_gap_curve``, ``revenue_gap_curve`` and ``gap_histogram``
-    under ``out_dir`` and returns the one-row study at the threshold.
+    Writes ``cadence`` (one row per client, which all else is computed from),
+    ``client_gap_curve``, ``revenue_gap_curve`` and ``gap_histogram`` under
+    ``out_dir`` and returns the one-row study at the threshold.
     """
     out_dir = out_dir or run_dir(spark, "threshold-study")
-    cadence = CA.client_cadence(D.client_days(read_order_lines(spark, data_dir), settings.channels))
+    write_results(_cadence(spark, data_dir, settings), f"{out_dir}/cadence")
+    cadence = spark.read.parquet(f"{out_dir}/cadence")
     gap_rev = CA.gap_revenue(cadence, CA.largest_gap(cadence))
     write_results(CA.client_gap_curve(cadence).coalesce(1), f"{out_dir}/client_gap_curve")
     write_results(CA.revenue_gap_curve(gap_rev).coalesce(1), f"{out_dir}/revenue_gap_curve")
