@@ -6,13 +6,13 @@ the word with the least value in its bin is the bin's sample, along with its
 quantised weight. Two texts have equal samples in a bin with the probability of
 their generalised Jaccard similarity (sum of smaller over sum of larger weights).
 
-In each of ``ROUNDS`` rounds a word belongs to one of ``BINS`` bins, so it costs
-one draw per round and not one per sample. Few and full bins keep the rate true
-to the weights. Four hexadecimal digits of each sample's hash make up the
-fingerprint; ``----`` marks empty bins.
+A word belongs to one of ``BINS`` bins, and each bin is sampled ``ROUNDS`` times, so
+a word costs one draw per round and not one per sample. Few and full bins keep the
+rate true to the weights. Four hexadecimal digits of each sample's hash make up the
+fingerprint; ``----`` marks the samples of empty bins.
 
 * Null and empty texts have only empty bins, and are alike.
-* Upper and lower case A-Z are alike; equal texts have equal fingerprints.
+* Upper and lower case are alike; equal texts have equal fingerprints.
 """
 
 from __future__ import annotations
@@ -26,13 +26,22 @@ ROUNDS, BINS = 4, 32
 EMPTY = "----"
 
 
-def _uniform(word: Column, draw: Column) -> Column:
-    """A number between 0 and 1 that depends on the word and the draw only."""
-    return (F.shiftrightunsigned(F.xxhash64(word, draw), 11) + 0.5) / float(1 << 53)
+def _uniforms(word: Column, draw: int) -> tuple[Column, Column]:
+    """Two numbers between 0 and 1 that depend on the word and the draw only."""
+    drawn = F.xxhash64(word, F.lit(draw))
+    return tuple((half + 0.5) / float(1 << 32) for half in (F.shiftrightunsigned(drawn, 32), drawn.bitwiseAND(0xFFFFFFFF)))
 
 
-def _gamma(word: Column, draw: Column) -> Column:
-    return -F.log(_uniform(word, draw) * _uniform(word, draw + 1))
+def _gamma(word: Column, draw: int) -> Column:
+    first, second = _uniforms(word, draw)
+    return -F.log(first * second)
+
+
+def _draw(word: Column, log_weight: Column, number: int) -> tuple[Column, Column]:
+    """A word's sample, which names its quantised weight too, and the value by which samples compete."""
+    r, c, b = _gamma(word, 3 * number), _gamma(word, 3 * number + 1), _uniforms(word, 3 * number + 2)[0]
+    level = F.floor(log_weight / r + b)
+    return F.xxhash64(word, level), F.log(c) - r * (level - b + 1)
 
 
 def fingerprints(rows: DataFrame, key: str, texts: dict[str, str]) -> DataFrame:
@@ -43,24 +52,19 @@ def fingerprints(rows: DataFrame, key: str, texts: dict[str, str]) -> DataFrame:
     """
     each = rows.select(key, F.explode(F.array(*(
         F.struct(F.lit(k).alias("k"), F.coalesce(F.col(c), F.lit("")).alias("text")) for k, c in enumerate(texts)))).alias("t"))
-    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    words = each.select(key, "t.k", F.explode(F.split(F.translate("t.text", upper, upper.lower()), r"[\x20\x09-\x0D]+")).alias("word"))
+    words = each.select(key, "t.k", F.explode(F.split(F.lower("t.text"), r"[\x20\x09-\x0D]+")).alias("word"))
     # From here on words are their hashes, which group and draw faster. The empty
     # word, zero, stands for texts without any; it is never sampled.
     words = words.select(key, "k", F.when(F.col("word") == "", F.lit(0)).otherwise(F.xxhash64("word")).alias("word"))
     counted = words.groupBy(key, "k", "word").agg(F.count("word").alias("weight"))
-    weighed = counted.select(key, "k", "word", (F.log("weight") + 1).alias("weight"),
-                             F.explode(F.sequence(F.lit(0), F.lit(ROUNDS - 1))).alias("round"))
-    word, draw = F.col("word"), F.col("round") * 5
-    drawn = weighed.select(key, "k", "word", "round", "weight", _gamma(word, draw).alias("r"), _gamma(word, draw + 2).alias("c"), _uniform(word, draw + 4).alias("b"))
-    level = F.floor(F.log("weight") / F.col("r") + F.col("b"))
-    own_bin = F.col("round") * BINS + F.pmod(F.xxhash64(F.lit("bin"), "word", "round"), F.lit(BINS)).cast("int")
-    placed = drawn.select(key, "k", F.when(word != 0, own_bin).otherwise(-1).alias("bin"),
-                          F.xxhash64("word", level).alias("sample"), (F.log("c") - F.col("r") * (level - F.col("b") + 1)).alias("value"))
-    sampled = placed.groupBy(key, "k", "bin").agg(F.min_by("sample", "value").alias("sample"))
-    code = F.lower(F.lpad(F.hex(F.col("sample").bitwiseAND(0xFFFF)), 4, "0"))
+    word = F.col("word")
+    own_bin = F.when(word != 0, F.pmod(F.xxhash64(F.lit("bin"), word), F.lit(BINS)).cast("int")).otherwise(-1)
+    weighed = counted.select(key, "k", "word", own_bin.alias("bin"), F.log(F.log("weight") + 1).alias("log_weight"))
+    draws = [_draw(word, F.col("log_weight"), number) for number in range(ROUNDS)]
+    sampled = weighed.groupBy(key, "k", "bin").agg(*(F.min_by(*draw).alias(f"sample_{number}") for number, draw in enumerate(draws)))
+    code = F.concat(*(F.lower(F.lpad(F.hex(F.col(f"sample_{number}").bitwiseAND(0xFFFF)), 4, "0")) for number in range(ROUNDS)))
     gathered = sampled.groupBy(key, "k").agg(F.map_from_entries(F.collect_list(F.struct("bin", code))).alias("codes"))
-    text = F.concat_ws("", F.transform(F.sequence(F.lit(0), F.lit(ROUNDS * BINS - 1)), lambda i: F.coalesce(F.try_element_at("codes", i), F.lit(EMPTY))))
+    text = F.concat_ws("", F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda i: F.coalesce(F.try_element_at("codes", i), F.lit(EMPTY * ROUNDS))))
     printed = gathered.select(key, "k", text.alias("print"))
     return printed.groupBy(key).agg(*(F.max(F.when(F.col("k") == k, F.col("print"))).alias(name) for k, name in enumerate(texts.values())))
 
