@@ -21,9 +21,15 @@ def keep_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each family that shares four fifths of its five-word shingles: the one with the smallest id."""
-    copies = prefix_join.link_similar(docs).where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One document of each family that shares four fifths of its five-word shingles: the first in the table.
+
+    Documents are told apart by row and not by id, so of repeated rows one stays
+    as well. Texts without words have no copies, and all stay.
+    """
+    row = free_name(docs, "row")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    copies = prefix_join.link_similar(numbered, doc_id=row).where(F.col("component_id") != F.col(row)).select(row)
+    return numbered.join(copies, row, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
