@@ -81,7 +81,7 @@ def balanced_accuracy(df: DataFrame, threshold: float | Column, label_col: str =
 
 
 def score_steps(df: DataFrame, label_col: str = "churn", score_col: str = "preds",
-                group_cols: list[str] | None = None, rows_per_bucket: int = 2_000_000) -> DataFrame:
+                group_cols: list[str] | None = None) -> DataFrame:
     """One row per distinct score (descending) with its positives and negatives and
     the cumulative counts up to and including it, and the next score's counts."""
     group_cols = list(group_cols or [])
@@ -95,13 +95,11 @@ def score_steps(df: DataFrame, label_col: str = "churn", score_col: str = "preds
         group_cols=group_cols,
         lead_cols={"pos": "next_pos", "neg": "next_neg"},
         rank_col="step",
-        rows_per_bucket=rows_per_bucket,
     )
 
 
 def roc_curve(df: DataFrame, label_col: str = "churn", score_col: str = "preds",
-              group_cols: list[str] | None = None, drop_intermediate: bool = True,
-              rows_per_bucket: int = 2_000_000) -> DataFrame:
+              group_cols: list[str] | None = None, drop_intermediate: bool = True) -> DataFrame:
     """ROC points: the origin (point 0, null threshold), then one per distinct score.
 
     With ``drop_intermediate``, a point whose step in from the previous point
@@ -109,7 +107,7 @@ def roc_curve(df: DataFrame, label_col: str = "churn", score_col: str = "preds",
     and last score points stay. Rates are null when a class is absent.
     """
     group_cols = list(group_cols or [])
-    steps = score_steps(df, label_col, score_col, group_cols, rows_per_bucket)
+    steps = score_steps(df, label_col, score_col, group_cols)
     totals = steps.groupBy(*group_cols).agg(F.max("cum_pos").alias("P"), F.max("cum_neg").alias("N"))
     keep = F.lit(True)
     if drop_intermediate:
@@ -121,7 +119,7 @@ def roc_curve(df: DataFrame, label_col: str = "churn", score_col: str = "preds",
         )
     kept = steps.where(keep).select(*group_cols, "score", "cum_pos", "cum_neg")
     numbered = running_sums(kept, [Key("score", descending=True)], {}, group_cols=group_cols,
-                            rank_col="point", rows_per_bucket=rows_per_bucket)
+                            rank_col="point")
     origin = totals.select(*group_cols, F.lit(None).cast("double").alias("score"),
                            F.lit(0).cast("long").alias("cum_pos"), F.lit(0).cast("long").alias("cum_neg"),
                            F.lit(0).cast("long").alias("point"))
@@ -142,10 +140,10 @@ def roc_curve(df: DataFrame, label_col: str = "churn", score_col: str = "preds",
 
 
 def auroc(df: DataFrame, label_col: str = "churn", score_col: str = "preds",
-          group_cols: list[str] | None = None, rows_per_bucket: int = 2_000_000) -> DataFrame:
+          group_cols: list[str] | None = None) -> DataFrame:
     """Trapezoid area under the ROC curve: ``sum(neg * (pos_above + pos / 2)) / (P * N)``."""
     group_cols = list(group_cols or [])
-    steps = score_steps(df, label_col, score_col, group_cols, rows_per_bucket)
+    steps = score_steps(df, label_col, score_col, group_cols)
     above = F.col("cum_pos") - F.col("pos")
     agg = steps.groupBy(*group_cols).agg(
         F.sum("pos").cast("long").alias("positives"),

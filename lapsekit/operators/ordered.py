@@ -4,21 +4,21 @@ A window without ``partitionBy`` puts every row in one task. Here rows are
 first split into range buckets of the sort key, so that every bucket holds a
 contiguous slice of the order:
 
-1. count the rows; when they fit ``rows_per_bucket``, one bucket is used;
-2. otherwise take a bounded sample of the sort key, and use evenly spaced
-   sample keys as bucket boundaries. The key includes a unique tie-breaker
-   chosen by the caller, so one heavy value cannot fill a bucket;
-3. total each bucket, turn the few totals into offsets and broadcast them;
+1. range-partition the rows by group and sort key. The key includes a unique
+   tie-breaker chosen by the caller, so one heavy value cannot fill a bucket;
+2. store them with their partition's number as the bucket, as a second
+   evaluation may draw other boundaries;
+3. total each bucket and turn the few totals into offsets;
 4. a window partitioned by bucket adds the local running sum to the offset.
 
 Group columns (a fold, a column name) restart the sums; they must have few
 distinct values, as the offsets table has one row per bucket and group.
-Sort keys must not be null; descending keys must be numeric.
+Sort keys must not be null; descending keys must be numeric. The session's shuffle
+settings decide how many buckets there are.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,9 +26,6 @@ from pyspark.sql import functions as F
 
 from lapsekit.session import checkpoint_dir
 
-SAMPLES_PER_BUCKET = 64
-MAX_BROADCAST_OFFSETS = 1_000_000
-
 
 @dataclass(frozen=True)
 class Key:
@@ -41,52 +38,13 @@ class Key:
         return F.col(self.col).desc() if self.descending else F.col(self.col).asc()
 
 
-def _ordered_struct(group_cols: list[str], keys: list[Key]) -> Column:
-    parts = [F.col(g).alias(f"_k{i}") for i, g in enumerate(group_cols)]
-    for j, k in enumerate(keys, start=len(group_cols)):
-        parts.append((-F.col(k.col) if k.descending else F.col(k.col)).alias(f"_k{j}"))
-    return F.struct(*parts)
-
-
-def _bucket_expr(key: Column, key_type, bounds: list) -> Column:
-    """Number of boundaries at or below ``key``, by a balanced ``CASE`` tree."""
-    def literal(row) -> Column:
-        return F.struct(*[F.lit(row[i]).cast(f.dataType).alias(f.name) for i, f in enumerate(key_type.fields)])
-
-    def count(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(key < literal(bounds[mid]), count(lo, mid)).otherwise(count(mid + 1, hi))
-
-    return count(0, len(bounds))
-
-
-def bucketize(df: DataFrame, keys: list[Key], group_cols: list[str] | None = None,
-              rows_per_bucket: int = 2_000_000) -> tuple[DataFrame, int]:
-    """Add ``_bucket`` so that buckets follow the order of ``(group_cols, keys)``."""
-    group_cols = list(group_cols or [])
-    n_rows = df.count()
-    buckets = max(1, math.ceil(n_rows / max(1, rows_per_bucket)))
-    if buckets == 1:
-        return df.withColumn("_bucket", F.lit(0)), 1
-    key = _ordered_struct(group_cols, keys)
-    keyed = df.select(key.alias("_key"))
-    key_type = keyed.schema["_key"].dataType
-    fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / n_rows)
-    sample = keyed.sample(withReplacement=False, fraction=fraction, seed=7).orderBy("_key").collect()
-    bounds = []
-    for i in range(1, buckets):
-        row = sample[min(len(sample) - 1, (i * len(sample)) // buckets)]["_key"]
-        if not bounds or row != bounds[-1]:
-            bounds.append(row)
-    out = df.withColumn("_bucket", _bucket_expr(key, key_type, bounds))
-    return out.repartition(len(bounds) + 1, "_bucket"), len(bounds) + 1
+def _ordered_struct(keys: list[Key]) -> Column:
+    return F.struct(*((-F.col(k.col) if k.descending else F.col(k.col)).alias(f"_k{j}") for j, k in enumerate(keys)))
 
 
 def running_sums(df: DataFrame, keys: list[Key], sum_cols: dict[str, str],
                  group_cols: list[str] | None = None, lead_cols: dict[str, str] | None = None,
-                 rank_col: str | None = None, rows_per_bucket: int = 2_000_000) -> DataFrame:
+                 rank_col: str | None = None) -> DataFrame:
     """Add inclusive running sums in the order of ``keys`` (within each group).
 
     ``sum_cols`` maps a source column to the name of its running sum;
@@ -99,14 +57,11 @@ def running_sums(df: DataFrame, keys: list[Key], sum_cols: dict[str, str],
     if rank_col:
         df = df.withColumn("_one", F.lit(1).cast("long"))
         sums["_one"] = rank_col
-    # The scan counts, samples and totals its input before the final pass;
-    # materialise it once so the upstream plan is not evaluated again for each.
-    checkpoint_dir(df.sparkSession)
-    df = df.checkpoint(eager=True)
-    bucketed, buckets = bucketize(df, keys, group_cols, rows_per_bucket)
     part = ["_bucket", *group_cols]
     order = [k.sort() for k in keys]
-    key = _ordered_struct([], keys)
+    key = _ordered_struct(keys)
+    checkpoint_dir(df.sparkSession)
+    bucketed = df.repartitionByRange(*group_cols, *order).withColumn("_bucket", F.spark_partition_id()).checkpoint()
 
     totals = bucketed.groupBy(*part).agg(
         *[F.sum(c).alias(f"_t_{c}") for c in sums],
@@ -119,8 +74,6 @@ def running_sums(df: DataFrame, keys: list[Key], sum_cols: dict[str, str],
         *[F.coalesce(F.sum(f"_t_{c}").over(w_prev), F.lit(0)).alias(f"_o_{c}") for c in sums],
         *[F.lead(f"_f_{c}").over(w_next).alias(f"_n_{c}") for c in lead_cols],
     )
-    if (buckets == 1 and not group_cols) or offsets.count() <= MAX_BROADCAST_OFFSETS:
-        offsets = F.broadcast(offsets)
     w_run = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w_lead = Window.partitionBy(*part).orderBy(*order)
     out = bucketed.join(offsets, part, "left")
@@ -133,7 +86,7 @@ def running_sums(df: DataFrame, keys: list[Key], sum_cols: dict[str, str],
 
 
 def exact_quantiles(df: DataFrame, value_col: str, quantiles: list[float],
-                    group_cols: list[str] | None = None, rows_per_bucket: int = 2_000_000) -> DataFrame:
+                    group_cols: list[str] | None = None) -> DataFrame:
     """Quantiles by linear interpolation between order statistics, per group.
 
     Values are first counted per distinct value, so repeated values cost one
@@ -147,16 +100,13 @@ def exact_quantiles(df: DataFrame, value_col: str, quantiles: list[float],
         .groupBy(*group_cols, value_col)
         .agg(F.count(F.lit(1)).alias("_cnt"))
     )
-    ranked = running_sums(counts, [Key(value_col)], {"_cnt": "_cum"}, group_cols=group_cols,
-                          rows_per_bucket=rows_per_bucket)
+    ranked = running_sums(counts, [Key(value_col)], {"_cnt": "_cum"}, group_cols=group_cols)
     # The value at 0-based position r is the smallest value whose running count exceeds r.
     def at(pos: Column) -> Column:
         return F.min(F.when(F.col("_cum") > pos, F.col(value_col)))
 
     if group_cols:
         per_group = ranked.groupBy(*group_cols).agg(F.max("_cum").alias("n"))
-        if per_group.count() <= MAX_BROADCAST_OFFSETS:
-            per_group = F.broadcast(per_group)
         with_n = ranked.join(per_group, group_cols, "inner")
     else:
         total = ranked.agg(F.max("_cum").alias("n")).collect()[0]["n"]

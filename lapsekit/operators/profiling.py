@@ -54,8 +54,7 @@ def null_share(df: DataFrame) -> DataFrame:
     return long.select("column_name", ratio(F.col("nulls"), F.col("_rows")).alias("null_share"))
 
 
-def numeric_summary(df: DataFrame, columns: tuple[str, ...] = NUMERIC_COLUMNS,
-                    rows_per_bucket: int = 2_000_000) -> DataFrame:
+def numeric_summary(df: DataFrame, columns: tuple[str, ...] = NUMERIC_COLUMNS) -> DataFrame:
     """Count, mean, sample standard deviation, min, quartiles and max per numeric column."""
     long = df.select(
         F.inline(F.array(*[
@@ -69,8 +68,7 @@ def numeric_summary(df: DataFrame, columns: tuple[str, ...] = NUMERIC_COLUMNS,
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    quart = exact_quantiles(long, "value", [0.25, 0.5, 0.75], group_cols=["column_name"],
-                            rows_per_bucket=rows_per_bucket)
+    quart = exact_quantiles(long, "value", [0.25, 0.5, 0.75], group_cols=["column_name"])
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
     out = names.join(moments, "column_name", "left").join(quart, "column_name", "left")
     return out.select(

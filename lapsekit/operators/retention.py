@@ -71,7 +71,7 @@ def targetable_clients(priced: DataFrame) -> DataFrame:
     return priced.where(F.col("cost_intervention").isNotNull())
 
 
-def budget_curve(priced: DataFrame, rows_per_bucket: int = 2_000_000) -> DataFrame:
+def budget_curve(priced: DataFrame) -> DataFrame:
     """Priority order of targetable clients with running cost, value and return per cost."""
     targets = targetable_clients(priced).where(F.col("return_per_cost").isNotNull())
     return running_sums(
@@ -80,7 +80,6 @@ def budget_curve(priced: DataFrame, rows_per_bucket: int = 2_000_000) -> DataFra
         {"cost_intervention": "cost_sum", "expected_value": "expected_value_sum",
          "return_per_cost": "return_per_cost_sum"},
         rank_col="priority",
-        rows_per_bucket=rows_per_bucket,
     )
 
 
@@ -164,8 +163,8 @@ def expected_value(targets: DataFrame, gain_factor: float = 0.5, accuracy_diviso
     )
 
 
-def rank_by_return(priced: DataFrame, rows_per_bucket: int = 2_000_000) -> DataFrame:
+def rank_by_return(priced: DataFrame) -> DataFrame:
     """Targetable clients with ``priority`` 1, 2, ... by return per cost, ties by client id."""
     targets = targetable_clients(priced).where(F.col("return_per_cost").isNotNull())
     return running_sums(targets, [Key("return_per_cost", descending=True), Key("client_id")], {},
-                        rank_col="priority", rows_per_bucket=rows_per_bucket)
+                        rank_col="priority")

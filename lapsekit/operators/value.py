@@ -87,11 +87,10 @@ def client_value(population: DataFrame, kept: DataFrame, last_day: dt.date, rela
     ).withColumn("potential_revenue", potential_revenue())
 
 
-def segment_quantile(valued: DataFrame, q: float = 0.8, rows_per_bucket: int = 2_000_000) -> DataFrame:
+def segment_quantile(valued: DataFrame, q: float = 0.8) -> DataFrame:
     """Interpolated ``q`` quantile of potential revenue per relationship value, as stored."""
     rows = valued.where(F.col("quali_relation").isNotNull() & F.col("potential_revenue").isNotNull())
-    out = exact_quantiles(rows, "potential_revenue", [q], group_cols=["quali_relation"],
-                          rows_per_bucket=rows_per_bucket)
+    out = exact_quantiles(rows, "potential_revenue", [q], group_cols=["quali_relation"])
     return out.select("quali_relation", F.col("n").alias("clients"), F.col("q_0").alias("q80"))
 
 

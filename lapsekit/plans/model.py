@@ -59,12 +59,12 @@ def balanced_accuracy(spark: SparkSession, data_dir: str, settings: Settings = D
 
 def roc_curve(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """ROC points of the stand-in score."""
-    return ME.roc_curve(_stand_in(spark, data_dir, settings), rows_per_bucket=settings.rows_per_bucket)
+    return ME.roc_curve(_stand_in(spark, data_dir, settings))
 
 
 def auroc(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Area under the ROC curve of the stand-in score."""
-    return ME.auroc(_stand_in(spark, data_dir, settings), rows_per_bucket=settings.rows_per_bucket)
+    return ME.auroc(_stand_in(spark, data_dir, settings))
 
 
 def fit_churn_model(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -158,7 +158,7 @@ def fold_metrics(scores: DataFrame, snaps: DataFrame, settings: Settings = DEFAU
         .alias("test_churn_rate"),
     )
     bacc = ME.balanced_accuracy(scores, settings.threshold, group_cols=["fold"]).select("fold", "balanced_accuracy")
-    area = ME.auroc(scores, group_cols=["fold"], rows_per_bucket=settings.rows_per_bucket).select("fold", "auroc")
+    area = ME.auroc(scores, group_cols=["fold"]).select("fold", "auroc")
     return counts.join(bacc, "fold", "left").join(area, "fold", "left").select(
         F.col("fold").cast("int").alias("fold"), "test_anchor",
         F.col("train_rows").cast("long").alias("train_rows"), "train_churn_rate",

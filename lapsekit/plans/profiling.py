@@ -23,7 +23,7 @@ def column_profile(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def numeric_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Count, mean, standard deviation, min, quartiles and max of the numeric columns."""
-    return P.numeric_summary(read_order_lines(spark, data_dir), rows_per_bucket=settings.rows_per_bucket)
+    return P.numeric_summary(read_order_lines(spark, data_dir))
 
 
 def null_share(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -90,7 +90,7 @@ def explore_order_lines(spark: SparkSession, data_dir: str, out_dir: str | None
     per_column = (
         P.column_profile(lines)
         .join(P.null_share(lines), "column_name", "left")
-        .join(P.numeric_summary(lines, rows_per_bucket=settings.rows_per_bucket).drop("count"), "column_name", "left")
+        .join(P.numeric_summary(lines).drop("count"), "column_name", "left")
         .orderBy("position")
     )
     write_results(per_column.coalesce(1), f"{out_dir}/columns")

@@ -91,8 +91,7 @@ def client_value(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 def segment_quantile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """80th percentile of potential revenue per relationship value."""
-    return VA.segment_quantile(client_value(spark, data_dir, settings), settings.segment_quantile,
-                               settings.rows_per_bucket)
+    return VA.segment_quantile(client_value(spark, data_dir, settings), settings.segment_quantile)
 
 
 def _priced_stand_in(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -106,7 +105,7 @@ def price_interventions(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def _curve_stand_in(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return RT.budget_curve(_priced_stand_in(spark, data_dir, settings), settings.rows_per_bucket)
+    return RT.budget_curve(_priced_stand_in(spark, data_dir, settings))
 
 
 def budget_curve(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -190,7 +189,7 @@ def retention_plan(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     valued = client_value(spark, data_dir, settings, population).join(
         scores.select("client_id", "preds"), "client_id", "inner")
     priced = RT.price_interventions(valued, settings.tier_rules, settings.gain_factor, settings.accuracy_divisor)
-    curve = RT.budget_curve(priced, settings.rows_per_bucket).withColumn(
+    curve = RT.budget_curve(priced).withColumn(
         "selected", F.col("cost_sum") < F.lit(settings.budget))
     write_results(curve, f"{out_dir}/curve")
     stored_curve = spark.read.parquet(f"{out_dir}/curve")

@@ -76,9 +76,6 @@ class Settings:
     top_k: int = 30
     histogram_bins: int = 100
     gap_threshold_days: int = 60
-    # Rows one task may hold in an ordered running sum before it is split
-    # into range buckets.
-    rows_per_bucket: int = 2_000_000
     model: ModelSettings = field(default_factory=ModelSettings)
 
 

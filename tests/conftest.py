@@ -40,3 +40,13 @@ def odd() -> str:
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="lapsekit-test-")
+
+
+@pytest.fixture(params=["true", "false"], ids=["merged", "separate"])
+def partitions(request, spark):
+    """Run with small shuffle partitions merged into one, and with all of them kept."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, request.param)
+    yield
+    spark.conf.set(name, before)

@@ -131,15 +131,15 @@ def scored(spark):
     return spark.createDataFrame(rows, "preds double, churn boolean")
 
 
-@pytest.mark.parametrize("rows_per_bucket", [2_000_000, 2])
-def test_metrics(scored, rows_per_bucket):
+@pytest.mark.usefixtures("partitions")
+def test_metrics(scored):
     cm = {(r["actual"], r["flagged"]): r["clients"] for r in ME.confusion_matrix(scored, 0.2).collect()}
     assert cm == {(True, True): 3, (True, False): 1, (False, True): 1, (False, False): 3}
     assert ME.balanced_accuracy(scored, 0.2).collect()[0]["balanced_accuracy"] == pytest.approx(0.75)
-    assert ME.auroc(scored, rows_per_bucket=rows_per_bucket).collect()[0]["auroc"] == pytest.approx(0.8125)
-    roc = sorted((r["point"], r["fpr"], r["tpr"]) for r in ME.roc_curve(scored, rows_per_bucket=rows_per_bucket).collect())
+    assert ME.auroc(scored).collect()[0]["auroc"] == pytest.approx(0.8125)
+    roc = sorted((r["point"], r["fpr"], r["tpr"]) for r in ME.roc_curve(scored).collect())
     assert [(f, t) for _, f, t in roc] == [(0, 0), (0, 0.25), (0.25, 0.5), (0.25, 0.75), (0.5, 1), (1, 1)]
-    full = ME.roc_curve(scored, drop_intermediate=False, rows_per_bucket=rows_per_bucket).collect()
+    full = ME.roc_curve(scored, drop_intermediate=False).collect()
     assert len(full) == 7
 
 
@@ -160,10 +160,10 @@ def valued(spark):
     return spark.createDataFrame(rows, "client_id long, quali_relation string, potential_revenue double, preds double")
 
 
-@pytest.mark.parametrize("rows_per_bucket", [2_000_000, 3])
-def test_tiers_and_budget(valued, rows_per_bucket):
+@pytest.mark.usefixtures("partitions")
+def test_tiers_and_budget(valued):
     priced = RT.price_interventions(valued)
-    curve = RT.budget_curve(priced, rows_per_bucket)
+    curve = RT.budget_curve(priced)
     rows = sorted(curve.collect(), key=lambda r: r["priority"])
     assert [r["client_id"] for r in rows] == [1, 2, 9, 4, 3, 5, 8]
     assert [r["cost_sum"] for r in rows] == [100, 125, 150, 250, 500, 900, 925]

@@ -52,7 +52,7 @@ def test_pricing_blocks(spark):
     steps = RT.expected_value(RT.client_rank(RT.intervention_cost(valued))).where("cost_intervention IS NOT NULL")
     cols = ["client_id", "cost_intervention", "client_rank", "expected_gain", "expected_value", "return_per_cost"]
     assert normalise(steps.select(*cols).collect()) == normalise(RT.targetable_clients(priced).select(*cols).collect())
-    ranks = RT.rank_by_return(priced, rows_per_bucket=40).select("client_id", "priority")
+    ranks = RT.rank_by_return(priced).select("client_id", "priority")
     curve = RT.budget_curve(priced).select("client_id", "priority")
     assert normalise(ranks.collect()) == normalise(curve.collect())
     flagged = ME.flag_at_risk(valued).where("at_risk").count()

@@ -18,11 +18,10 @@ def scores(spark):
     return spark.createDataFrame(rows, "id long, grp int, score double, w long")
 
 
-@pytest.mark.parametrize("rows_per_bucket", [10_000_000, 97])
-def test_running_sum_matches_plain_window(scores, rows_per_bucket):
+@pytest.mark.usefixtures("partitions")
+def test_running_sum_matches_plain_window(scores):
     got = running_sums(scores, [Key("score", descending=True), Key("id")], {"w": "w_sum"},
-                       group_cols=["grp"], lead_cols={"w": "w_next"}, rank_col="pos",
-                       rows_per_bucket=rows_per_bucket)
+                       group_cols=["grp"], lead_cols={"w": "w_next"}, rank_col="pos")
     order = [F.col("score").desc(), F.col("id").asc()]
     w = Window.partitionBy("grp").orderBy(*order)
     want = scores.select(
@@ -36,14 +35,14 @@ def test_running_sum_matches_plain_window(scores, rows_per_bucket):
     assert a == b
 
 
-@pytest.mark.parametrize("rows_per_bucket", [10_000_000, 50])
-def test_exact_quantiles_match_numpy(spark, rows_per_bucket):
+@pytest.mark.usefixtures("partitions")
+def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(5)
     values = np.concatenate([rng.integers(0, 40, 500), np.full(300, 7), rng.normal(100, 30, 200).round(3)])
     groups = rng.integers(0, 2, len(values))
     df = spark.createDataFrame([(int(g), float(v)) for g, v in zip(groups, values)] + [(0, None)], "g int, v double")
     qs = [0.0, 0.25, 0.5, 0.8, 1.0]
-    got = {r["g"]: r for r in exact_quantiles(df, "v", qs, group_cols=["g"], rows_per_bucket=rows_per_bucket).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, "v", qs, group_cols=["g"]).collect()}
     for g in (0, 1):
         vals = values[groups == g]
         assert got[g]["n"] == len(vals)

@@ -28,7 +28,7 @@ def test_snapshot_plan(spark, sf0001):
 def test_budget_curve_is_not_one_task(spark):
     rows = [(i, "Agreeable client", float(1000 + (i * 7919) % 20000), ((i * 37) % 100 + 0.5) / 100) for i in range(400)]
     valued = spark.createDataFrame(rows, "client_id long, quali_relation string, potential_revenue double, preds double")
-    curve = RT.budget_curve(RT.price_interventions(valued), rows_per_bucket=50)
+    curve = RT.budget_curve(RT.price_interventions(valued))
     text = plan_text(curve)
     windows = [line for line in text.splitlines() if "Window [" in line or "Window(" in line]
     assert windows
