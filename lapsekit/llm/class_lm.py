@@ -5,13 +5,14 @@ class after the class before, times its share of its class's words:
 
 1. texts are packed into blocks: one row holds the distinct words of some texts
    and, per text, the places of its words, so later steps never move a word twice;
-2. the ``head_words`` most frequent words are clustered by exchange: each word in
-   turn moves to the class that most raises the likelihood of all pairs of
-   neighbouring head words. The pairs are counted over all training texts; there
-   are at most ``head_words`` squared of them, whatever the corpus;
-3. every other word joins the class that its head neighbours favour by the same
-   measure, summed over the blocks that hold it;
-4. class pairs are counted over all training texts and every text is scored.
+2. for a start, the ``head_words`` most frequent words are clustered by exchange:
+   each in turn moves to the class that most raises the likelihood of all pairs of
+   neighbouring head words. All other words are dealt to classes by their hash;
+3. then rounds run over every training word. Blocks count the classes of its
+   neighbours, the counts are summed over all blocks, and the word moves to the
+   class that its neighbours favour most. Rounds end when the likelihood of all
+   pairs of neighbouring words no longer rises by ``LEAST_GAIN``;
+4. every text is scored with the class pairs of the best round.
 
 After each class, the share of words that the corpus has only once is kept for
 unseen words and spread over as many of them as there are known ones. An unseen
@@ -35,13 +36,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lapsekit.llm.batches import stored
+from lapsekit.llm.batches import stored_in_buckets
 from lapsekit.llm.packing import pack, unpack
 from lapsekit.llm.words import WHITE_SPACE, hash_words, slices
 
 END = np.uint64(1)  # closes every text and precedes the first word
 BLOCK_WORDS = 3_000_000
-FIXED = 1e12  # weight of a class that is already settled
+GROUP_WORDS = 400_000  # words that blocks send to one group of words
+LEAST_GAIN = 0.002  # of log likelihood per training token, for another round
+MESSAGE = "group long, block long, sizes array<long>, data array<binary>"
 
 
 def _blocks(docs: DataFrame, doc_id: str, text: str, train: Column) -> DataFrame:
@@ -93,13 +96,58 @@ class Block:
 
     def __init__(self, batch: pa.RecordBatch, k: int):
         at = {name: batch.column(i)[k] for i, name in enumerate(batch.schema.names)}
+        self.number = at["block"].as_py()
         self.docs = at["docs"].values
         self.train_docs = at["train"].values.to_numpy(zero_copy_only=False)
         self.lengths = unpack(at["lengths"].as_py(), len(self.docs)).astype(np.int64)
         self.places = unpack(at["places"].as_py(), at["n"].as_py())
         self.train = np.repeat(self.train_docs, self.lengths)
-        self.words = at["words"].values.to_numpy().view(np.uint64) if "words" in at else None
-        self.table = at["table"].values if "table" in at and at["table"].is_valid else None
+        self.words = at["words"].values.to_numpy().view(np.uint64)
+        self.counts = at["counts"].values.to_numpy()
+        self.answers = {name: at[name].as_py() for name in ("numbers", "classes") if name in at}
+
+    def by_group(self, groups: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The words' order by group and hash, the groups they are in, and where each begins (one more entry)."""
+        group = (self.words % np.uint64(groups)).astype(np.int64)
+        order = np.lexsort((self.words, group))
+        used, starts = np.unique(group[order], return_index=True)
+        return order, used, np.append(starts, len(order))
+
+    def answer(self, name: str, part: int, groups: int) -> np.ndarray:
+        """What the groups answered for each word."""
+        out = np.empty(len(self.words), np.int64)
+        out[self.by_group(groups)[0]] = np.concatenate([unpack(x["data"][part], x["sizes"][part]) for x in self.answers[name]])
+        return out
+
+
+def _messages(rows: list[tuple[int, int, list[np.ndarray]]]) -> pa.RecordBatch:
+    """Rows of (group, block, integer arrays) in packed form."""
+    return pa.RecordBatch.from_arrays([
+        pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()),
+        pa.array([[len(x) for x in r[2]] for r in rows], pa.list_(pa.int64())),
+        pa.array([[pack(x) for x in r[2]] for r in rows], pa.list_(pa.binary()))], names=["group", "block", "sizes", "data"])
+
+
+def _ask_groups(blocks: DataFrame, ask, answer, name: str) -> DataFrame:
+    """Ask all blocks about their words, by group of words, and bring the answers back: (block, ``name``).
+
+    ``ask(block)`` lists (group, arrays). ``answer`` gets the arrays of all blocks
+    that have words of a group and returns arrays for each of these blocks.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(len(batch)):
+                block = Block(batch, k)
+                yield _messages([(group, block.number, arrays) for group, arrays in ask(block)])
+
+    def reply(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        asked = [[unpack(d, n) for d, n in zip(r["data"], r["sizes"], strict=True)] for r in rows]
+        return pa.Table.from_batches([_messages([(r["group"], r["block"], x) for r, x in zip(rows, answer(asked), strict=True)])])
+
+    answers = blocks.mapInArrow(run, MESSAGE).groupBy("group").applyInArrow(reply, MESSAGE)
+    listed = F.sort_array(F.collect_list(F.struct("group", "sizes", "data")))
+    return stored_in_buckets(answers.groupBy("block").agg(listed.alias(name)), f"word_{name}", "block")
 
 
 def _each_block(blocks: DataFrame, work, kind: str) -> DataFrame:
@@ -158,11 +206,10 @@ def exchange(pairs: np.ndarray, n_classes: int, rounds: int = 10) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Head:
-    """The clustered words in order of their hashes, their classes, and how much classes attract each other."""
+    """The words clustered first, in order of their hashes, and their classes."""
 
     words: np.ndarray
     classes: np.ndarray
-    attraction: np.ndarray
 
     def find(self, words: np.ndarray) -> np.ndarray:
         """Place of each word among the head words, or -1."""
@@ -174,13 +221,45 @@ def _before(values: np.ndarray, first) -> np.ndarray:
     return np.append(first, values[:-1]).astype(values.dtype)
 
 
-def _cluster_head(blocks: DataFrame, vocabulary: DataFrame, head_words: int, n_classes: int) -> Head:
-    top = vocabulary.orderBy(F.desc("c"), "word").limit(head_words).toArrow()
+def _attraction(table: np.ndarray) -> np.ndarray:
+    """How much more often than by chance one class follows another, as a logarithm."""
+    table = table + 0.5
+    return np.log(table * table.sum() / table.sum(1, keepdims=True) / table.sum(0, keepdims=True))
+
+
+def _number_words(blocks: DataFrame, groups: int) -> DataFrame:
+    """Per word of a block: its number in its group, its training count, and 1 in one of the blocks that have it."""
+    def ask(block: Block):
+        order, used, starts = block.by_group(groups)
+        words, counts = block.words[order], block.counts[order]
+        return [(g, [words[a:b].view(np.int32), counts[a:b]]) for g, a, b in zip(used, starts, starts[1:])]
+
+    def answer(asked):
+        words = np.concatenate([x[0].view(np.uint64) for x in asked])
+        _, first, number = np.unique(words, return_index=True, return_inverse=True)
+        counts = np.bincount(number, weights=np.concatenate([x[1] for x in asked])).astype(np.int64)
+        once = np.zeros(len(words), np.int64)
+        once[first] = 1
+        ends = np.cumsum([len(x[1]) for x in asked])[:-1]
+        # Numbers rise within a block, so their steps pack well.
+        return [[np.diff(n, prepend=0), counts[n], o] for n, o in zip(np.split(number, ends), np.split(once, ends), strict=True)]
+
+    return _ask_groups(blocks, ask, answer, "numbers")
+
+
+def _cluster_head(known: DataFrame, groups: int, head_words: int, n_classes: int) -> Head:
+    def frequent(block: Block):
+        count = block.answer("numbers", 1, groups)
+        top = np.lexsort((block.words.view(np.int64), -count))[:head_words]
+        top = top[count[top] > 0]
+        return block.words[top].view(np.int64), count[top]
+
+    top = _each_block(known, frequent, "word long, c long").distinct().orderBy(F.desc("c"), "word").limit(head_words).toArrow()
     ranked = top.column("word").to_numpy().view(np.uint64)
     order = np.argsort(ranked)
-    size, plain = len(ranked), Head(ranked[order], np.zeros(0), np.zeros(0))
+    size, plain = len(ranked), Head(ranked[order], np.zeros(0))
     end = plain.find(np.array([END]))[0]
-    shared = blocks.sparkSession.sparkContext.broadcast(plain)
+    shared = known.sparkSession.sparkContext.broadcast(plain)
 
     def pairs(block: Block):
         here = shared.value.find(block.words)[block.places]
@@ -188,45 +267,46 @@ def _cluster_head(blocks: DataFrame, vocabulary: DataFrame, head_words: int, n_c
         ok = block.train & (here >= 0) & (before >= 0)
         return np.unique(before[ok] * size + here[ok], return_counts=True)
 
-    found = _each_block(blocks, pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    found = _each_block(known, pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     counts = np.bincount(found.column("pair").to_numpy(), weights=found.column("n").to_numpy(), minlength=size * size).reshape(size, size)
     by_rank = np.argsort(order)
-    classes = exchange(counts[np.ix_(by_rank, by_rank)], n_classes)[order]
-    member = np.eye(n_classes)[classes]
-    table = member.T @ counts @ member + 0.5
-    attraction = np.log(table * table.sum() / table.sum(1, keepdims=True) / table.sum(0, keepdims=True))
-    return Head(plain.words, classes, attraction.astype(np.float32))
-
-
-def _assign_classes(blocks: DataFrame, head: Head) -> DataFrame:
-    """The class of every training word: (word, class)."""
-    shared = blocks.sparkSession.sparkContext.broadcast(head)
-
-    def votes(block: Block):
-        head = shared.value
-        n = head.attraction.shape[0]
-        known = head.find(block.words)
-        kind = np.where(known >= 0, head.classes[known], -1)
-        here = kind[block.places]
-        used = np.zeros(len(kind), bool)
-        used[block.places[block.train]] = True
-        rest = np.flatnonzero(used & (known < 0))
-        number = np.full(len(kind), -1)
-        number[rest] = np.arange(len(rest))
-        word = np.where(block.train, number[block.places], -1)
-        score = np.zeros((len(rest), n), np.float32)
-        for near, weight in ((_before(here, head.classes[head.find(np.array([END]))[0]]), head.attraction),
-                             (np.append(here[1:], -1), head.attraction.T)):
-            ok = (word >= 0) & (near >= 0)
-            score += np.bincount(word[ok] * n + near[ok], minlength=len(rest) * n).reshape(-1, n).astype(np.float32) @ weight
-        settled = np.flatnonzero(used & (known >= 0))
-        return (np.append(block.words[rest], block.words[settled]).view(np.int64),
-                np.append(score.argmax(1), kind[settled]).astype(np.int64),
-                np.append(score.max(1) - score.mean(1), np.full(len(settled), FIXED)).astype(np.float64))
-
-    cast = _each_block(blocks, votes, "word long, class long, weight double").repartition("word")
-    return (cast.groupBy("word", "class").agg(F.sum("weight").alias("weight"))
-            .groupBy("word").agg(F.max_by("class", F.struct("weight", "class")).alias("class")))
+    return Head(plain.words, exchange(counts[np.ix_(by_rank, by_rank)], n_classes)[order])
+
+
+def _move_words(known: DataFrame, classes_of, attraction: np.ndarray, groups: int) -> DataFrame:
+    """Put every word in the class that its neighbours favour; ``classes_of(block)`` gives the present ones."""
+    n = len(attraction)
+
+    def ask(block: Block):
+        kind = classes_of(block)
+        order, used, starts = block.by_group(groups)
+        rank = np.argsort(order)
+        end = int(np.flatnonzero(block.words == END)[0])
+        first, second = _before(block.places, end)[block.train], block.places[block.train]
+        left, right = kind[first], kind[second]
+        near, times = np.unique(np.concatenate([rank[second] * 2 * n + left, rank[first] * 2 * n + n + right]), return_counts=True)
+        each = np.bincount(near // (2 * n), minlength=len(order))
+        cuts = np.append(0, np.cumsum(each))[starts]
+        step = block.answer("numbers", 0, groups)[order]
+        return [(g, [step[a:b], each[a:b], near[c:d] % (2 * n), times[c:d]])
+                for g, a, b, c, d in zip(used, starts, starts[1:], cuts, cuts[1:])]
+
+    def answer(asked):
+        numbers = [np.cumsum(x[0]) for x in asked]
+        word = np.concatenate([np.repeat(m, x[1]) for m, x in zip(numbers, asked, strict=True)])
+        near, times = (np.concatenate([x[i] for x in asked]) for i in (2, 3))
+        order = np.argsort(word, kind="stable")
+        word, near, times = word[order], near[order], times[order]
+        best = np.zeros(max(int(m[-1]) for m in numbers) + 1, np.int64)
+        pull = np.concatenate([attraction, attraction.T])
+        for low in range(0, len(best), 20_000):
+            some = slice(*np.searchsorted(word, [low, low + 20_000]))
+            size = min(20_000, len(best) - low)
+            counts = np.bincount((word[some] - low) * 2 * n + near[some], weights=times[some], minlength=size * 2 * n).reshape(size, 2 * n)
+            best[low:low + size] = (counts @ pull).argmax(1)
+        return [[best[m]] for m in numbers]
+
+    return _ask_groups(known, ask, answer, "classes")
 
 
 def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: str = "text",
@@ -237,31 +317,28 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
     train_tokens, base_score, score``. The scores are log10 probabilities of the
     whole text, the base score that of single words with add-one counts.
     """
-    blocks = stored(_blocks(docs, doc_id, text, train), "text-blocks")
-    listed = blocks.select(F.explode(F.arrays_zip("words", "counts")).alias("w"))
-    vocabulary = stored(
-        listed.select(F.col("w.words").alias("word"), F.col("w.counts").alias("c")).where("c > 0")
-        .groupBy("word").agg(F.sum("c").alias("c")), "vocabulary")
-    total, distinct = vocabulary.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("c")).first()
-    columns = ["block", "docs", "train", "n", "lengths", "places"]
-    if total:
-        head = _cluster_head(blocks, vocabulary, head_words, n_classes)
-        words = vocabulary.join(_assign_classes(blocks, head), "word")
-        spots = blocks.select("block", F.posexplode("words").alias("place", "word"))
-        tables = spots.join(words, "word").groupBy("block").agg(F.collect_list(F.struct("place", "c", "class")).alias("table"))
-        known = stored(blocks.select(*columns).join(tables, "block", "left"), "classed-blocks")
-        end = int(head.classes[head.find(np.array([END]))[0]])
-    else:
-        known, end = blocks.select(*columns), 0
+    spark = docs.sparkSession
+    blocks = stored_in_buckets(_blocks(docs, doc_id, text, train), "text_blocks", "block")
+    listed = blocks.agg(F.coalesce(F.sum(F.size("words")), F.lit(0))).first()[0]
+    groups = max(int(spark.conf.get("spark.sql.shuffle.partitions")), listed // GROUP_WORDS)
+    known = blocks.join(_number_words(blocks, groups), "block")
+
+    def sizes(block: Block):
+        return [block.counts.sum()], [(block.answer("numbers", 2, groups) * (block.answer("numbers", 1, groups) > 0)).sum()]
+
+    total, distinct = _each_block(known, sizes, "c long, words long").agg(*(F.coalesce(F.sum(x), F.lit(0)) for x in ("c", "words"))).first()
+
+    def classes_of(block: Block) -> np.ndarray:
+        if "classes" in block.answers:
+            return block.answer("classes", 0, groups)
+        at = shared.value.find(block.words)
+        return np.where(at >= 0, shared.value.classes[at], (block.words % np.uint64(n_classes)).astype(np.int64))
 
     def tokens(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Training count, class and preceding class of every token."""
-        count = np.zeros(int(block.places.max()) + 1, np.int64)
-        kind = np.zeros_like(count)
-        if block.table is not None:
-            place, c, own = (block.table.field(i).to_numpy() for i in range(3))
-            ok = place < len(count)
-            count[place[ok]], kind[place[ok]] = c[ok], own[ok]
+        count = block.answer("numbers", 1, groups)
+        kind = classes_of(block) if total else np.zeros_like(count)
+        end = kind[block.words == END][0]
         count, kind = count[block.places], kind[block.places]
         last = np.maximum.accumulate(np.where(count > 0, np.arange(len(count)), -1))
         return count, kind, _before(np.where(last >= 0, kind[last], end), end)
@@ -272,9 +349,22 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
         return np.unique(((before * n_classes + kind) * 2 + single)[block.train], return_counts=True)
 
     follow, once = np.zeros((n_classes, n_classes)), np.zeros(n_classes)
-    for code, n in _each_block(known, transitions, "code long, n long").groupBy("code").agg(F.sum("n")).collect():
-        follow[code // 2 // n_classes, code // 2 % n_classes] += n
-        once[code // 2 // n_classes] += n * (code % 2)
+    if total:
+        shared = spark.sparkContext.broadcast(_cluster_head(known, groups, head_words, n_classes))
+        best, classed = -np.inf, known
+        while True:
+            table, single = np.zeros((n_classes, n_classes)), np.zeros(n_classes)
+            for code, n in _each_block(classed, transitions, "code long, n long").groupBy("code").agg(F.sum("n")).collect():
+                table[code // 2 // n_classes, code // 2 % n_classes] += n
+                single[code // 2 // n_classes] += n * (code % 2)
+            likelihood = _xlogx(table).sum() - _xlogx(table.sum(0)).sum() - _xlogx(table.sum(1)).sum()
+            gain = likelihood - best
+            if gain > 0:
+                best, words, follow, once = likelihood, classed, table, single
+            if gain < LEAST_GAIN * total:
+                break
+            classed = known.join(_move_words(classed, classes_of, _attraction(table), groups), "block")
+        known = words
     unseen = (once + 1) / (follow.sum(1) + 2)
     step = (follow + 0.5) / (follow + 0.5).sum(1, keepdims=True) * (1 - unseen[:, None]) / np.maximum(follow.sum(0), 1)
     log_step, log_unseen = np.log10(step), np.log10(unseen / (distinct + 1))

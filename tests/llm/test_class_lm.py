@@ -58,6 +58,20 @@ def test_probabilities_of_one_word_sum_to_one_at_most(spark):
     assert sum(10 ** r["score"] for r in got if r["doc_id"] >= 100) < 1
 
 
+def alternating(texts, seed=0):
+    """Made-up texts in which a word of one kind follows one of the other; either kind may come first or last."""
+    draw = np.random.default_rng(seed)
+    return [(i, " ".join(f"{'ab'[(k + i) % 2]}{draw.integers(40)}" for k in range(20 + i // 2 % 2)), i % 5 > 0) for i in range(texts)]
+
+
+def test_words_outside_the_start_are_clustered(spark):
+    frame = spark.createDataFrame(alternating(1000), "doc_id long, text string, t boolean")
+    got = class_lm.score_texts(frame, F.col("t"), head_words=2, n_classes=8).where("not train").collect()
+    # Knowing the kind of the next word halves the choice.
+    gain = sum(r["score"] - r["base_score"] for r in got) / sum(r["n_tokens"] for r in got)
+    assert gain > 0.8 * math.log10(2)
+
+
 def test_better_than_single_words_on_held_out_texts(spark, sf001):
     rows = jobs.document_scores(spark, sf001).collect()
     texts = [(r["doc_id"], r["text"], None) for r in jobs.documents(spark, sf001).collect()]
