@@ -72,6 +72,13 @@ def test_words_outside_the_start_are_clustered(spark):
     assert gain > 0.8 * math.log10(2)
 
 
+def test_scores_do_not_depend_on_how_rows_are_dealt(spark):
+    frame = spark.createDataFrame(alternating(300, 1), "doc_id long, text string, t boolean")
+    one, many = ({r["doc_id"]: r["score"] for r in class_lm.score_texts(frame.repartition(n), F.col("t"), head_words=20, n_classes=8).collect()}
+                 for n in (1, 7))
+    assert one == pytest.approx(many)
+
+
 def test_better_than_single_words_on_held_out_texts(spark, sf001):
     rows = jobs.document_scores(spark, sf001).collect()
     texts = [(r["doc_id"], r["text"], None) for r in jobs.documents(spark, sf001).collect()]
