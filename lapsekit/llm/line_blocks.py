@@ -5,8 +5,8 @@ headers, footers, sidebars, notices, adverts, forms and reader comments count as
 blank, and so does all outside the article where a page marks one. The lengths
 are then summed over sliding windows of lines: the text begins where the sum
 surges from nothing and ends where it dives for good. On pages without a marked
-article, a window counts from a tenth of the fullest one, which leaves stray
-lines at either end out.
+article, a window counts from ``STRAY`` characters, or as the fullest one, which
+leaves stray lines at either end out however long the other lines are.
 
 * A null or empty page, and one without main text, gives an empty text.
 * Tags left open at the end of a page end there; repeated pages are alike.
@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from lapsekit.llm.batches import annotate
 
 WINDOW = 3
+STRAY = 40  # lines of a window with fewer characters make no sentence
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -95,7 +96,7 @@ def main_text(page: str) -> str:
     if not length.any():
         return ""
     sums = np.convolve(length, np.ones(WINDOW, np.int64))  # of the lines up to each one
-    full = np.flatnonzero(sums >= (1 if marked else max(1, sums.max() // 10)))
+    full = np.flatnonzero(sums >= (1 if marked else min(STRAY, sums.max())))
     surge, dive = full[0] - WINDOW + 1, full[-1]
     return "\n\n".join(t for k, t in enumerate(texts) if main[k] and surge <= k <= dive)
 

@@ -20,6 +20,11 @@ def test_main_text_without_article():
     assert text.count("long sentence") == 100 and "side" not in text and not text.startswith("x")
 
 
+def test_one_long_block_cuts_no_other_text():
+    texts = [f"{k} {'short ' * 50}".strip() for k in range(4)] + ["long " * 2400] + [f"{k} {'short ' * 50}".strip() for k in range(4, 9)]
+    assert line_blocks.main_text("".join(f"<p>{t}</p>" for t in texts)).split("\n\n") == [t.strip() for t in texts]
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain"), (4, "<nav>only</nav>"), (5, "<p>" * 3000 + "deep"), (6, "<article>" + "a <b" * 10), (3, "plain")]
     out = line_blocks.extract(spark.createDataFrame(rows, "text int, html string").coalesce(1), "found").collect()
