@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsekit.llm import class_lm, decontamination, line_blocks, ppm_language, prefix_join, token_counts, word_bpe
+from lapsekit.llm import class_lm, decontamination, filter_audit, line_blocks, ppm_language, prefix_join, token_counts, word_bpe
 from lapsekit.sources.tables import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -86,3 +86,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = spark.read.parquet(table_path(data_dir, "pages")).select("page_id", "url", "html")
     text = F.col("found.text")
     return line_blocks.extract(pages, "found").select("page_id", "url", text.alias("text"), F.length(text).cast("long").alias("n_chars"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove per language in every order, and what of that was good or toxic."""
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    return filter_audit.audit(documents(spark, data_dir), labels, filter_audit.quality_checks())
