@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsekit.llm import class_lm, decontamination, filter_audit, line_blocks, ppm_language, prefix_join, token_counts, word_bpe
+from lapsekit.llm import class_lm, decontamination, filter_audit, line_blocks, min_hash, ppm_language, prefix_join, token_counts, word_bpe
 from lapsekit.sources.tables import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -92,3 +92,8 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five quality filters remove per language in every order, and what of that was good or toxic."""
     labels = spark.read.parquet(table_path(data_dir, "labels"))
     return filter_audit.audit(documents(spark, data_dir), labels, filter_audit.quality_checks())
+
+
+def kept_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents stay when only the first of each family of near copies is kept."""
+    return min_hash.near_copies(documents(spark, data_dir), size=4, percent=80)

@@ -12,9 +12,7 @@ joined:
    shingles rule a link out. Where many do, they are compared as one cluster
    around their smallest member, without listing their pairs;
 3. candidates are expanded to their members, and the members' whole sets are
-   compared. Clusters are split into blocks, and each pair of blocks is compared in
-   a task of its own. A task returns as many links as connect its members, not
-   all pairs.
+   compared as far as needed to connect them, not in all pairs.
 
 Rarity comes from a table of counts of fixed size over all documents. Several
 shingles share a cell, which only affects the order and thus the speed.
@@ -30,37 +28,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapsekit.llm.batches import stored
-from lapsekit.llm.components import connected_components
 from lapsekit.llm.packing import pack, unpack
-from lapsekit.llm.words import WHITE_SPACE, hash_words, mix, slices
+from lapsekit.llm.verified_links import connect_similar, distinct_sets, name_families, set_digest, texts_of
+from lapsekit.llm.words import hash_shingles, mix
 
 CELL_BITS = 20
 CHUNK = 1024
 FEW_GROUPS = 8
-BLOCK_DOCS = 500
-_STEP = np.uint64(0x9E3779B97F4A7C15)
-
-
-def _shingles(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """First row, hashed shingles of all texts in a slice, and where each text's begin."""
-    for row, data, offsets in slices(pc.fill_null(texts, "")):
-        words, bounds = hash_words(data, offsets, WHITE_SPACE)
-        counts = np.diff(bounds)
-        # A word starts a shingle of the next ``size`` words, or of what its text has left.
-        left = np.repeat(bounds[1:], counts) - np.arange(len(words))
-        chained = words.copy()
-        for k in range(1, size):
-            at = np.flatnonzero(left > k)
-            chained[at] = (chained[at] ^ (chained[at] >> np.uint64(29))) * _STEP + words[at + k]
-        n = np.where(counts < size, np.minimum(counts, 1), counts - size + 1)
-        ends = np.append(0, np.cumsum(n))
-        yield row, chained[np.repeat(bounds[:-1] - ends[:-1], n) + np.arange(ends[-1])], ends
 
 
 def _cells(shingles: np.ndarray) -> np.ndarray:
@@ -72,7 +51,7 @@ def _loads(docs: DataFrame, text: str, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << CELL_BITS, np.int64)
         for batch in batches:
-            for _, shingles, _ in _shingles(batch.column(0), size):
+            for _, shingles, _ in hash_shingles(batch.column(0), size):
                 total += np.bincount(_cells(shingles), minlength=len(total))
         parts = total.reshape(-1, CHUNK)
         yield pa.RecordBatch.from_arrays(
@@ -105,25 +84,23 @@ def _signatures(docs: DataFrame, doc_id: str, text: str, size: int, percent: int
     loads = docs.sparkSession.sparkContext.broadcast((np.log2(_loads(docs, text, size) + 1) * 512).astype(np.int64))
     kind = T.StructType([
         T.StructField("doc", docs.schema[doc_id].dataType), T.StructField("n", T.LongType()),
-        T.StructField("d1", T.LongType()), T.StructField("d2", T.LongType()), T.StructField("prefix", T.ArrayType(T.LongType()))])
+        T.StructField("digest", T.BinaryType()), T.StructField("prefix", T.ArrayType(T.LongType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, first, second, prefixes = [], [], [], []
-            for _, shingles, ends in _shingles(batch.column(1), size):
+            n, digests, prefixes = [], [], []
+            for _, shingles, ends in hash_shingles(batch.column(1), size):
                 mixed = mix(shingles)
                 keys = (loads.value[_cells(shingles)] << 48) | (mixed >> np.uint64(16)).astype(np.int64)
                 for a, b in zip(ends[:-1], ends[1:], strict=True):
                     own, at = np.unique(mixed[a:b], return_index=True)
                     n.append(len(own))
-                    first.append(own.sum())
-                    second.append(mix(own).sum())
+                    digests.append(set_digest(own))
                     prefixes.append(np.sort(keys[a:b][at])[:len(own) - _least(len(own), percent) + 1])
             flat = np.concatenate([np.zeros(0, np.int64), *prefixes])
             ends = np.append(0, np.cumsum([len(p) for p in prefixes])).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
-                batch.column(0), pa.array(n, pa.int64()), pa.array(np.array(first, np.uint64).view(np.int64)),
-                pa.array(np.array(second, np.uint64).view(np.int64)), pa.ListArray.from_arrays(ends, flat)], names=kind.names)
+                batch.column(0), pa.array(n, pa.int64()), pa.array(digests, pa.binary()), pa.ListArray.from_arrays(ends, flat)], names=kind.names)
 
     return docs.select(doc_id, text).mapInArrow(run, kind)
 
@@ -152,80 +129,6 @@ def _candidates(groups: DataFrame, percent: int) -> DataFrame:
     return pairs.select("a", "a").union(pairs.select("a", "b")).union(many).union(alone).toDF("hub", "gid").distinct()
 
 
-def _linked(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
-    """Links that connect all sets which similar sets connect."""
-    size = np.array([len(s) for s in sets])
-    flat, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), size)
-    order = np.argsort(flat, kind="stable")
-    flat, owner = flat[order], owner[order]
-    new = np.append(True, flat[1:] != flat[:-1])
-    number = np.cumsum(new) - 1
-    often = np.bincount(number) > 1
-    column = (np.cumsum(often) - 1)[number]
-    keep = often[number]
-    column, owner = column[keep], owner[keep]
-    both = np.zeros((len(sets), len(sets)), np.float32)
-    for a in range(0, int(often.sum()), 4096):
-        here = slice(*np.searchsorted(column, [a, a + 4096]))
-        member = np.zeros((len(sets), 4096), np.float32)
-        member[owner[here], column[here] - a] = 1
-        both += member @ member.T
-    links = 100 * both >= percent * (size[:, None] + size[None, :] - both)
-    free = np.ones(len(sets), bool)
-    for k in range(len(sets)):
-        if free[k]:
-            free[k] = False
-            edge = np.array([k])
-            while len(edge):
-                reached = np.flatnonzero(links[edge].any(axis=0) & free)
-                free[reached] = False
-                yield from ((k, int(r)) for r in reached)
-                edge = reached
-
-
-def _compare(work: DataFrame, docs: DataFrame, doc_id: str, text: str, size: int, percent: int) -> DataFrame:
-    """Links ``(a, b)`` found inside the clusters ``(hub, doc)``."""
-    key = docs.schema[doc_id].dataType
-    wanted = docs.select(F.col(doc_id).alias("doc"), F.col(text).alias("text")).join(work.select("doc").distinct(), "doc")
-
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [np.unique(s[a:b]).tobytes() for _, s, ends in _shingles(batch.column(1), size) for a, b in zip(ends[:-1], ends[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["doc", "shingles"])
-
-    sets = wanted.mapInArrow(whole, T.StructType([T.StructField("doc", key), T.StructField("shingles", T.BinaryType())]))
-    blocks = work.groupBy("hub").agg(F.ceil(F.count("doc") / BLOCK_DOCS).alias("blocks"))
-    own = F.pmod(F.xxhash64("doc"), F.col("blocks"))
-    dealt = work.join(blocks, "hub").select("hub", "doc", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
-    dealt = dealt.select("hub", "doc", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    # Both sides grow with the corpus, so neither is ever broadcast.
-    rows = dealt.hint("merge").join(sets, "doc").select("hub", "i", "j", "doc", "shingles").repartition("hub", "i", "j").sortWithinPartitions("hub", "i", "j")
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, ids, members, found = None, [], [], []
-
-        def close() -> None:
-            if len(members) > 1:
-                found.extend((ids[a], ids[b]) for a, b in _linked(members, percent))
-
-        for batch in batches:
-            for *cluster, doc, shingles in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if cluster != now:
-                    close()
-                    now, ids, members = cluster, [], []
-                ids.append(doc)
-                members.append(np.frombuffer(shingles, np.uint64))
-            yield _pairs(found)
-            found = []
-        close()
-        yield _pairs(found)
-
-    def _pairs(found: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
-
-    return rows.mapInArrow(verify, "a long, b long")
-
-
 def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
     """One row per document: its integer id, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
@@ -233,14 +136,11 @@ def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", si
     ``percent`` percent of their union in common.
     """
     signed = stored(_signatures(docs, doc_id, text, size, percent), "shingle-signatures")
-    same = ["n", "d1", "d2"]
-    first = stored(signed.where("n > 0").groupBy(*same).agg(F.min("doc").alias("doc")), "distinct-sets")
-    distinct = signed.join(first.select("doc").distinct(), "doc").dropDuplicates(["doc"]).select("doc", "n", "prefix", F.xxhash64("n", "prefix").alias("group"))
-    grouped = distinct.groupBy("group").agg(F.min("doc").alias("gid"), F.count("doc").alias("members"))
-    members = stored(distinct.join(grouped, "group").select("doc", "gid", "members", "n", "prefix"), "prefix-groups")
+    distinct = distinct_sets(signed, "prefix")
+    sets = distinct.select("doc", "n", "prefix", F.xxhash64("n", "prefix").alias("group"))
+    grouped = sets.groupBy("group").agg(F.min("doc").alias("gid"), F.count("doc").alias("members"))
+    members = stored(sets.join(grouped, "group").select("doc", "gid", "members", "n", "prefix"), "prefix-groups")
     groups = members.where("doc = gid").select("gid", "n", "members", "prefix")
-    work = stored(_candidates(groups, percent).join(members.select("gid", "doc"), "gid").select("hub", "doc"), "clusters")
-    found = connected_components(_compare(work, docs, doc_id, text, size, percent))
-    final = first.join(found.withColumnRenamed("node", "doc"), "doc", "left").select(*same, F.coalesce("component", "doc").alias("component_id"))
-    return signed.select("doc", *same).join(final, same, "left").select(
-        F.col("doc").alias(doc_id), F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc").alias("component_id"))
+    clusters = _candidates(groups, percent).join(members.select("gid", "doc"), "gid").select(F.col("hub").alias("key"), "doc")
+    families = connect_similar(clusters, texts_of(distinct, docs, doc_id, text), size, percent)
+    return name_families(signed, distinct, families).select(F.col("doc").alias(doc_id), F.col("n").alias("n_shingles"), "component_id")

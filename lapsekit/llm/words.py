@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Space, tab, line feed, vertical tab, form feed and carriage return end a word.
 WHITE_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -63,3 +64,19 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray) ->
     place = np.arange(len(letters)) - np.repeat(starts, lengths)
     powers = np.multiply.accumulate(np.full(int(lengths.max()), _STEP))
     return mix(np.add.reduceat(_CODES[letters] * powers[place], starts)), bounds
+
+
+def hash_shingles(texts: pa.Array, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """First row, hashed shingles of all texts in a slice, and where each text's begin."""
+    for row, data, offsets in slices(pc.fill_null(texts, "")):
+        words, bounds = hash_words(data, offsets, WHITE_SPACE)
+        counts = np.diff(bounds)
+        # A word starts a shingle of the next ``size`` words, or of what its text has left.
+        left = np.repeat(bounds[1:], counts) - np.arange(len(words))
+        chained = words.copy()
+        for k in range(1, size):
+            at = np.flatnonzero(left > k)
+            chained[at] = (chained[at] ^ (chained[at] >> np.uint64(29))) * _STEP + words[at + k]
+        n = np.where(counts < size, np.minimum(counts, 1), counts - size + 1)
+        ends = np.append(0, np.cumsum(n))
+        yield row, chained[np.repeat(bounds[:-1] - ends[:-1], n) + np.arange(ends[-1])], ends

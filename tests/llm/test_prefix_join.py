@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from lapsekit.llm import jobs, prefix_join
+from lapsekit.llm import jobs, prefix_join, verified_links
 from lapsekit.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -45,7 +45,7 @@ def brute_force(docs, size, percent):
 @pytest.mark.parametrize("few", [1, 8])
 def test_families_of_edited_copies(spark, monkeypatch, few):
     monkeypatch.setattr(prefix_join, "FEW_GROUPS", few)
-    monkeypatch.setattr(prefix_join, "BLOCK_DOCS", 20)
+    monkeypatch.setattr(verified_links, "BLOCK_DOCS", 20)
     pick = random.Random(5)
     docs = [(1000, None), (1001, ""), (1002, " \t"), (1003, "one two"), (1004, "ONE two"), (1005, "two one"), (1006, "w " * 9000)]
     common = [f"c{i}" for i in range(30)]
