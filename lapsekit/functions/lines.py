@@ -39,11 +39,6 @@ def channel_columns(channels: tuple[str, ...]) -> list[str]:
     return names
 
 
-def channel_flag(channel: str, col: str = "order_channel") -> Column:
-    """1 when the channel equals ``channel`` exactly (case and spaces count), else 0."""
-    return F.when(F.col(col) == F.lit(channel), F.lit(1)).otherwise(F.lit(0)).cast("long")
-
-
 def ratio(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator`` as double; null when the divisor is 0 or null."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
@@ -52,8 +47,3 @@ def ratio(numerator: Column, denominator: Column) -> Column:
 def count_where(condition: Column) -> Column:
     """Number of rows of a group for which ``condition`` holds."""
     return F.coalesce(F.sum(F.when(condition, F.lit(1)).otherwise(F.lit(0))), F.lit(0)).cast("long")
-
-
-def sum_where(condition: Column, value: Column) -> Column:
-    """Sum of ``value`` over the rows where ``condition`` holds (null when none)."""
-    return F.sum(F.when(condition, value))

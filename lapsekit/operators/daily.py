@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from lapsekit.functions.lines import (
     channel_columns,
-    channel_flag,
     count_where,
     is_purchase,
     is_return,
@@ -25,37 +24,20 @@ from lapsekit.settings import DEFAULT_CHANNELS
 SALES_TYPE = "decimal(28,4)"
 
 
-def split_by_sign(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Purchases (``sales_net > 0``) and returns (``sales_net < 0``); zero lines are neither."""
-    return lines.where(F.col("sales_net") > 0), lines.where(F.col("sales_net") < 0)
-
-
-def encode_channels(purchases: DataFrame, channels: tuple[str, ...] = DEFAULT_CHANNELS) -> DataFrame:
-    """One 0/1 column per channel and ``nr_orders = 1`` per purchase line."""
-    names = channel_columns(channels)
-    return purchases.select(
-        order_day().alias("date_order"),
-        "client_id",
-        "sales_net",
-        F.coalesce(F.col("quantity"), F.lit(0)).alias("quantity"),
-        *[channel_flag(c).alias(n) for c, n in zip(channels, names)],
-        F.lit(1).cast("long").alias("nr_orders"),
-    )
-
-
-def client_days(lines: DataFrame, channels: tuple[str, ...] = DEFAULT_CHANNELS) -> DataFrame:
+def client_days(lines: DataFrame, channels: tuple[str, ...] = DEFAULT_CHANNELS, unassigned: bool = False) -> DataFrame:
     """One row per client and day with any line.
 
     Columns: ``client_id, day``, purchase sums ``sales_net`` and ``quantity``
     (null quantity counts 0), one purchase-line count per channel,
     ``nr_orders`` (purchase lines), ``return_lines``, ``lines`` (all lines of
     the day, any ``sales_net``) and ``net_sales`` (all lines, returns
-    subtracting, null values skipped). Lines without client are left out; repeated
-    rows count each time.
+    subtracting, null values skipped). Lines without client are left out, unless
+    ``unassigned`` keeps them under a null client; repeated rows count each time.
     """
     names = channel_columns(channels)
     buy = is_purchase()
-    prepared = lines.where(F.col("client_id").isNotNull()).select(
+    kept = lines if unassigned else lines.where(F.col("client_id").isNotNull())
+    prepared = kept.select(
         "client_id",
         order_day().alias("day"),
         "sales_net",
@@ -105,11 +87,6 @@ def line_counts(days: DataFrame) -> DataFrame:
     )
 
 
-def purchase_days(days: DataFrame) -> DataFrame:
-    """Distinct ``(client_id, day)`` pairs with at least one purchase."""
-    return days.where(F.col("nr_orders") > 0).select("client_id", "day")
-
-
 def as_of(lines: DataFrame, cutoff, col: str = "date_order") -> DataFrame:
     """Lines strictly before the cutoff day; ``None`` keeps every line."""
     if cutoff is None:

@@ -78,15 +78,6 @@ def plan_folds(purchase_dates: list[dt.date], folds: int, horizon_days: int) ->
     return out
 
 
-def fold_schedule(spark: SparkSession, days: DataFrame, folds: int, horizon_days: int) -> DataFrame:
-    """One row per fold: cutoff, last purchase day, test and train anchors, feature start."""
-    plan = plan_folds(distinct_purchase_days(days), folds, horizon_days)
-    return spark.createDataFrame(
-        [(f.fold, f.cutoff, f.last_purchase, f.test_anchor, f.train_anchor, f.feature_start) for f in plan],
-        SCHEDULE_SCHEMA,
-    )
-
-
 @dataclass(frozen=True)
 class Anchor:
     """One snapshot anchor; the label window ``[label_start, label_end)`` is half-open."""

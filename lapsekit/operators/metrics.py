@@ -9,7 +9,7 @@ one step of the curve and count one half in the area.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsekit.functions.lines import count_where, ratio
@@ -172,6 +172,13 @@ def metric_summary(per_fold: DataFrame) -> DataFrame:
     )
 
 
+def model_summary(comparison: DataFrame) -> DataFrame:
+    """Mean and sample standard deviation of each model's AUROC over folds; ``best`` marks the highest mean."""
+    means = comparison.groupBy("model").agg(F.avg("auroc").alias("mean_auroc"), F.stddev_samp("auroc").alias("std_auroc"))
+    first = Window.orderBy(F.desc_nulls_last("mean_auroc"), "model")  # one row per model
+    return means.withColumn("best", F.row_number().over(first) == 1)
+
+
 def flag_at_risk(scores: DataFrame, threshold: float = 0.2, score_col: str = "preds") -> DataFrame:
     """``at_risk``: probability strictly above the threshold."""
     return flag(scores, threshold, score_col, "at_risk")

@@ -9,9 +9,10 @@ threshold is applied by the caller on the probability, not MLlib's 0.5.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,25 +48,24 @@ def model_input(snaps: DataFrame, features: list[str], missing: float = -1.0) ->
     return snaps.select(*keys, *cols, *label, *extra)
 
 
-def churn_pipeline(features: list[str], settings: ModelSettings = ModelSettings()) -> Pipeline:
-    assembler = VectorAssembler(inputCols=features, outputCol="features")
-    gbt = GBTClassifier(
-        featuresCol="features",
-        labelCol="label",
-        maxIter=settings.max_iter,
-        maxDepth=settings.max_depth,
-        stepSize=settings.step_size,
-        maxBins=settings.max_bins,
-        seed=settings.seed,
-        lossType="logistic",
-    )
-    return Pipeline(stages=[assembler, gbt])
+BOOSTED_TREES, RANDOM_FOREST = "boosted_trees", "random_forest"
+
+
+def churn_pipeline(features: list[str], settings: ModelSettings = ModelSettings(), kind: str = BOOSTED_TREES) -> Pipeline:
+    common = {"featuresCol": "features", "labelCol": "label", "maxBins": settings.max_bins, "seed": settings.seed}
+    learners = {
+        BOOSTED_TREES: lambda: GBTClassifier(
+            maxIter=settings.max_iter, maxDepth=settings.max_depth, stepSize=settings.step_size, lossType="logistic", **common),
+        RANDOM_FOREST: lambda: RandomForestClassifier(numTrees=settings.forest_trees, maxDepth=settings.forest_depth, **common),
+    }
+    return Pipeline(stages=[VectorAssembler(inputCols=features, outputCol="features"), learners[kind]()])
 
 
 ROWS_PER_TRAIN_PARTITION = 200_000
 
 
-def fit_churn_model(train: DataFrame, features: list[str], settings: ModelSettings = ModelSettings()) -> PipelineModel:
+def fit_churn_model(train: DataFrame, features: list[str], settings: ModelSettings = ModelSettings(),
+                    kind: str = BOOSTED_TREES) -> PipelineModel:
     """Fit on a train snapshot.
 
     Trees are built from per-partition histograms, so the input is given a
@@ -81,7 +81,7 @@ def fit_churn_model(train: DataFrame, features: list[str], settings: ModelSettin
     parts = max(1, -(-n // ROWS_PER_TRAIN_PARTITION))
     laid_out = data.repartition(parts, "client_id").sortWithinPartitions("client_id").persist()
     try:
-        return churn_pipeline(features, settings).fit(laid_out)
+        return churn_pipeline(features, settings, kind).fit(laid_out)
     finally:
         laid_out.unpersist()
 
@@ -119,3 +119,12 @@ def feature_matrix(snaps: DataFrame, features: list[str], missing: float = -1.0)
     keys = [c for c in KEY_COLUMNS if c in data.columns]
     label = ["label"] if "label" in data.columns else []
     return VectorAssembler(inputCols=features, outputCol="features").transform(data).select(*keys, "features", *label)
+
+
+def fit_calibration(scores: DataFrame) -> IsotonicRegressionModel:
+    """The never-falling function of ``preds`` closest to what clients did, by least squares.
+
+    Rows are first counted per score, so the fit handles each score once.
+    """
+    per_score = scores.groupBy("preds").agg(F.avg(F.col(LABEL_COLUMN).cast("double")).alias("label"), F.count(F.lit(1)).cast("double").alias("rows"))
+    return IsotonicRegression(featuresCol="preds", labelCol="label", weightCol="rows", predictionCol="calibrated").fit(per_score)

@@ -20,13 +20,6 @@ NUMERIC_COLUMNS = ("product_id", "client_id", "sales_net", "quantity", "branch_i
 ID_COLUMNS = ("branch_id", "client_id", "product_id")
 
 
-def type_name(dtype: T.DataType) -> str:
-    """Spark SQL type name; a timestamp without zone is reported as ``timestamp``."""
-    if isinstance(dtype, T.TimestampNTZType):
-        return "timestamp"
-    return dtype.simpleString()
-
-
 def column_profile(df: DataFrame) -> DataFrame:
     """Position, name, type and non-null count of every column, with the row count."""
     fields = df.schema.fields
@@ -35,7 +28,7 @@ def column_profile(df: DataFrame) -> DataFrame:
         F.struct(
             F.lit(i + 1).cast("int").alias("position"),
             F.lit(f.name).alias("column_name"),
-            F.lit(type_name(f.dataType)).alias("data_type"),
+            F.lit(f.dataType.simpleString()).alias("data_type"),
             F.col(f"_nn{i}").cast("long").alias("non_null"),
         )
         for i, f in enumerate(fields)

@@ -168,3 +168,18 @@ def rank_by_return(priced: DataFrame) -> DataFrame:
     targets = targetable_clients(priced).where(F.col("return_per_cost").isNotNull())
     return running_sums(targets, [Key("return_per_cost", descending=True), Key("client_id")], {},
                         rank_col="priority")
+
+
+def realised_value(plan: DataFrame, gain_factor: float = 0.5, accuracy_divisor: float = 0.78) -> DataFrame:
+    """One row that sets a plan's expectation against its outcome: ``churn`` says who left in the period after."""
+    chosen = F.col("selected")
+    worth = F.lit(gain_factor) * F.col("churn").cast("double") * F.col("potential_revenue") - F.col("cost_intervention") / F.lit(accuracy_divisor)
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.sum(F.when(chosen, value)), F.lit(0.0))
+
+    return plan.agg(
+        F.count(F.lit(1)).alias("targetable"), count_where(F.col("churn")).alias("targetable_churned"),
+        count_where(chosen).alias("selected"), count_where(chosen & F.col("churn")).alias("selected_churned"),
+        total(F.col("cost_intervention")).alias("spend"), total(F.col("expected_value")).alias("expected_value"),
+        total(worth).alias("realised_value"))

@@ -253,11 +253,6 @@ def horizon_sensitivity(stats: DataFrame) -> DataFrame:
     )
 
 
-def attach_features(population: DataFrame, block: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Left-join a feature block (or a label) onto a snapshot population."""
-    return population.join(block, keys or ["client_id"], "left")
-
-
 def impute_gap(stats: DataFrame) -> DataFrame:
     """Fill a missing mean gap with its anchor's fill value (mean over repeat buyers)."""
     fill = gap_fill_values(stats).select(*ANCHOR_KEYS, "fill_value")
@@ -274,3 +269,15 @@ def return_features_history(stats: DataFrame) -> DataFrame:
 def return_features_recent(stats: DataFrame) -> DataFrame:
     """``return_count_now`` and ``ret_pct_now`` over the anchor's window."""
     return client_return_features(stats).select("client_id", "return_count_now", "ret_pct_now")
+
+
+def days_since_purchase(days: DataFrame, anchors: list[Anchor]) -> DataFrame:
+    """Days from each client's last purchase before an anchor to the anchor: (fold, client_id, days_idle)."""
+    before = with_anchors(days.where(F.col("nr_orders") > 0).select("client_id", "day"), anchors).where("day < anchor_date")
+    last = before.groupBy("fold", "anchor_date", "client_id").agg(F.max("day").alias("last"))
+    return last.select("fold", "client_id", F.datediff("anchor_date", "last").alias("days_idle"))
+
+
+def labels(stats: DataFrame) -> DataFrame:
+    """Churn label of one anchor's population, without features."""
+    return stats.where(F.col("w_lines") > 0).select("client_id", (F.col("label_purchase_days") == 0).alias("churn"))

@@ -94,21 +94,6 @@ def segment_quantile(valued: DataFrame, q: float = 0.8) -> DataFrame:
     return out.select("quali_relation", F.col("n").alias("clients"), F.col("q_0").alias("q80"))
 
 
-def attach_relationship(scores: DataFrame, relations: DataFrame) -> DataFrame:
-    """Left-join relationship quality (one row per client) onto scored clients."""
-    return scores.join(relations.select("client_id", "quali_relation"), "client_id", "left")
-
-
-def attach_value_inputs(scores: DataFrame, sales: DataFrame, tenure: DataFrame) -> DataFrame:
-    """Left-join trailing sales, then inner-join tenure, onto scored clients."""
-    return scores.join(sales, "client_id", "left").join(tenure, "client_id", "inner")
-
-
-def scored_history(days: DataFrame, scores: DataFrame, cutoff: dt.date) -> DataFrame:
-    """The scored clients' day rows before the value cutoff (a semi join)."""
-    return kept_days(days, scores, cutoff)
-
-
 def potential_revenue(sales_last_year: str = "sales_last_year", nr_days_client: str = "nr_days_client",
                       avg_time_purchase: str = "avg_time_purchase") -> F.Column:
     """``(sales_last_year / nr_days_client) * (365 / (avg_time_purchase + 1))`` in double."""

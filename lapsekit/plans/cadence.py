@@ -1,6 +1,6 @@
 """Purchase cadence jobs and the churn-threshold study.
 
-Each job takes ``(spark, data_dir)`` and reads ``order_lines`` from it.
+Each job takes ``(spark, data_dir)`` and starts from the stored client-day table of its order lines.
 """
 
 from __future__ import annotations
@@ -9,17 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsekit.operators import cadence as CA
-from lapsekit.operators import daily as D
 from lapsekit.operators import folds as FO
 from lapsekit.operators import revenue as RV
+from lapsekit.plans.daily import client_days
 from lapsekit.session import run_dir
 from lapsekit.settings import DEFAULT_SETTINGS, Settings
 from lapsekit.sources.files import write_results
-from lapsekit.sources.tables import read_order_lines
 
 
 def _cadence(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return CA.client_cadence(D.client_days(read_order_lines(spark, data_dir), settings.channels))
+    return CA.client_cadence(client_days(spark, data_dir, settings))
 
 
 def _gap_revenue(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
@@ -29,7 +28,7 @@ def _gap_revenue(spark: SparkSession, data_dir: str, settings: Settings) -> Data
 
 def purchase_gaps(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Days between each client's consecutive purchase days."""
-    return CA.purchase_gaps(D.client_days(read_order_lines(spark, data_dir), settings.channels))
+    return CA.purchase_gaps(client_days(spark, data_dir, settings))
 
 
 def gap_revenue(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -106,13 +105,13 @@ def approx_gap_quantiles(spark: SparkSession, data_dir: str, settings: Settings
 
 def cohort_retention(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Monthly purchase cohorts and the share of each still buying in every later month."""
-    return CA.cohort_retention(D.client_days(read_order_lines(spark, data_dir), settings.channels))
+    return CA.cohort_retention(client_days(spark, data_dir, settings))
 
 
 def revenue_bridge(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """How revenue moved between periods: lost, reduced, increased, new and regained clients."""
-    lines = read_order_lines(spark, data_dir)
-    dates = FO.purchase_dates(lines)
+    days = client_days(spark, data_dir, settings)
+    dates = FO.distinct_purchase_days(days)
     if not dates:
         raise FO.HistoryTooShort("the lines hold no purchase")
-    return RV.revenue_bridge(D.client_days(lines, settings.channels), dates[0], dates[-1], settings.horizon_days)
+    return RV.revenue_bridge(days, dates[0], dates[-1], settings.horizon_days)

@@ -14,52 +14,47 @@ from pyspark.sql import functions as F
 from lapsekit.operators import daily as D
 from lapsekit.operators import folds as FO
 from lapsekit.operators import snapshots as S
+from lapsekit.plans.daily import client_days
 from lapsekit.session import checkpoint_dir, run_dir
 from lapsekit.settings import DEFAULT_SETTINGS, Settings
-from lapsekit.sources.files import balanced_for_write, write_results
+from lapsekit.sources.files import write_results
 from lapsekit.sources.tables import read_order_lines
 
 
-def _days(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[DataFrame, DataFrame]:
-    lines = read_order_lines(spark, data_dir)
-    return lines, D.client_days(lines, settings.channels)
+def latest_fold(days: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> FO.Fold:
+    """Fold 0: last purchase day of all clients and its anchors."""
+    return FO.plan_folds(FO.distinct_purchase_days(days), 1, settings.horizon_days)[0]
 
 
-def latest_fold(lines: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> FO.Fold:
-    """Fold 0: last purchase day over all lines and its anchors."""
-    return FO.plan_folds(FO.purchase_dates(lines), 1, settings.horizon_days)[0]
+def latest_test_anchor(days: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> FO.Anchor:
+    return FO.anchors_for([latest_fold(days, settings)], settings.horizon_days)[0]
 
 
-def latest_test_anchor(lines: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> FO.Anchor:
-    return FO.anchors_for([latest_fold(lines, settings)], settings.horizon_days)[0]
-
-
-def fold_plan(lines: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> list[FO.Fold]:
-    return FO.plan_folds(FO.purchase_dates(lines), settings.folds, settings.horizon_days)
+def fold_plan(days: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> list[FO.Fold]:
+    return FO.plan_folds(FO.distinct_purchase_days(days), settings.folds, settings.horizon_days)
 
 
 def daily_client_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Purchases pre-aggregated to one row per client and day."""
-    _, days = _days(spark, data_dir, settings)
+    """Purchases pre-aggregated to one row per client and day, from the stored table that other jobs share."""
+    days = client_days(spark, data_dir, settings)
     return D.daily_client_sales(days, settings.channels)
 
 
 def client_universe(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Every client with any line, with first and last day and line count."""
-    _, days = _days(spark, data_dir, settings)
+    days = client_days(spark, data_dir, settings)
     return D.client_universe(days)
 
 
 def line_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Return lines and purchase lines per client over the whole history."""
-    _, days = _days(spark, data_dir, settings)
+    days = client_days(spark, data_dir, settings)
     return D.line_counts(days)
 
 
 def fold_schedule(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Data-dependent dates of the backward folds."""
-    lines = read_order_lines(spark, data_dir)
-    plan = fold_plan(lines, settings)
+    plan = fold_plan(client_days(spark, data_dir, settings), settings)
     return spark.createDataFrame(
         [(f.fold, f.cutoff, f.last_purchase, f.test_anchor, f.train_anchor, f.feature_start) for f in plan],
         FO.SCHEDULE_SCHEMA,
@@ -68,25 +63,24 @@ def fold_schedule(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def fold_channels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Channel spellings among each fold's purchases, with line counts."""
-    lines = read_order_lines(spark, data_dir)
-    return FO.fold_channels(lines, fold_plan(lines, settings))
+    plan = fold_plan(client_days(spark, data_dir, settings), settings)
+    return FO.fold_channels(read_order_lines(spark, data_dir), plan)
 
 
 def _latest_stats(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    lines, days = _days(spark, data_dir, settings)
-    return S.point_in_time_stats(days, [latest_test_anchor(lines, settings)], settings.channels)
+    days = client_days(spark, data_dir, settings)
+    return S.point_in_time_stats(days, [latest_test_anchor(days, settings)], settings.channels)
 
 
 def window_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Window purchase totals of the latest test population.
 
-    Only the window's lines matter, so the scan is limited to them.
+    Only the window's days matter, so the scan is limited to them.
     """
-    lines = read_order_lines(spark, data_dir)
-    anchor = latest_test_anchor(lines, settings)
-    window_lines = D.lines_between(lines, anchor.window_start, anchor.anchor_date)
-    days = D.client_days(window_lines, settings.channels)
-    return S.window_totals(S.point_in_time_stats(days, [anchor], settings.channels), settings.channels)
+    days = client_days(spark, data_dir, settings)
+    anchor = latest_test_anchor(days, settings)
+    window = D.date_range(days, anchor.window_start, anchor.anchor_date)
+    return S.window_totals(S.point_in_time_stats(window, [anchor], settings.channels), settings.channels)
 
 
 def history_shares(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -106,14 +100,14 @@ def client_return_features(spark: SparkSession, data_dir: str, settings: Setting
 
 def churn_labels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Test and train churn labels of every client of the latest fold."""
-    lines, days = _days(spark, data_dir, settings)
-    test, train = FO.anchors_for([latest_fold(lines, settings)], settings.horizon_days)
+    days = client_days(spark, data_dir, settings)
+    test, train = FO.anchors_for([latest_fold(days, settings)], settings.horizon_days)
     return S.churn_labels(days, test, train)
 
 
 def all_fold_stats(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS):
-    lines, days = _days(spark, data_dir, settings)
-    anchors = FO.anchors_for(fold_plan(lines, settings), settings.horizon_days)
+    days = client_days(spark, data_dir, settings)
+    anchors = FO.anchors_for(fold_plan(days, settings), settings.horizon_days)
     return anchors, S.point_in_time_stats(days, anchors, settings.channels)
 
 
@@ -151,12 +145,12 @@ HORIZONS = (30, 45, 60, 90, 120)
 def horizon_sensitivity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS,
                         horizons: tuple[int, ...] = HORIZONS) -> DataFrame:
     """Latest test snapshot size and churn rate for several horizons."""
-    lines = read_order_lines(spark, data_dir)
-    last = latest_fold(lines, settings).last_purchase
+    days = client_days(spark, data_dir, settings)
+    last = latest_fold(days, settings).last_purchase
     anchors = FO.horizon_anchors(last, horizons)
     # Windows and labels only: the scan is limited to the earliest window start onwards.
-    recent = D.lines_between(lines, min(a.window_start for a in anchors), None)
-    stats = S.point_in_time_stats(D.client_days(recent, settings.channels), anchors, settings.channels)
+    recent = D.date_range(days, min(a.window_start for a in anchors), None)
+    stats = S.point_in_time_stats(recent, anchors, settings.channels)
     per_h = S.horizon_sensitivity(stats)
     frame = spark.createDataFrame([(a.fold, a.anchor_date) for a in anchors], "horizon_days int, test_anchor date")
     return frame.join(per_h.drop("test_anchor"), "horizon_days", "left").select(
@@ -174,7 +168,6 @@ def build_churn_snapshots(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     Writes, under ``out_dir``:
 
-    * ``daily`` — the shared per client and day table, partitioned by month;
     * ``snapshots`` — partitioned by ``fold`` and ``split``;
     * ``summary`` — rows and churn rate per fold and split.
 
@@ -183,14 +176,9 @@ def build_churn_snapshots(spark: SparkSession, data_dir: str, out_dir: str | Non
     table instead of the lineage.
     """
     out_dir = out_dir or run_dir(spark, "churn-snapshots")
-    lines = read_order_lines(spark, data_dir)
-    plan = fold_plan(lines, settings)
-    anchors = FO.anchors_for(plan, settings.horizon_days)
-    days = D.client_days(lines, settings.channels)
-    monthly = days.withColumn("month", F.trunc("day", "month"))
-    write_results(balanced_for_write(monthly, "month"), f"{out_dir}/daily", partition_by=["month"])
-    stored_days = spark.read.parquet(f"{out_dir}/daily").drop("month")
-    snaps = S.snapshots(S.point_in_time_stats(stored_days, anchors, settings.channels), settings.channels)
+    days = client_days(spark, data_dir, settings)
+    anchors = FO.anchors_for(fold_plan(days, settings), settings.horizon_days)
+    snaps = S.snapshots(S.point_in_time_stats(days, anchors, settings.channels), settings.channels)
     checkpoint_dir(spark)
     snaps = snaps.checkpoint()
     summary = S.snapshot_summary(snaps, FO.anchor_frame(spark, anchors)).checkpoint()
@@ -223,8 +211,3 @@ def read_snapshots(spark: SparkSession, path: str, settings: Settings = DEFAULT_
         "ret_pct_now",
         "churn",
     )
-
-
-def train_test_snapshots(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Labelled train and test snapshots of every fold (not stored); see ``build_churn_snapshots``."""
-    return churn_snapshots(spark, data_dir, settings)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,30 +21,34 @@ from lapsekit.operators import metrics as ME
 from lapsekit.operators import model as MO
 from lapsekit.operators import segments as SE
 from lapsekit.operators import snapshots as S
-from lapsekit.plans.churn import build_churn_snapshots, fold_plan, latest_fold
+from lapsekit.plans.churn import build_churn_snapshots, fold_plan, latest_fold, latest_test_anchor
+from lapsekit.plans.daily import client_days
 from lapsekit.session import run_dir
 from lapsekit.settings import DEFAULT_SETTINGS, Settings
 from lapsekit.sources.files import write_results
-from lapsekit.sources.tables import read_order_lines
+
+
+def split_snapshots(days: DataFrame, settings: Settings = DEFAULT_SETTINGS, splits: int = 2) -> DataFrame:
+    """Test snapshot of the latest fold of ``days`` and, with two ``splits``, its train snapshot."""
+    anchors = FO.anchors_for([latest_fold(days, settings)], settings.horizon_days)[:splits]
+    return S.snapshots(S.point_in_time_stats(days, anchors, settings.channels), settings.channels)
 
 
 def latest_snapshots(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Fold 0 train and test snapshots, computed in one pass (only fold 0's anchors)."""
-    lines = read_order_lines(spark, data_dir)
-    anchors = FO.anchors_for([latest_fold(lines, settings)], settings.horizon_days)
-    days = D.client_days(lines, settings.channels)
-    return S.snapshots(S.point_in_time_stats(days, anchors, settings.channels), settings.channels)
+    return split_snapshots(client_days(spark, data_dir, settings), settings)
 
 
 def latest_test_snapshot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    lines = read_order_lines(spark, data_dir)
-    anchors = FO.anchors_for([latest_fold(lines, settings)], settings.horizon_days)[:1]
-    days = D.client_days(lines, settings.channels)
-    return S.snapshots(S.point_in_time_stats(days, anchors, settings.channels), settings.channels)
+    return split_snapshots(client_days(spark, data_dir, settings), settings, 1)
 
 
 def _stand_in(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    return ME.stand_in_score(latest_test_snapshot(spark, data_dir, settings).select("client_id", "churn"))
+    """Latest test labels with the stand-in score. Only days of the window and the label period are read."""
+    days = client_days(spark, data_dir, settings)
+    anchor = latest_test_anchor(days, settings)
+    recent = D.date_range(days, anchor.window_start, anchor.label_end)
+    return ME.stand_in_score(S.labels(S.point_in_time_stats(recent, [anchor], settings.channels)))
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -95,9 +100,13 @@ def score_latest_clients(spark: SparkSession, data_dir: str, out_dir: str | None
     Saves the model (with its feature list) and writes the scores under
     ``out_dir``, replacing earlier ones; returns the stored scores.
     """
-    out_dir = out_dir or run_dir(spark, "latest-scores")
-    snaps = latest_snapshots(spark, data_dir, settings)
-    write_results(snaps, f"{out_dir}/snapshots", partition_by=["split"])
+    return score_latest(client_days(spark, data_dir, settings), out_dir or run_dir(spark, "latest-scores"), settings)
+
+
+def score_latest(days: DataFrame, out_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Like :func:`score_latest_clients`, for any client-day table: its own last purchase day sets the dates."""
+    spark = days.sparkSession
+    write_results(split_snapshots(days, settings), f"{out_dir}/snapshots", partition_by=["split"])
     stored = spark.read.parquet(f"{out_dir}/snapshots")
     features = MO.feature_columns(settings.channels)
     model = MO.fit_churn_model(stored.where(F.col("split") == "train"), features, settings.model)
@@ -108,34 +117,36 @@ def score_latest_clients(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(f"{out_dir}/scores")
 
 
-def _fit_and_score(stored: DataFrame, fold: int, features: list[str], settings: Settings) -> DataFrame:
-    train = stored.where((F.col("fold") == fold) & (F.col("split") == "train"))
-    test = stored.where((F.col("fold") == fold) & (F.col("split") == "test"))
-    model = MO.fit_churn_model(train, features, settings.model)
-    return MO.score_clients(model, test, features, settings.model)
+def backtest_scores(stored: DataFrame, settings: Settings = DEFAULT_SETTINGS, parallel_folds: int = 5,
+                    kind: str = MO.BOOSTED_TREES) -> DataFrame:
+    """Churn probabilities of every fold's test rows, from a model of that fold's train rows.
+
+    Folds are independent fits, so up to ``parallel_folds`` are submitted at once
+    from driver threads, each a set of Spark jobs.
+    """
+    features = MO.feature_columns(settings.channels)
+
+    def fit_and_score(fold: int) -> DataFrame:
+        rows = stored.where(F.col("fold") == fold)
+        model = MO.fit_churn_model(rows.where(F.col("split") == "train"), features, settings.model, kind)
+        return MO.score_clients(model, rows.where(F.col("split") == "test"), features, settings.model)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_folds, settings.folds))) as pool:
+        scored = list(pool.map(fit_and_score, range(settings.folds)))
+    return reduce(DataFrame.unionByName, scored).select("fold", "client_id", "churn", "preds")
 
 
 def churn_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                    settings: Settings = DEFAULT_SETTINGS, parallel_folds: int = 5) -> DataFrame:
     """Refit and evaluate on every fold; one row of counts and metrics per fold.
 
-    Snapshots are built and stored once. Folds are independent fits, so up to
-    ``parallel_folds`` are submitted at once from driver threads, each a set
-    of Spark jobs. Writes ``scores`` (per fold, test rows with probabilities),
+    Snapshots are built and stored once. Writes ``scores`` (per fold, test rows with probabilities),
     ``confusion`` (per fold) and ``summary`` (mean and sample standard
     deviation of both metrics) under ``out_dir``.
     """
     out_dir = out_dir or run_dir(spark, "churn-backtest")
     stored = build_churn_snapshots(spark, data_dir, f"{out_dir}/snapshots", settings)
-    features = MO.feature_columns(settings.channels)
-    folds = list(range(settings.folds))
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel_folds, len(folds)))) as pool:
-        scored = list(pool.map(lambda k: _fit_and_score(stored, k, features, settings).withColumn("fold", F.lit(k)),
-                               folds))
-    union = scored[0]
-    for s in scored[1:]:
-        union = union.unionByName(s)
-    write_results(union.select("fold", "client_id", "churn", "preds"), f"{out_dir}/scores", partition_by=["fold"])
+    write_results(backtest_scores(stored, settings, parallel_folds), f"{out_dir}/scores", partition_by=["fold"])
     scores = spark.read.parquet(f"{out_dir}/scores")
     confusion = ME.confusion_matrix(scores, settings.threshold, group_cols=["fold"])
     write_results(confusion.coalesce(1), f"{out_dir}/confusion")
@@ -201,11 +212,11 @@ def forecast_churn(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     ``snapshots``, ``model`` and ``forecast`` under ``out_dir``; returns the forecast.
     """
     out_dir = out_dir or run_dir(spark, "churn-forecast")
-    lines = read_order_lines(spark, data_dir)
+    days = client_days(spark, data_dir, settings)
     horizon = dt.timedelta(days=settings.horizon_days)
-    today = latest_fold(lines, settings).last_purchase + dt.timedelta(days=1)
+    today = latest_fold(days, settings).last_purchase + dt.timedelta(days=1)
     anchors = [FO.Anchor(0, split, at, at - horizon, at, at + horizon) for split, at in (("test", today), ("train", today - horizon))]
-    stats = S.point_in_time_stats(D.client_days(lines, settings.channels), anchors, settings.channels)
+    stats = S.point_in_time_stats(days, anchors, settings.channels)
     write_results(S.snapshots(stats, settings.channels), f"{out_dir}/snapshots", partition_by=["split"])
     stored = spark.read.parquet(f"{out_dir}/snapshots")
     features = MO.feature_columns(settings.channels)
@@ -233,12 +244,51 @@ def client_segments(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return clients.select("client_id", "segment", "churn")
 
 
-def schedule_frame(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    plan = fold_plan(read_order_lines(spark, data_dir), settings)
-    return FO.anchor_frame(spark, FO.anchors_for(plan, settings.horizon_days))
+def compare_churn_models(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Boosted trees, a random forest and plain ranking by idle days, on every fold.
 
+    Both learners see the same train rows. Writes ``scores`` (per model and fold),
+    ``comparison`` and ``summary`` (mean and spread of each model's AUROC, with the
+    best one marked) under ``out_dir``; returns the comparison.
+    """
+    out_dir = out_dir or run_dir(spark, "model-comparison")
+    stored = build_churn_snapshots(spark, data_dir, f"{out_dir}/snapshots", settings)
+    kinds = (MO.BOOSTED_TREES, MO.RANDOM_FOREST)
+    scored = [backtest_scores(stored, settings, kind=kind).withColumn("model", F.lit(kind)) for kind in kinds]
+    write_results(reduce(DataFrame.unionByName, scored), f"{out_dir}/scores", partition_by=["model"])
+    scores, keys = spark.read.parquet(f"{out_dir}/scores"), ["fold", "model"]
+    days = client_days(spark, data_dir, settings)
+    tests = [a for a in FO.anchors_for(fold_plan(days, settings), settings.horizon_days) if a.split == "test"]
+    idle = stored.where(F.col("split") == "test").join(S.days_since_purchase(days, tests), ["fold", "client_id"])
+    recency = ME.auroc(idle, score_col="days_idle", group_cols=["fold"]).select("fold", F.col("auroc").alias("recency_auroc"))
+    result = (
+        scores.groupBy(*keys).agg(F.count(F.lit(1)).alias("test_rows"))
+        .join(ME.balanced_accuracy(scores, settings.threshold, group_cols=keys).select(*keys, "balanced_accuracy"), keys)
+        .join(ME.auroc(scores, group_cols=keys).select(*keys, "auroc"), keys)
+        .join(recency, "fold", "left")
+        .select(F.col("fold").cast("int").alias("fold"), "model", "test_rows", "balanced_accuracy", "auroc", "recency_auroc"))
+    write_results(result.coalesce(1), f"{out_dir}/comparison")
+    result = spark.read.parquet(f"{out_dir}/comparison")
+    write_results(ME.model_summary(result).coalesce(1), f"{out_dir}/summary")
+    return result
+
+
+def calibrate_churn(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Backtest scores turned into probabilities that agree with what clients did.
 
-def backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-             settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """Refit and evaluate on every fold; see ``churn_backtest``."""
-    return churn_backtest(spark, data_dir, out_dir, settings)
+    The calibration learns from all folds but the newest, whose outcomes come
+    later. Writes the fitted ``calibration`` for later scoring, the ``calibrated`` scores and
+    ``errors``, the newest fold's mean squared error before and after, under ``out_dir``.
+    """
+    out_dir = out_dir or run_dir(spark, "calibration")
+    churn_backtest(spark, data_dir, f"{out_dir}/backtest", settings)
+    scores = spark.read.parquet(f"{out_dir}/backtest/scores")
+    model = MO.fit_calibration(scores.where(F.col("fold") > 0))
+    model.write().overwrite().save(f"{out_dir}/calibration")
+    write_results(model.transform(scores).select(F.col("fold").cast("int").alias("fold"), "client_id", "churn", "preds", "calibrated"), f"{out_dir}/calibrated")
+    result, outcome = spark.read.parquet(f"{out_dir}/calibrated"), F.col("churn").cast("double")
+    errors = result.where(F.col("fold") == 0).agg(*[F.avg((F.col(c) - outcome) ** 2).alias(name) for c, name in (("preds", "before"), ("calibrated", "after"))])
+    write_results(errors, f"{out_dir}/errors")
+    return result

@@ -1,7 +1,7 @@
 -- Position, name, type and non-null count of every order-line column.
 SELECT * FROM (VALUES
-  (1, 'date_order', 'timestamp', (SELECT count(date_order) FROM order_lines)),
-  (2, 'date_invoice', 'timestamp', (SELECT count(date_invoice) FROM order_lines)),
+  (1, 'date_order', 'timestamp_ntz', (SELECT count(date_order) FROM order_lines)),
+  (2, 'date_invoice', 'timestamp_ntz', (SELECT count(date_invoice) FROM order_lines)),
   (3, 'product_id', 'bigint', (SELECT count(product_id) FROM order_lines)),
   (4, 'client_id', 'bigint', (SELECT count(client_id) FROM order_lines)),
   (5, 'sales_net', 'decimal(18,4)', (SELECT count(sales_net) FROM order_lines)),

@@ -7,7 +7,8 @@ retention plan and the risk table use the model's probabilities.
 
 from __future__ import annotations
 
-import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,11 @@ from lapsekit.operators import metrics as ME
 from lapsekit.operators import relations as RE
 from lapsekit.operators import retention as RT
 from lapsekit.operators import value as VA
-from lapsekit.plans.model import latest_test_snapshot, score_latest_clients
+from lapsekit.operators.best_list import choose_contacts
+from lapsekit.operators.folds import Fold
+from lapsekit.plans.churn import fold_plan
+from lapsekit.plans.daily import all_days
+from lapsekit.plans.model import score_latest, score_latest_clients, split_snapshots
 from lapsekit.session import run_dir
 from lapsekit.settings import DEFAULT_SETTINGS, Settings
 from lapsekit.sources.files import write_results
@@ -45,21 +50,18 @@ def client_relations_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return RE.client_dimension(read_client_relations(spark, data_dir))
 
 
-def _value_inputs(spark: SparkSession, data_dir: str, settings: Settings, population: DataFrame | None = None):
-    lines = read_order_lines(spark, data_dir)
+def _value_inputs(everyone: DataFrame, settings: Settings, population: DataFrame | None = None):
+    """Population, its kept days and the last of them, from a client-day table with unassigned lines."""
     if population is None:
-        population = latest_test_snapshot(spark, data_dir, settings)
+        population = split_snapshots(everyone.where(F.col("client_id").isNotNull()), settings, 1)
     population = population.select("client_id", "avg_time_purchase")
-    last_any = lines.agg(F.max(F.to_date("date_order")).alias("d")).collect()[0]["d"]
-    cutoff = last_any - dt.timedelta(days=settings.horizon_days)
-    kept = VA.kept_days(D.client_days(lines, settings.channels), population, cutoff)
-    last_day = VA.last_kept_day(kept)
-    return population, kept, last_day
+    kept = VA.kept_days(everyone, population, VA.value_cutoff(everyone, settings.horizon_days))
+    return population, kept, VA.last_kept_day(kept)
 
 
 def client_tenure(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Days each latest-test client has been a client, up to a year."""
-    _, kept, last_day = _value_inputs(spark, data_dir, settings)
+    _, kept, last_day = _value_inputs(all_days(spark, data_dir, settings), settings)
     if last_day is None:
         return spark.createDataFrame([], "client_id long, first_day date, nr_days_client long")
     return VA.client_tenure(kept, last_day, settings.tenure_cap_days)
@@ -67,7 +69,7 @@ def client_tenure(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def trailing_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Net sales of each latest-test client over the trailing year."""
-    _, kept, last_day = _value_inputs(spark, data_dir, settings)
+    _, kept, last_day = _value_inputs(all_days(spark, data_dir, settings), settings)
     if last_day is None:
         return spark.createDataFrame([], "client_id long, sales_last_year decimal(28,4), lines_last_year long")
     return VA.trailing_sales(kept, last_day, settings.value_lookback_days)
@@ -80,13 +82,17 @@ def client_value(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     ``population`` may pass the latest test snapshot when a job already has
     it stored; otherwise it is built.
     """
-    population, kept, last_day = _value_inputs(spark, data_dir, settings, population)
+    return value_clients(all_days(spark, data_dir, settings), client_relations_dimension(spark, data_dir), settings, population)
+
+
+def value_clients(everyone: DataFrame, relations: DataFrame, settings: Settings = DEFAULT_SETTINGS,
+                  population: DataFrame | None = None) -> DataFrame:
+    """Like :func:`client_value`, for any client-day table (with its unassigned lines)."""
+    population, kept, last_day = _value_inputs(everyone, settings, population)
     if last_day is None:
-        return spark.createDataFrame([], "client_id long, avg_time_purchase double, quali_relation string, "
-                                         "nr_days_client long, sales_last_year decimal(28,4), potential_revenue double")
-    relations = client_relations_dimension(spark, data_dir)
-    return VA.client_value(population, kept, last_day, relations, settings.tenure_cap_days,
-                           settings.value_lookback_days)
+        return everyone.sparkSession.createDataFrame([], "client_id long, avg_time_purchase double, quali_relation string, "
+                                                         "nr_days_client long, sales_last_year decimal(28,4), potential_revenue double")
+    return VA.client_value(population, kept, last_day, relations, settings.tenure_cap_days, settings.value_lookback_days)
 
 
 def segment_quantile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -168,9 +174,8 @@ def client_value_by_branch(spark: SparkSession, data_dir: str, out_dir: str | No
     """
     out_dir = out_dir or run_dir(spark, "branch-value")
     valued = risk_value_table(spark, data_dir, f"{out_dir}/risk", settings)
-    lines = read_order_lines(spark, data_dir)
-    last_any = lines.agg(F.max(F.to_date("date_order")).alias("d")).first()["d"]
-    kept = D.lines_between(lines, None, last_any - dt.timedelta(days=settings.horizon_days))
+    cutoff = VA.value_cutoff(all_days(spark, data_dir, settings), settings.horizon_days)
+    kept = D.lines_between(read_order_lines(spark, data_dir), None, cutoff)
     write_results(valued.join(VA.main_branch(kept), "client_id", "left"), f"{out_dir}/clients")
     return VA.value_by_branch(spark.read.parquet(f"{out_dir}/clients"))
 
@@ -183,10 +188,15 @@ def retention_plan(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     plan with its running sums (``curve``), ``value_at_budget``,
     ``optimal_budget`` and ``contact_mix`` under ``out_dir``; returns the plan.
     """
-    out_dir = out_dir or run_dir(spark, "retention-plan")
-    scores = score_latest_clients(spark, data_dir, f"{out_dir}/scoring", settings)
-    population = stored_test_snapshot(spark, f"{out_dir}/scoring")
-    valued = client_value(spark, data_dir, settings, population).join(
+    return plan_contacts(all_days(spark, data_dir, settings), client_relations_dimension(spark, data_dir),
+                         out_dir or run_dir(spark, "retention-plan"), settings)
+
+
+def plan_contacts(everyone: DataFrame, relations: DataFrame, out_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Like :func:`retention_plan`, as of the last purchase day of any client-day table (with its unassigned lines)."""
+    spark = everyone.sparkSession
+    scores = score_latest(everyone.where(F.col("client_id").isNotNull()), f"{out_dir}/scoring", settings)
+    valued = value_clients(everyone, relations, settings, stored_test_snapshot(spark, f"{out_dir}/scoring")).join(
         scores.select("client_id", "preds"), "client_id", "inner")
     priced = RT.price_interventions(valued, settings.tier_rules, settings.gain_factor, settings.accuracy_divisor)
     curve = RT.budget_curve(priced).withColumn(
@@ -196,12 +206,51 @@ def retention_plan(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     write_results(RT.value_at_budget(stored_curve, settings.budget), f"{out_dir}/value_at_budget")
     write_results(RT.optimal_budget(stored_curve), f"{out_dir}/optimal_budget")
     write_results(RT.contact_mix(stored_curve.where("selected")).coalesce(1), f"{out_dir}/contact_mix")
-    stored = stored_curve.select(
+    return stored_curve.select(
         "client_id", "quali_relation", "preds", "potential_revenue", "cost_intervention", "client_rank",
         "expected_gain", "expected_value", "return_per_cost", "priority", "cost_sum", "expected_value_sum",
         "selected",
     )
-    return stored
+
+
+def plan_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                  settings: Settings = DEFAULT_SETTINGS, parallel_folds: int = 5) -> DataFrame:
+    """What contacting the selected clients was expected to bring in past periods, and what it would have been worth.
+
+    Each fold's plan is made as it would have been then, from the days before
+    its cutoff, and compared with who churned in the period after. Folds
+    run side by side, as their models do in the backtest. Writes each
+    ``fold=k`` plan and the ``result`` under ``out_dir``.
+    """
+    out_dir = out_dir or run_dir(spark, "plan-backtest")
+    everyone, relations = all_days(spark, data_dir, settings), client_relations_dimension(spark, data_dir)
+    folds = fold_plan(everyone.where(F.col("client_id").isNotNull()), settings)
+
+    def replay(fold: Fold) -> DataFrame:
+        path = f"{out_dir}/fold={fold.fold}"
+        plan = plan_contacts(D.date_range(everyone, None, fold.cutoff), relations, path, settings)
+        outcome = spark.read.parquet(f"{path}/scoring/scores").select("client_id", "churn")
+        return RT.realised_value(plan.join(outcome, "client_id"), settings.gain_factor, settings.accuracy_divisor).select(
+            F.lit(fold.fold).alias("fold"), F.lit(fold.test_anchor).alias("test_anchor"), "*")
+
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_folds, len(folds)))) as pool:
+        result = reduce(DataFrame.unionByName, pool.map(replay, folds))
+    write_results(result.coalesce(1), f"{out_dir}/result")
+    return spark.read.parquet(f"{out_dir}/result")
+
+
+def best_contact_lists(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The clients worth most together under each of several budgets (stand-in score).
+
+    Writes these ``lists``, and ``model_lists``, the same choice made with the
+    retention plan's model scores, under ``out_dir``.
+    """
+    out_dir = out_dir or run_dir(spark, "contact-lists")
+    write_results(choose_contacts(_priced_stand_in(spark, data_dir, settings), RT.DEFAULT_BUDGETS), f"{out_dir}/lists")
+    plan = retention_plan(spark, data_dir, f"{out_dir}/plan", settings)
+    write_results(choose_contacts(plan, RT.DEFAULT_BUDGETS), f"{out_dir}/model_lists")
+    return spark.read.parquet(f"{out_dir}/lists")
 
 
 def approx_segment_quantile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

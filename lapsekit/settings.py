@@ -49,7 +49,7 @@ KNOWN_RELATIONS: tuple[str, ...] = (
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Boosted-tree settings: 100 trees of depth 6, learning rate 0.3, seed 0."""
+    """Boosted trees: 100 of depth 6, learning rate 0.3, seed 0; the random forest they are compared with has its own."""
 
     max_iter: int = 100
     max_depth: int = 6
@@ -57,6 +57,8 @@ class ModelSettings:
     max_bins: int = 256
     seed: int = 0
     missing_value: float = -1.0
+    forest_trees: int = 100
+    forest_depth: int = 8
 
 
 @dataclass(frozen=True)

@@ -42,11 +42,17 @@ LINE_FEED_SCHEMA = T.StructType(
     ]
 )
 
+NUMBERED_LINES_SCHEMA = T.StructType(
+    [T.StructField("order_id", T.LongType())]
+    + [f for name in ("date_order", "client_id", "order_channel", "sales_net") for f in LINE_FIELDS if f.name == name]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "order_lines": ORDER_LINES_SCHEMA,
     "late_lines": LATE_LINES_SCHEMA,
     "client_relations": CLIENT_RELATIONS_SCHEMA,
     "line_feed": LINE_FEED_SCHEMA,
+    "numbered_lines": NUMBERED_LINES_SCHEMA,
 }
 
 
@@ -73,3 +79,7 @@ def read_client_relations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_line_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "line_feed")
+
+
+def read_numbered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "numbered_lines")

@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("order_lines", "late_lines", "client_relations", "line_feed")
+TABLES = ("order_lines", "late_lines", "client_relations", "line_feed", "numbered_lines")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
