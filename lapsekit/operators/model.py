@@ -99,7 +99,7 @@ def save_model(model: PipelineModel, path: str, features: list[str]) -> str:
     """Save the fitted pipeline under ``path/model`` and its ordered feature list
     under ``path/features`` (one row per feature, with its position)."""
     model.write().overwrite().save(f"{path}/model")
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.builder.getOrCreate()
     rows = [(i, f) for i, f in enumerate(features)]
     spark.createDataFrame(rows, "position int, feature string").coalesce(1).write.mode("overwrite").json(
         f"{path}/features")

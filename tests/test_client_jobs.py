@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lapsekit.plans import churn, model, value
 from lapsekit.settings import ModelSettings, Settings
 
-SMALL = Settings(model=ModelSettings(max_iter=2, max_depth=3))
+SMALL = Settings(model=ModelSettings(max_iter=2, max_depth=3, forest_trees=5, forest_depth=4))
 
 
 def test_retention_plan(spark, sf0001, scratch):
@@ -72,3 +72,61 @@ def test_segments_hold_their_nearest_clients(spark, sf0001, scratch):
     assert set(own) == set(range(5))
     away = np.stack([((x - x[own == k].mean(axis=0)) ** 2).sum(axis=1) for k in range(5)])
     assert (away[own, np.arange(len(x))] > away.min(axis=0) + 1e-9).mean() <= 0.01
+
+
+def test_plan_backtest(spark, sf0001, scratch):
+    folds = value.plan_backtest(spark, sf0001, scratch, SMALL).orderBy("fold").collect()
+    assert [(r["fold"], r["test_anchor"]) for r in folds] == [(r["fold"], r["test_anchor"]) for r in churn.fold_schedule(spark, sf0001).orderBy("fold").collect()]
+    latest = value.retention_plan(spark, sf0001, f"{scratch}/latest", SMALL).collect()
+    assert folds[0]["targetable"] == len(latest) and folds[0]["selected"] == sum(r["selected"] for r in latest)
+    snaps = churn.churn_snapshots(spark, sf0001).where("split = 'test'").select("fold", "client_id", "churn").collect()
+    left = {(r["fold"], r["client_id"]) for r in snaps if r["churn"]}
+    for r in folds:
+        plan = spark.read.parquet(f"{scratch}/fold={r['fold']}/curve").collect()
+        chosen = [p for p in plan if p["selected"]]
+        assert r["targetable_churned"] == sum((r["fold"], p["client_id"]) in left for p in plan)
+        assert r["selected_churned"] == sum((r["fold"], p["client_id"]) in left for p in chosen)
+        worth = sum(0.5 * p["potential_revenue"] * ((r["fold"], p["client_id"]) in left) - p["cost_intervention"] / 0.78 for p in chosen)
+        assert r["realised_value"] == pytest.approx(worth) and r["spend"] == pytest.approx(sum(p["cost_intervention"] for p in chosen))
+        assert r["expected_value"] == pytest.approx(sum(p["expected_value"] for p in chosen)) and r["spend"] < SMALL.budget
+
+
+def test_best_contact_lists(spark, sf0001, scratch):
+    rows = value.best_contact_lists(spark, sf0001, scratch, SMALL).collect()
+    priced = {r["client_id"]: r for r in value.price_interventions(spark, sf0001).collect()}
+    assert {r["budget"] for r in rows} <= set(value.RT.DEFAULT_BUDGETS)
+    assert all(r["expected_value"] > 0 and r["expected_value"] == pytest.approx(priced[r["client_id"]]["expected_value"]) for r in rows)
+    assert spark.read.parquet(f"{scratch}/model_lists").columns == ["budget", "client_id", "client_rank", "cost_intervention", "expected_value"]
+
+
+def test_model_comparison(spark, sf0001, scratch):
+    rows = model.compare_churn_models(spark, sf0001, scratch, SMALL).collect()
+    assert {(r["fold"], r["model"]) for r in rows} == {(k, m) for k in range(5) for m in ("boosted_trees", "random_forest")}
+    tests = churn.churn_snapshots(spark, sf0001).where("split = 'test'").select("fold", "anchor_date", "client_id", "churn").collect()
+    last = {}
+    bought = [(r["client_id"], r["date_order"]) for r in churn.daily_client_sales(spark, sf0001).collect()]
+    for r in tests:
+        days = [d for c, d in bought if c == r["client_id"] and d < r["anchor_date"]]
+        last.setdefault(r["fold"], []).append(((r["anchor_date"] - max(days)).days, r["churn"]))
+    for r in rows:
+        gone, stayed = ([idle for idle, churned in last[r["fold"]] if churned == side] for side in (True, False))
+        wins = sum((a > b) + (a == b) / 2 for a in gone for b in stayed)
+        assert r["test_rows"] == len(last[r["fold"]])
+        assert r["recency_auroc"] == (pytest.approx(wins / (len(gone) * len(stayed))) if gone and stayed else None)
+    summary = spark.read.parquet(f"{scratch}/summary").collect()
+    assert max(summary, key=lambda r: r["mean_auroc"])["best"] and sum(r["best"] for r in summary) == 1
+
+
+def test_calibrated_probabilities(spark, sf0001, scratch):
+    from pyspark.ml.regression import IsotonicRegressionModel
+
+    rows = sorted(model.calibrate_churn(spark, sf0001, scratch, SMALL).collect(), key=lambda r: (r["preds"], r["calibrated"]))
+    assert all(0 <= r["calibrated"] <= 1 for r in rows)
+    assert all(a["calibrated"] <= b["calibrated"] for a, b in zip(rows, rows[1:]))
+    past = [r for r in rows if r["fold"] > 0]
+    assert sum(r["calibrated"] for r in past) == pytest.approx(sum(r["churn"] for r in past))
+    saved = IsotonicRegressionModel.load(f"{scratch}/calibration")
+    newest = [r for r in rows if r["fold"] == 0]
+    assert all(saved.predict(r["preds"]) == pytest.approx(r["calibrated"]) for r in newest[:20])
+    error = spark.read.parquet(f"{scratch}/errors").first()
+    assert error["before"] == pytest.approx(sum((r["preds"] - r["churn"]) ** 2 for r in newest) / len(newest))

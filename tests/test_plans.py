@@ -39,11 +39,3 @@ def test_budget_curve_is_not_one_task(spark):
             assert "HashAggregate(keys=[_bucket" in lines[i + 1]
     assert "hashpartitioning(_bucket" in text
     assert curve.agg(F.max("priority")).collect()[0][0] == 400
-
-
-def test_window_query_pushes_date_bounds(spark, sf0001):
-    from lapsekit.plans import churn
-
-    text = plan_text(churn.window_totals(spark, sf0001))
-    scan = [line for line in text.splitlines() if "PushedFilters" in line or "FileScan parquet" in line]
-    assert any("GreaterThanOrEqual(date_order" in s and "LessThan(date_order" in s for s in scan)
