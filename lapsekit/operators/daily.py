@@ -66,6 +66,12 @@ def daily_client_sales(days: DataFrame, channels: tuple[str, ...] = DEFAULT_CHAN
     )
 
 
+def add_up(daily: DataFrame) -> DataFrame:
+    """Daily sales of several loads as one table: every measure is a sum."""
+    keys, kinds = ["date_order", "client_id"], dict(daily.dtypes)
+    return daily.groupBy(*keys).agg(*[F.sum(c).cast(kinds[c]).alias(c) for c in daily.columns if c not in keys])
+
+
 def client_universe(days: DataFrame) -> DataFrame:
     """Every client with any line: first and last day and number of lines."""
     return days.groupBy("client_id").agg(

@@ -4,8 +4,8 @@
   ones, and appends valid ones to a line store partitioned by order day; a
   file already committed is never loaded again.
 * ``merge_late_lines`` adds late batches to the stored order lines, each batch
-  once (its first delivery), and refreshes the daily client table for the
-  days the batches touch.
+  once (its first delivery), and adds their daily client sales to those of
+  earlier loads.
 * ``late_label_changes`` shows how the latest test snapshot changes once the
   late batches are merged in.
 """
@@ -18,14 +18,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lapsekit.functions.lines import channel_columns
 from lapsekit.operators import daily as D
 from lapsekit.operators import feed as FE
 from lapsekit.operators import folds as FO
+from lapsekit.operators import profiling as PR
 from lapsekit.operators import snapshots as S
 from lapsekit.session import checkpoint_dir, run_dir
 from lapsekit.settings import DEFAULT_SETTINGS, Settings
-from lapsekit.sources.files import balanced_for_write
-from lapsekit.sources.line_store import LineStore, path_exists
+from lapsekit.sources.files import write_results
+from lapsekit.sources.line_store import LineStore
 from lapsekit.sources.tables import LINE_COLUMNS, read_late_lines, read_line_feed, read_order_lines
 
 PARSED_LINE_SCHEMA = T.StructType([
@@ -62,6 +64,8 @@ BATCH_UNIT_SCHEMA = T.StructType([
     T.StructField("lines", T.LongType()),
 ])
 
+LOAD_UNIT_SCHEMA = T.StructType([T.StructField("lines_load", T.StringType())])
+
 BASE_LOAD = "base"
 
 
@@ -69,13 +73,22 @@ def feed_store(spark: SparkSession, root: str) -> LineStore:
     return LineStore(spark, root, PARSED_LINE_SCHEMA, FILE_UNIT_SCHEMA)
 
 
-def load_feed(spark: SparkSession, feed: DataFrame, store: LineStore, load_id: str) -> None:
-    """Parse the lines of files not yet committed and load them as one load."""
+def check_load(lines: DataFrame, root: str, load_id: str, settings: Settings = DEFAULT_SETTINGS) -> None:
+    """Write a load's quality report to ``root/quality`` and hold the load back if a check exceeds its limit."""
+    report = PR.quality_report(lines.select(*LINE_COLUMNS), settings.channels)
+    path = write_results(report.coalesce(1), f"{root}/quality/{load_id}")
+    PR.enforce_limits(lines.sparkSession.read.parquet(path), settings.load_limits)
+
+
+def load_feed(spark: SparkSession, feed: DataFrame, store: LineStore, load_id: str,
+              settings: Settings = DEFAULT_SETTINGS) -> None:
+    """Parse the lines of files not yet committed and load them as one load, unless too many fail a quality check."""
     loaded = store.loads().select("file_name").distinct()
     new = feed.join(loaded, "file_name", "left_anti")
     # Cut the lineage before writing: the plan reads the commit record, which
     # this load is about to change, so it must not be evaluated again later.
     classified = FE.classify_lines(new).checkpoint(eager=True)
+    check_load(FE.valid_lines(classified), store.root, load_id, settings)
     store.write_lines(FE.valid_lines(classified), load_id, "date_order")
     quarantine = FE.quarantined_lines(classified).withColumn("load_id", F.lit(load_id))
     (quarantine.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -95,12 +108,12 @@ def ingest_order_lines(spark: SparkSession, data_dir: str, store_dir: str | None
 
     Writes under ``store_dir``: ``lines`` (valid lines by order day),
     ``quarantine`` (invalid data lines with file, line number, text and
-    reason) and ``loads`` (per-file valid, skipped and quarantined counts, the
+    reason), ``quality`` (a report per load; one over its limits is held back) and ``loads`` (per-file valid, skipped and quarantined counts, the
     commit record). Returns every committed valid line.
     """
     store = feed_store(spark, store_dir or run_dir(spark, "line-store"))
     checkpoint_dir(spark)
-    load_feed(spark, read_line_feed(spark, data_dir), store, load_id or uuid.uuid4().hex)
+    load_feed(spark, read_line_feed(spark, data_dir), store, load_id or uuid.uuid4().hex, settings)
     return store.committed_lines().select(*FE.LINE_COLUMNS)
 
 
@@ -133,9 +146,9 @@ def merge_late_lines(spark: SparkSession, data_dir: str, store_dir: str | None =
     """Merge ``late_lines`` into the stored order lines; each batch counts once.
 
     The first run stores ``order_lines`` as the base load. Each run then loads
-    the first delivery of every batch not yet in the record, as one load, and
-    recomputes the daily client table (``daily``, partitioned by month) for the
-    months holding the days those batches touch. Returns the committed store.
+    the first delivery of every batch not yet in the record, as one load, unless
+    its quality report (``quality``) exceeds a limit, and adds its daily client
+    sales to those of earlier loads (``daily``). Returns the committed store.
     """
     root = store_dir or run_dir(spark, "merged-lines")
     checkpoint_dir(spark)
@@ -154,50 +167,44 @@ def merge_late_lines(spark: SparkSession, data_dir: str, store_dir: str | None =
         F.min("received_at").alias("received_at"), F.count(F.lit(1)).alias("lines"))
     if units.limit(1).count() > 0:
         lid = load_id or uuid.uuid4().hex
+        check_load(pending, root, lid, settings)
         store.write_lines(pending.select("batch_id", *LINE_COLUMNS), lid, "date_order")
         store.commit(units, lid)
     refresh_stale_days(spark, store, root, settings)
     return store.committed_lines().select("batch_id", *LINE_COLUMNS)
 
 
+def daily_store(spark: SparkSession, root: str, units: T.StructType, settings: Settings = DEFAULT_SETTINGS) -> LineStore:
+    """Daily client sales of each load by itself. A load adds rows and rewrites none; readers add them up."""
+    counts = ["quantity", *channel_columns(settings.channels), "nr_orders"]
+    schema = T.StructType([
+        T.StructField("date_order", T.DateType()), T.StructField("client_id", T.LongType()), T.StructField("sales_net", T.DecimalType(28, 4)),
+        *[T.StructField(c, T.LongType()) for c in counts]])
+    return LineStore(spark, f"{root}/daily", schema, units, grain="month")
+
+
+def read_daily_store(store: LineStore) -> DataFrame:
+    return D.add_up(store.committed_lines().select(*store.line_schema.names))
+
+
 def refresh_stale_days(spark: SparkSession, store: LineStore, root: str, settings: Settings = DEFAULT_SETTINGS) -> None:
-    """Bring the daily table up to date with every committed load it does not hold yet.
+    """Add the daily sales of every committed load that the daily table does not hold yet.
 
-    The loads it holds are recorded after the refresh, so one that was stopped
-    between its commit and its refresh is caught up on by the next run.
-    """
-    path, loads = f"{root}/daily_loads", store.loads().select("load_id").distinct()
-    if path_exists(spark, path):
-        loads = loads.join(spark.read.schema("load_id string").parquet(path), "load_id", "left_anti")
-    pending = [r["load_id"] for r in loads.collect()]
-    if pending:
-        lines = store.committed_lines().where(F.col("load_id").isin(pending))
-        refresh_daily(spark, store, root, lines.select(store.grain).distinct(), settings)
-        spark.createDataFrame([(p,) for p in pending], "load_id string").write.mode("append").parquet(path)
-
-
-def refresh_daily(spark: SparkSession, store: LineStore, root: str, touched: DataFrame | None,
-                  settings: Settings = DEFAULT_SETTINGS) -> None:
-    """Recompute the daily client table for the touched partitions (all when None).
-
-    Only the touched partitions are read and replaced (dynamic partition
-    overwrite); the rest of the table is left as it is.
+    A run that was stopped between a load's commit and this step is caught up on by the next.
     """
-    grain = store.grain
-    lines = store.committed_lines()
-    if touched is not None:
-        # One row per touched day or month: bounded by the calendar.
-        lines = lines.join(F.broadcast(touched), grain, "left_semi")
-    days = D.client_days(lines.drop(grain, "load_id"), settings.channels)
-    daily = D.daily_client_sales(days, settings.channels).withColumn(grain, store.partition_value(F.col("date_order")))
-    (balanced_for_write(daily, grain).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(grain).parquet(f"{root}/daily"))
-
-
-def read_daily(spark: SparkSession, root: str) -> DataFrame:
-    if not path_exists(spark, f"{root}/daily"):
-        return None
-    return spark.read.parquet(f"{root}/daily").drop("day", "month")
+    daily = daily_store(spark, root, LOAD_UNIT_SCHEMA, settings)
+    loads = store.loads().select(F.col("load_id").alias("lines_load")).distinct()
+    pending = loads.join(daily.loads().select("lines_load"), "lines_load", "left_anti").checkpoint()
+    if pending.limit(1).count():
+        lines = store.committed_lines().join(pending.withColumnRenamed("lines_load", "load_id"), "load_id", "left_semi")
+        load_id = uuid.uuid4().hex
+        daily.write_lines(D.daily_client_sales(D.client_days(lines, settings.channels), settings.channels), load_id, "date_order")
+        daily.commit(pending, load_id)
+
+
+def read_daily(spark: SparkSession, root: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The daily client sales of a merged store."""
+    return read_daily_store(daily_store(spark, root, LOAD_UNIT_SCHEMA, settings))
 
 
 def late_label_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:

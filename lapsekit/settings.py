@@ -6,6 +6,7 @@ method was designed with as default.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 
@@ -79,6 +80,9 @@ class Settings:
     histogram_bins: int = 100
     gap_threshold_days: int = 60
     model: ModelSettings = field(default_factory=ModelSettings)
+    # Largest share of a load's lines that may fail a quality check before the load is held back.
+    load_limits: Mapping[str, float] = field(default_factory=lambda: {
+        "null_client_id": 0.2, "null_sales_net": 0.2, "off_list_channel": 0.5, "repeated_row": 0.8})
 
 
 DEFAULT_SETTINGS = Settings()

@@ -2,10 +2,9 @@
 
 Each job reads its source as a file stream (parquet), processes micro-batches
 in a ``foreachBatch`` sink and keeps its progress in a streaming checkpoint,
-so a stopped job resumes after the last committed micro-batch. Every write of
-a micro-batch goes to partitions named by its epoch and replaces them
-(dynamic partition overwrite), so when Spark re-runs the last micro-batch
-after a failure the store ends up the same.
+so a stopped job resumes after the last committed micro-batch. When Spark
+re-runs the last micro-batch after a failure the store ends up the same: writes
+are recorded as loads, or replace the partition of their epoch.
 
 * :func:`daily_sales_stream` keeps the daily client sales table current from
   late batches, counting only each batch's first delivery.
@@ -25,10 +24,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from lapsekit.operators import daily as D
-from lapsekit.plans.ingest import feed_store, load_feed
+from lapsekit.plans.ingest import daily_store, feed_store, load_feed, read_daily_store
 from lapsekit.session import checkpoint_dir
 from lapsekit.settings import DEFAULT_SETTINGS, Settings
-from lapsekit.sources.line_store import path_exists, path_is_file
+from lapsekit.sources.line_store import LineStore, path_exists, path_is_file
 from lapsekit.streaming.state import CHANGE_SCHEMA, STATE_SCHEMA, fold_client
 from lapsekit.sources.tables import LATE_LINES_SCHEMA, LINE_FEED_SCHEMA, ORDER_LINES_SCHEMA
 
@@ -63,34 +62,21 @@ def _stream(spark: SparkSession, path: str, schema, max_files: int | None) -> Da
 # Daily client sales from late batches -------------------------------------------------
 
 
-def _daily_batch(store: str, settings: Settings):
+DELIVERY_SCHEMA = T.StructType([
+    T.StructField("source", T.StringType()), T.StructField("batch_id", T.LongType()), T.StructField("received_at", T.TimestampNTZType())])
+
+
+def _daily_batch(store: LineStore, settings: Settings):
     def process(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        here = batch.groupBy("batch_id").agg(F.min("received_at").alias("here_at"))
-        seen_path = f"{store}/batches"
-        if path_exists(spark, seen_path):
-            seen = (spark.read.parquet(seen_path).where(F.col("epoch") < epoch)
-                    .groupBy("batch_id").agg(F.min("received_at").alias("seen_at")))
-        else:
-            seen = spark.createDataFrame([], "batch_id long, seen_at timestamp_ntz")
-        first = here.join(seen, "batch_id", "left").select(
-            "batch_id", F.coalesce("seen_at", "here_at").alias("received_at"),
-            F.col("seen_at").isNull().alias("is_new"))
-        accepted = batch.join(first.select("batch_id", "received_at"), ["batch_id", "received_at"], "left_semi")
-        month = F.trunc(F.to_date("date_order"), "month")
-        _overwrite_partitions(
-            accepted.withColumn("month", month).withColumn("epoch", F.lit(epoch)),
-            f"{store}/lines", ["month", "epoch"])
-        touched = accepted.select(month.alias("month")).distinct()
-        stored_schema = T.StructType(LATE_LINES_SCHEMA.fields + [
-            T.StructField("month", T.DateType()), T.StructField("epoch", T.LongType())])
-        lines = spark.read.schema(stored_schema).parquet(f"{store}/lines")
-        # One row per touched month: bounded by the calendar.
-        relevant = lines.join(F.broadcast(touched), "month", "left_semi").where(F.col("epoch") <= epoch)
-        daily = D.daily_client_sales(D.client_days(relevant, settings.channels), settings.channels)
-        _overwrite_partitions(daily.withColumn("month", F.trunc("date_order", "month")), f"{store}/daily", ["month"])
-        new = first.where("is_new").select("batch_id", "received_at").withColumn("epoch", F.lit(epoch))
-        _overwrite_partitions(new.coalesce(1), seen_path, ["epoch"])
+        loads = store.loads()
+        # The plan reads the commit record, which this load changes, so it is evaluated once.
+        new = batch.join(loads.select("source").distinct(), "source", "left_anti").checkpoint()
+        here = new.select("source", "batch_id", "received_at").distinct()
+        first = here.unionByName(loads.select(here.columns)).groupBy("batch_id").agg(F.min("received_at").alias("received_at"))
+        accepted = new.join(first, ["batch_id", "received_at"], "left_semi")
+        load_id = uuid.uuid4().hex
+        store.write_lines(D.daily_client_sales(D.client_days(accepted, settings.channels), settings.channels), load_id, "date_order")
+        store.commit(here, load_id)
 
     return process
 
@@ -99,16 +85,16 @@ def daily_sales_stream(spark: SparkSession, source: str, store: str, checkpoint:
                        max_files_per_trigger: int | None = None, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Run the late-batch stream until caught up; return the stored daily client sales.
 
-    ``source`` holds late-line parquet files arriving in ``received_at``
-    order. Under ``store``: ``lines`` (accepted rows by month and epoch),
-    ``batches`` (first delivery of each seen batch) and ``daily`` (by month;
-    each micro-batch replaces the months holding the days it touches).
+    ``source`` holds late-line parquet files arriving in ``received_at`` order.
+    Each micro-batch adds the daily sales of its new rows to ``store`` and then
+    records its files and deliveries; no earlier row is read or rewritten. A file on
+    record is never counted again, also after a new checkpoint over an old store.
     """
-    stream = _stream(spark, source, LATE_LINES_SCHEMA, max_files_per_trigger)
-    _run(stream.writeStream.foreachBatch(_daily_batch(store, settings)), checkpoint)
-    if not path_exists(spark, f"{store}/daily"):
-        return spark.createDataFrame([], "date_order date, client_id long")
-    return spark.read.parquet(f"{store}/daily").drop("month")
+    checkpoint_dir(spark)
+    target = daily_store(spark, store, DELIVERY_SCHEMA, settings)
+    stream = _stream(spark, source, LATE_LINES_SCHEMA, max_files_per_trigger).select("*", F.col("_metadata.file_path").alias("source"))
+    _run(stream.writeStream.foreachBatch(_daily_batch(target, settings)), checkpoint)
+    return read_daily_store(target)
 
 
 # First and last purchase per client ---------------------------------------------------

@@ -3,11 +3,14 @@
 import os
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from lapsekit.operators import cadence as CA
 from lapsekit.operators import daily as D
+from lapsekit.operators.profiling import LoadHeldBack
 from lapsekit.plans import ingest
+from lapsekit.settings import Settings
 from lapsekit.sources.tables import read_late_lines, read_order_lines
 from lapsekit.streaming import jobs
 from tests.oracle import normalise
@@ -74,6 +77,36 @@ def test_daily_stream_ignores_batching_and_restarts(spark, sf0001, scratch):
         os.link(p, f"{landing}/{os.path.basename(p)}")
     resumed = jobs.daily_sales_stream(spark, landing, f"{scratch}/s2", f"{scratch}/c2", max_files_per_trigger=3)
     assert normalise(resumed.collect()) == expected
+    # A new checkpoint reads all files again, one at a time.
+    again = jobs.daily_sales_stream(spark, landing, f"{scratch}/s2", f"{scratch}/c3", max_files_per_trigger=max(1, len(files) // 8))
+    assert normalise(again.collect()) == expected
+
+
+def test_late_batches_rewrite_no_stored_day(spark, sf0001, scratch):
+    ingest.merge_late_lines(spark, sf0001, scratch)
+    files = {os.path.join(d, f): os.path.getmtime(os.path.join(d, f)) for d, _, names in os.walk(f"{scratch}/daily/lines") for f in names}
+    # A made-up late batch: lines of an old month once more.
+    more = f"{scratch}/more"
+    os.makedirs(more)
+    os.link(f"{sf0001}/order_lines.parquet", f"{more}/order_lines.parquet")
+    read_late_lines(spark, sf0001).limit(50).withColumn("batch_id", F.lit(-1).cast("long")).write.parquet(f"{more}/late_lines.parquet")
+    before = ingest.read_daily(spark, scratch).agg(F.sum("nr_orders")).first()[0]
+    ingest.merge_late_lines(spark, more, scratch)
+    assert all(os.path.getmtime(f) == t for f, t in files.items() if not f.endswith("_SUCCESS") and ".crc" not in f)
+    assert ingest.read_daily(spark, scratch).agg(F.sum("nr_orders")).first()[0] > before
+
+
+def test_a_load_over_its_limits_is_held_back(spark, sf0001, scratch):
+    strict = Settings(load_limits={"off_list_channel": -1.0})  # no load can meet this
+    for job, store in ((ingest.ingest_order_lines, ingest.feed_store), (ingest.merge_late_lines, ingest.late_store)):
+        root = f"{scratch}/{job.__name__}"
+        with pytest.raises(LoadHeldBack, match="off_list_channel"):
+            job(spark, sf0001, root, "refused", settings=strict)
+        held = store(spark, root)
+        assert held.loads().where("load_id = 'refused'").count() == held.committed_lines().where("load_id = 'refused'").count() == 0
+        assert spark.read.parquet(f"{root}/quality/refused").where("check = 'off_list_channel'").count() == 1
+        job(spark, sf0001, root, "accepted")
+        assert store(spark, root).loads().where("load_id = 'accepted'").count() > 0
 
 
 def test_last_purchase_stream_ignores_order_and_batching(spark, sf0001, scratch):
