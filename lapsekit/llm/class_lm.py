@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,7 @@ from lapsekit.llm.packing import pack, unpack
 from lapsekit.llm.words import WHITE_SPACE, hash_words, slices
 
 END = np.uint64(1)  # closes every text and precedes the first word
-BLOCK_WORDS = 3_000_000
+BLOCK_WORDS = 2_000_000
 GROUP_WORDS = 400_000  # words that blocks send to one group of words
 LEAST_GAIN = 0.002  # of log likelihood per training token, for another round
 MESSAGE = "group long, block long, sizes array<long>, data array<binary>"
@@ -105,8 +106,9 @@ class Block:
         self.words = at["words"].values.to_numpy().view(np.uint64)
         self.counts = at["counts"].values.to_numpy()
         self.answers = {name: at[name].as_py() for name in ("numbers", "classes") if name in at}
+        self.by_group = cache(self._by_group)
 
-    def by_group(self, groups: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _by_group(self, groups: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The words' order by group and hash, the groups they are in, and where each begins (one more entry)."""
         group = (self.words % np.uint64(groups)).astype(np.int64)
         order = np.lexsort((self.words, group))
@@ -217,6 +219,13 @@ class Head:
         return np.where(self.words[at] == words, at, -1)
 
 
+def _count(codes: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The codes below ``limit`` that occur, and how often."""
+    times = np.bincount(codes, minlength=limit)
+    found = np.flatnonzero(times)
+    return found, times[found]
+
+
 def _before(values: np.ndarray, first) -> np.ndarray:
     return np.append(first, values[:-1]).astype(values.dtype)
 
@@ -265,7 +274,7 @@ def _cluster_head(known: DataFrame, groups: int, head_words: int, n_classes: int
         here = shared.value.find(block.words)[block.places]
         before = _before(here, end)
         ok = block.train & (here >= 0) & (before >= 0)
-        return np.unique(before[ok] * size + here[ok], return_counts=True)
+        return _count(before[ok] * size + here[ok], size * size)
 
     found = _each_block(known, pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     counts = np.bincount(found.column("pair").to_numpy(), weights=found.column("n").to_numpy(), minlength=size * size).reshape(size, size)
@@ -280,7 +289,9 @@ def _move_words(known: DataFrame, classes_of, attraction: np.ndarray, groups: in
     def ask(block: Block):
         kind = classes_of(block)
         order, used, starts = block.by_group(groups)
-        rank = np.argsort(order)
+        # Short integers sort faster and take half the memory.
+        short = np.int32 if 2 * n * len(order) < 1 << 31 else np.int64
+        rank, kind = np.argsort(order).astype(short), kind.astype(short)
         end = int(np.flatnonzero(block.words == END)[0])
         first, second = _before(block.places, end)[block.train], block.places[block.train]
         left, right = kind[first], kind[second]
@@ -346,7 +357,7 @@ def score_texts(docs: DataFrame, train: Column, doc_id: str = "doc_id", text: st
     def transitions(block: Block):
         count, kind, before = tokens(block)
         single = (count == 1).astype(np.int64)
-        return np.unique(((before * n_classes + kind) * 2 + single)[block.train], return_counts=True)
+        return _count(((before * n_classes + kind) * 2 + single)[block.train], 2 * n_classes * n_classes)
 
     follow, once = np.zeros((n_classes, n_classes)), np.zeros(n_classes)
     if total:
