@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,8 @@ from lapsekit.llm.batches import annotate
 
 WINDOW = 3
 STRAY = 40  # lines of a window with fewer characters make no sentence
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+OPENING = re.compile(r"<(?:(!--|[!?])|(/?)([a-zA-Z][^\s/>]*+))")
+QUOTE_OR_END = re.compile("[>\"']")
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title noscript template svg iframe".split())
@@ -34,10 +36,41 @@ BOILERPLATE = frozenset("nav header footer aside form button select dialog menu"
 ARTICLE = frozenset("article main".split())
 WHOLE = ARTICLE | {"html", "body"}
 UNCLOSED = frozenset("p li dt dd option tr td th".split())  # the next one ends them
-# Words of class, id and role attributes that mark an element as not being main text.
-MARKS = re.compile(
-    r"(?:class|id|role)\s*=\s*(?:\"[^\"]*|'[^']*|[^\s>]*)(?<![a-zA-Z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|contentinfo|cookies?|footer|menu|nav\w*"
-    r"|newsletter|notices?|popup|promo|related|share|sharing|sidebar|social|sponsored|subscribe)(?![a-zA-Z])", re.I)
+# Class names, ids and roles of elements that are not main text. They count as a whole: "share" is furniture, "share-price" is not.
+FURNITURE = frozenset(
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment-form comment-list comments contentinfo cookie cookie-banner cookie-notice cookies"
+    " footer menu nav navbar navigation newsletter notice notices pagination popup promo related related-posts share share-buttons sharing sidebar site-footer"
+    " site-header social social-links sponsored subscribe".split())
+ATTRIBUTE = re.compile(r"(?<![^\s\"'/])(?:class|id|role)\s*+=\s*+(?:\"([^\"]*+)\"|'([^']*+)'|([^\s\"']++))", re.I)
+
+
+def tags(page: str) -> Iterator[tuple[int, int, bool, str, str]]:
+    """Begin, end, whether it closes, lower-case name and attributes of each tag; comments and declarations have no name.
+
+    One pass forward: a page twice as long takes twice the time, however broken
+    it is. A ``<`` after the last ``>`` is text, and so is a quote that never ends.
+    """
+    at, last = 0, page.rfind(">")
+    final, quoted = {q: page.rfind(q) for q in "\"'"}, True
+    while match := OPENING.search(page, at):
+        begin, at = match.span()
+        if match[1] == "!--":
+            end = page.find("-->", at)
+            at = end + 3 if end >= 0 else len(page)
+            yield begin, at, False, "", ""
+        elif begin < last:
+            end = at
+            while quoted and (mark := QUOTE_OR_END.search(page, end)) and mark[0] != ">":
+                end = mark.end() if mark.start() == final[mark[0]] else page.index(mark[0], mark.end()) + 1
+            # Where quotes hide the last end of a tag, they mean nothing from here on.
+            quoted = quoted and mark is not None
+            end = mark.start() if quoted else page.index(">", at)
+            yield begin, end + 1, bool(match[2]), (match[3] or "").lower(), page[at:end]
+            at = end + 1
+
+
+def is_furniture(attributes: str) -> bool:
+    return any(name.lower() in FURNITURE for found in ATTRIBUTE.findall(attributes) for value in found for name in value.split())
 
 
 def lines(page: str) -> tuple[list[str], list[bool], bool]:
@@ -52,15 +85,15 @@ def lines(page: str) -> tuple[list[str], list[bool], bool]:
             texts.append(text)
             main.append(not skipped and (inside > 0 or not marked))
 
-    while match := TOKEN.search(page, at):
-        now.append(page[at:match.start()])
-        at = match.end()
-        name = (match[2] or "").lower()
+    for begin, end, closing, name, attributes in tags(page):
+        if begin < at:  # inside a script or the like
+            continue
+        now.append(page[at:begin])
+        at = end
         if not name:
             continue
-        closing = bool(match[1])
         if name in RAW and not closing:
-            end = re.compile(f"</{re.escape(name)}[^>]*>", re.I).search(page, at)
+            end = re.compile(f"</{re.escape(name)}[^>]*+>", re.I).search(page, at)
             at = end.end() if end else len(page)
             continue
         if name not in INLINE:
@@ -76,7 +109,8 @@ def lines(page: str) -> tuple[list[str], list[bool], bool]:
                     continue
         if skipped:
             continue
-        if not closing and name not in VOID | WHOLE and (name in BOILERPLATE and (name != "header" or not inside) or MARKS.search(match[3])):
+        if not closing and name not in VOID | WHOLE and (
+                name in BOILERPLATE and (name != "header" or not inside) or name not in INLINE and is_furniture(attributes)):
             close()
             skipped, depth = name, 1
         elif name in ARTICLE:

@@ -1,8 +1,12 @@
 """Main texts of small pages, and verdicts on their addresses."""
 
 import re
+import time
+from html.parser import HTMLParser
 
-from lapsekit.llm import filter_cascade, line_blocks, url_filter
+import pytest
+
+from lapsekit.llm import filter_cascade, jobs, line_blocks, url_filter
 
 
 def test_main_text_of_marked_articles():
@@ -25,6 +29,59 @@ def test_one_long_block_cuts_no_other_text():
     assert line_blocks.main_text("".join(f"<p>{t}</p>" for t in texts)).split("\n\n") == [t.strip() for t in texts]
 
 
+def test_names_count_as_a_whole():
+    page = "<article><p>one</p>{}<p>end</p></article>"
+    for kept, text in (('<p class="navy">a</p>', "a"), ('<div class="share-price">a</div>', "a"), ('<p data-id="related">a</p>', "a"),
+                       ('<p>a <span class="ad-free">b</span> <b class=ad>c</b></p>', "a b c"), ("<a title=\"x>a</a> it's <i>b</i>", "a it's b")):
+        assert line_blocks.main_text(page.format(kept)) == f"one\n\n{text}\n\nend"
+    for gone in ('<div class="ad">a</div>', "<div id=Sidebar>a</div>", "<p class='x related-posts'>a</p>", '<p title="a>b" role="menu">a</p>'):
+        assert line_blocks.main_text(page.format(gone)) == "one\n\nend"
+
+
+@pytest.mark.parametrize("part", ["<b", "a <b ", '<b "', "<a '<a \"", "<!--", "<script", "<a x='\">", '<p>"<'])
+def test_broken_pages_take_time_in_proportion(part):
+    def seconds(times):
+        begin = time.process_time()
+        line_blocks.main_text("<p>text</p>" + part * times)
+        line_blocks.main_text("<p>text</p>" + part * times + ">")
+        return time.process_time() - begin
+
+    assert seconds(80_000) < 6 * seconds(20_000) + 0.2
+
+
+class Article(HTMLParser):
+    """Texts of the blocks inside articles, by the standard library's parser."""
+
+    def __init__(self):
+        super().__init__()
+        self.open, self.blocks = [], [""]
+
+    def handle_starttag(self, tag, attrs):
+        if tag not in line_blocks.INLINE:
+            self.blocks.append("")
+        if tag not in line_blocks.VOID:
+            self.open.append("furniture" if dict(attrs).get("class") == "ad" else tag)
+
+    def handle_endtag(self, tag):
+        if tag not in line_blocks.INLINE:
+            self.blocks.append("")
+        self.open.pop()
+
+    def handle_data(self, data):
+        if {"article", "main"} & set(self.open) and not {"furniture", "nav", "aside", "footer", "form", "script", "style"} & set(self.open):
+            self.blocks[-1] += data
+
+
+def test_job_agrees_with_a_parser(spark, sf001):
+    want = {}
+    for page, text in spark.read.parquet(f"{sf001}/pages.parquet").select("page_id", "html").collect():
+        parser = Article()
+        parser.feed(text or "")
+        want[page] = "\n\n".join(" ".join(b.split()) for b in parser.blocks if b.strip())
+    got = jobs.page_texts(spark, sf001).collect()
+    assert {r["page_id"]: r["text"] for r in got} == want and all(r["n_chars"] == len(r["text"]) for r in got)
+
+
 def test_odd_pages(spark):
     rows = [(1, None), (2, ""), (3, "plain"), (4, "<nav>only</nav>"), (5, "<p>" * 3000 + "deep"), (6, "<article>" + "a <b" * 10), (3, "plain")]
     out = line_blocks.extract(spark.createDataFrame(rows, "text int, html string").coalesce(1), "found").collect()
