@@ -11,6 +11,7 @@ from lapsekit.operators import folds as FO
 from lapsekit.operators import metrics as ME
 from lapsekit.operators import model as MO
 from lapsekit.operators import snapshots as S
+from lapsekit.settings import ModelSettings
 from lapsekit.sources.tables import ORDER_LINES_SCHEMA
 
 
@@ -69,14 +70,27 @@ def test_scores_ignore_row_order_and_partitioning(spark, sf0001):
     assert all(abs(pa[k] - pb[k]) < 1e-12 for k in pa)
 
 
+def test_scores_do_not_depend_on_row_order_with_several_partitions(spark, sf0001, monkeypatch):
+    from lapsekit.plans.model import latest_snapshots
+
+    monkeypatch.setattr(MO, "ROWS_PER_TRAIN_PARTITION", 5)
+    snaps = latest_snapshots(spark, sf0001).checkpoint()
+    features, small = MO.feature_columns(), ModelSettings(max_iter=10)
+    train, test = snaps.where(F.col("split") == "train"), snaps.where(F.col("split") == "test")
+    first, second = ({r["client_id"]: r["preds"] for r in MO.score_clients(MO.fit_churn_model(rows, features, small), test, features).collect()}
+                     for rows in (train.coalesce(1), train.repartition(7).orderBy(F.rand(3))))
+    assert first.keys() == second.keys() and all(abs(first[k] - second[k]) < 1e-9 for k in first)
+
+
 def test_backtest_and_summary_rows(spark, sf0001, scratch):
     from lapsekit.operators.metrics import metric_summary
     from lapsekit.plans.churn import snapshot_summary
     from lapsekit.plans.model import churn_backtest
 
-    folds = churn_backtest(spark, sf0001, f"{scratch}/bt").collect()
+    folder = sf0001.replace("sf0.001", "sf0.01")
+    folds = churn_backtest(spark, folder, f"{scratch}/bt").collect()
     assert [r["fold"] for r in folds] == [0, 1, 2, 3, 4]
-    summary = {(r["fold"], r["split"]): r for r in snapshot_summary(spark, sf0001).collect()}
+    summary = {(r["fold"], r["split"]): r for r in snapshot_summary(spark, folder).collect()}
     for r in folds:
         assert r["train_rows"] == summary[(r["fold"], "train")]["rows"]
         assert r["test_rows"] == summary[(r["fold"], "test")]["rows"]
@@ -84,6 +98,8 @@ def test_backtest_and_summary_rows(spark, sf0001, scratch):
         assert r["balanced_accuracy"] is None or 0 <= r["balanced_accuracy"] <= 1
     stored = spark.read.parquet(f"{scratch}/bt/summary").collect()[0]
     assert stored["folds"] == 5
+    # Guessing gives 0.5 for both.
+    assert stored["mean_auroc"] > 0.6 and stored["mean_balanced_accuracy"] > 0.54
     assert spark.read.parquet(f"{scratch}/bt/confusion").count() == 20
     assert metric_summary(spark.read.parquet(f"{scratch}/bt/metrics")).collect()[0]["folds"] == 5
 
