@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapsekit.llm.batches import stored
-from lapsekit.llm.verified_links import connect_similar, distinct_sets, name_families, set_digest, texts_of
+from lapsekit.llm.verified_links import connect_similar, distinct_sets, name_families, set_digest
 from lapsekit.llm.words import hash_shingles, mix
 
 SLOTS = 256
@@ -100,7 +100,7 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", siz
         raise ValueError("the bands are made for a similarity of 80 percent or more")
     signed = stored(_signed(docs, doc_id, text, size), "signatures")
     distinct = distinct_sets(signed, "bands")
-    families = connect_similar(distinct.select(F.explode("bands").alias("key"), "doc"), texts_of(distinct, docs, doc_id, text), size, percent)
+    families = connect_similar(distinct.select(F.explode("bands").alias("key"), "doc"), distinct, docs, doc_id, text, size, percent)
     component = F.col("component_id")
     return name_families(signed, distinct, families).select(
         F.col("doc").alias(doc_id), F.col("n").alias("n_shingles"), component, (component == F.col("doc")).alias("kept"))

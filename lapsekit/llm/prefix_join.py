@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 
 from lapsekit.llm.batches import stored
 from lapsekit.llm.packing import pack, unpack
-from lapsekit.llm.verified_links import connect_similar, distinct_sets, name_families, set_digest, texts_of
+from lapsekit.llm.verified_links import connect_similar, distinct_sets, name_families, set_digest
 from lapsekit.llm.words import hash_shingles, mix
 
 CELL_BITS = 20
@@ -142,5 +142,5 @@ def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", si
     members = stored(sets.join(grouped, "group").select("doc", "gid", "members", "n", "prefix"), "prefix-groups")
     groups = members.where("doc = gid").select("gid", "n", "members", "prefix")
     clusters = _candidates(groups, percent).join(members.select("gid", "doc"), "gid").select(F.col("hub").alias("key"), "doc")
-    families = connect_similar(clusters, texts_of(distinct, docs, doc_id, text), size, percent)
+    families = connect_similar(clusters, distinct, docs, doc_id, text, size, percent)
     return name_families(signed, distinct, families).select(F.col("doc").alias(doc_id), F.col("n").alias("n_shingles"), "component_id")

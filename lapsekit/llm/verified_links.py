@@ -162,17 +162,20 @@ def _with_all(work: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return dealt.repartition("family", "i", "j").sortWithinPartitions("family", "i", "j").mapInArrow(compare, LINKS)
 
 
-def connect_similar(keys: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def connect_similar(keys: DataFrame, distinct: DataFrame, docs: DataFrame, doc_id: str, text: str, size: int, percent: int) -> DataFrame:
     """Smallest document (``component``) that links lead to, for each ``node`` but that document itself.
 
-    ``keys`` has rows (key, doc), ``docs`` has doc, digest and text. Documents that
-    share a key link when their sets of ``size``-word shingles have at least
-    ``percent`` percent of their union in common. No set may be empty.
+    ``keys`` has rows (key, doc) with documents of ``distinct`` (see :func:`distinct_sets`),
+    whose texts are in ``docs``. Documents that share a key link when their sets of ``size``-word
+    shingles have at least ``percent`` percent of their union in common.
     """
     hubs = keys.groupBy("key").agg(F.min("doc").alias("hub"), F.count("doc").alias("n")).where("n > 1").select("key", "hub")
     shared = stored(keys.join(hubs, "key"), "shared-keys")
     first = stored(shared.groupBy("doc").agg(F.min("hub").alias("hub")), "smallest-partners")
-    sets = stored(shingle_sets(docs.join(first, "doc", "left_semi"), size), "shingle-sets")
+    # Written first: Spark then knows how few candidates there are, and need not shuffle all texts to find theirs.
+    wanted = stored(distinct.select("id", "doc", "digest").join(first, "doc", "left_semi"), "candidates")
+    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(wanted, "id")
+    sets = stored(shingle_sets(texts, size), "shingle-sets")
     links = stored(_with_smallest(first.where("doc <> hub"), sets, percent), "first-links")
     families = connected_components(links).toDF("doc", "family")
     placed = stored(shared.join(families, "doc", "left").select("key", "doc", F.coalesce("family", "doc").alias("family")), "placed-documents")
@@ -191,12 +194,6 @@ def distinct_sets(signed: DataFrame, *columns: str) -> DataFrame:
     return stored(distinct.withColumn("doc", F.monotonically_increasing_id()), "distinct-sets")
 
 
-def texts_of(distinct: DataFrame, docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """A text of each distinct set, as (doc, digest, text)."""
-    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
-    return texts.hint("merge").join(distinct.select("id", "doc", "digest"), "id")
-
-
 def name_families(signed: DataFrame, distinct: DataFrame, families: DataFrame) -> DataFrame:
     """Add ``component_id``, the smallest id of its family, to all signed documents."""
     placed = distinct.join(families.toDF("doc", "family"), "doc", "left").select("digest", "id", F.coalesce("family", "doc").alias("family"))

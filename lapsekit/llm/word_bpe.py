@@ -22,6 +22,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,17 @@ BLOCK_WORDS = 3_000_000
 PACKED_WORDS = 100_000
 
 
+@cache
+def splitter_of(tokenizer: str) -> WordSplitter:
+    """One per worker process: reading a vocabulary leaves much memory behind."""
+    return WordSplitter(tokenizer)
+
+
+@cache
+def decoder_of(tokenizer: str) -> Decoder:
+    return Decoder(tokenizer)
+
+
 class WordSplitter:
     """Cut a text into the words that a tokenizer encodes one by one."""
 
@@ -83,7 +95,7 @@ def _blocks(docs: DataFrame, doc_id: str, text: str, tokenizer: str) -> DataFram
     ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = WordSplitter(tokenizer)
+        splitter = splitter_of(tokenizer)
         number = TaskContext.get().partitionId() << 12
         ids, lengths, places, seen = [], [], [], {}
 
@@ -110,6 +122,7 @@ def _blocks(docs: DataFrame, doc_id: str, text: str, tokenizer: str) -> DataFram
                     ids.append(batch.column(0)[begin:k + 1])
                     yield row()
                     ids, lengths, places, seen, total, begin, number = [], [], [], {}, 0, k + 1, number + 1
+                    pa.default_memory_pool().release_unused()
             if begin < len(batch):
                 ids.append(batch.column(0)[begin:])
         if lengths:
@@ -139,7 +152,7 @@ def _encode_words(listed: DataFrame, tokenizer: str) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array([v]) for v in row], names=[x.split()[0] for x in kind.split(", ")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = Tokenizer.from_str(tokenizer)
+        library = splitter_of(tokenizer).library
         words, spots = [], []
         for batch in batches:
             words.append(batch.column(0))
@@ -160,6 +173,7 @@ class Placer:
         for batch in batches:
             for k in range(len(batch)):
                 yield from self.block({name: batch.column(i)[k] for i, name in enumerate(batch.schema.names)})
+                pa.default_memory_pool().release_unused()
 
     def block(self, at: dict[str, pa.Scalar]) -> Iterator[tuple[pa.Array, pa.ListArray]]:
         owners = at["docs"].values
@@ -214,7 +228,7 @@ def encode(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str =
         kind = kind.add("decoded", T.StringType())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text_of = Decoder(tokenizer) if decoded else None
+        text_of = decoder_of(tokenizer) if decoded else None
         for owners, ids in Placer()(batches):
             yield pa.RecordBatch.from_arrays([owners, ids, *([text_of(ids)] if decoded else [])], names=kind.names)
 
@@ -226,7 +240,7 @@ def decode(encoded: DataFrame, tokenizer: str, ids: str = "ids", result: str = "
     at = encoded.columns.index(ids)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        text_of = Decoder(tokenizer)
+        text_of = decoder_of(tokenizer)
         for batch in batches:
             yield pa.RecordBatch.from_arrays([*batch.columns, text_of(batch.column(at))], names=[*batch.schema.names, result])
 
