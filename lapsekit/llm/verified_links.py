@@ -5,7 +5,8 @@ Candidates arrive as keys that documents share. Not all their pairs are compared
 1. each document is compared with one other, the smallest that shares a key with it.
    A family of near copies mostly falls together here, at one comparison each;
 2. where the documents of a key still lie in different families, those outside
-   the family of the smallest are compared with all documents of the key. They are
+   the family of the smallest are compared with another of its members, a few times over;
+3. what is still outside is compared with all documents of the key. They are
    dealt in blocks, so no task holds more than two blocks of sets.
 
 A link is only left out where others already connect its documents.
@@ -26,6 +27,7 @@ from lapsekit.llm.components import connected_components
 from lapsekit.llm.words import hash_shingles, mix
 
 BLOCK_DOCS = 500
+PASSES = 4
 COLUMNS = 4096
 LINKS = "a long, b long"
 
@@ -63,8 +65,8 @@ def _rows(batch: pa.RecordBatch, key: int) -> Iterator[tuple]:
         yield tuple(head[:key]), *head[key:], np.frombuffer(shingles.as_buffer(), np.uint64)
 
 
-def _with_smallest(work: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between documents and the smallest that shares a key with them, from (hub, doc)."""
+def _with_hub(work: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between documents and the one chosen for each to be compared with, from (hub, doc)."""
     parts = work.groupBy("hub").agg(F.ceil(F.count("doc") / (4 * BLOCK_DOCS)).alias("parts"))
     own = work.join(parts, "hub").select("hub", F.pmod(F.xxhash64("doc"), F.col("parts")).alias("part"), F.lit(True).alias("member"), "doc")
     hubs = parts.select("hub", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)), F.lit(False), "hub")
@@ -176,13 +178,18 @@ def connect_similar(keys: DataFrame, distinct: DataFrame, docs: DataFrame, doc_i
     wanted = stored(distinct.select("id", "doc", "digest").join(first, "doc", "left_semi"), "candidates")
     texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(wanted, "id")
     sets = stored(shingle_sets(texts, size), "shingle-sets")
-    links = stored(_with_smallest(first.where("doc <> hub"), sets, percent), "first-links")
-    families = connected_components(links).toDF("doc", "family")
-    placed = stored(shared.join(families, "doc", "left").select("key", "doc", F.coalesce("family", "doc").alias("family")), "placed-documents")
-    torn = placed.groupBy("key").agg(F.min("family").alias("first"), F.max("family").alias("last")).where("first < last")
-    rest = placed.join(torn, "key").select(F.col("first").alias("family"), "doc", (F.col("family") != F.col("first")).alias("outside")).distinct()
-    more = _with_all(stored(rest, "torn-families"), sets, percent)
-    return connected_components(links.union(more))
+    links = stored(_with_hub(first.where("doc <> hub"), sets, percent), "first-links")
+    for again in range(PASSES):
+        families = connected_components(links).toDF("doc", "family")
+        placed = stored(shared.join(families, "doc", "left").select("key", "doc", F.coalesce("family", "doc").alias("family")), "placed-documents")
+        torn = placed.groupBy("key").agg(F.min("family").alias("first"), F.max("family").alias("last")).where("first < last")
+        rest = stored(placed.join(torn, "key").select("key", "doc", F.col("first").alias("family"), (F.col("family") != F.col("first")).alias("outside")), "torn-families")
+        if again == PASSES - 1 or not rest.limit(1).count():
+            break
+        hubs = rest.where("NOT outside").groupBy("key").agg(F.max_by("doc", F.xxhash64("doc", F.lit(again))).alias("hub"))
+        other = rest.where("outside").join(hubs, "key").groupBy("doc").agg(F.max_by("hub", F.xxhash64("hub", F.lit(again))).alias("hub"))
+        links = links.union(stored(_with_hub(other, sets, percent), "more-links"))
+    return connected_components(links.union(_with_all(rest.drop("key").distinct(), sets, percent)))
 
 
 def distinct_sets(signed: DataFrame, *columns: str) -> DataFrame:
