@@ -26,8 +26,8 @@ from lapsekit.llm.batches import stored
 from lapsekit.llm.components import connected_components
 from lapsekit.llm.words import hash_shingles, mix
 
-BLOCK_DOCS = 500
-PASSES = 4
+BLOCK_DOCS = 1000
+PASSES = 2
 COLUMNS = 4096
 LINKS = "a long, b long"
 
@@ -67,7 +67,7 @@ def _rows(batch: pa.RecordBatch, key: int) -> Iterator[tuple]:
 
 def _with_hub(work: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between documents and the one chosen for each to be compared with, from (hub, doc)."""
-    parts = work.groupBy("hub").agg(F.ceil(F.count("doc") / (4 * BLOCK_DOCS)).alias("parts"))
+    parts = work.groupBy("hub").agg(F.ceil(F.count("doc") / BLOCK_DOCS).alias("parts"))
     own = work.join(parts, "hub").select("hub", F.pmod(F.xxhash64("doc"), F.col("parts")).alias("part"), F.lit(True).alias("member"), "doc")
     hubs = parts.select("hub", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)), F.lit(False), "hub")
     dealt = own.union(hubs).hint("merge").join(sets, "doc").select("hub", "part", "member", "doc", "shingles")
