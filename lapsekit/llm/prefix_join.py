@@ -7,10 +7,10 @@ joined:
 
 1. documents with equal sets are one from here on, and those with equal size and
    prefix form one group;
-2. groups that share a prefix shingle are candidates. Where few groups share it,
-   pairs are listed, and dropped when sizes and the number of shared prefix
-   shingles rule a link out. Where many do, they are compared as one cluster
-   around their smallest member, without listing their pairs;
+2. groups of similar size that share a prefix shingle are candidates. Where few
+   groups do, pairs are listed, and dropped when sizes and the number of shared
+   prefix shingles rule a link out. Where many do, they are compared as one
+   cluster around one member, without listing their pairs;
 3. candidates are expanded to their members, and the members' whole sets are
    compared as far as needed to connect them, not in all pairs.
 
@@ -24,6 +24,7 @@ shingles share a cell, which only affects the order and thus the speed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -106,13 +107,24 @@ def _signatures(docs: DataFrame, doc_id: str, text: str, size: int, percent: int
 
 
 def _candidates(groups: DataFrame, percent: int) -> DataFrame:
-    """Clusters of groups to compare: (hub, gid). ``groups`` has gid, n, members and prefix."""
-    listed = groups.select(F.explode("prefix").alias("token"), "gid").repartition("token")
-    shared = listed.groupBy("token").agg(F.count("gid").alias("k"), F.min("gid").alias("hub")).where("k > 1")
-    shared = stored(listed.join(shared, "token"), "shared-prefixes")
+    """Clusters of groups to compare: (hub, gid). ``groups`` has gid, n and prefix.
+
+    Sizes fall into bands so wide that partners are at most one band apart. Each
+    group is listed at its own band's level and at the next, where it meets larger ones.
+    """
+    width = math.log(100 / percent) + 1e-9
+    listed = groups.select(F.explode("prefix").alias("token"), "gid", F.floor(F.log("n") / width).alias("band")).repartition("token")
+    # Counting both columns keeps the two sides alike, so the prefixes are shuffled once.
+    known = listed.join(listed.groupBy("token").agg(F.expr("count(gid, band)").alias("k")).where("k > 1").select("token"), "token")
+    levels = known.select("token", "gid", "band", F.explode(F.array(F.lit(False), F.lit(True))).alias("above"))
+    levels = levels.select("token", (F.col("band") + F.col("above").cast("long")).alias("level"), "above", "gid")
+    shared = levels.groupBy("token", "level").agg(F.count("gid").alias("k"), F.min("gid").alias("hub"), F.every("above").alias("met")).where("k > 1 AND NOT met")
+    shared = stored(levels.join(shared, ["token", "level"]).drop("met"), "shared-prefixes")
     sizes = groups.select("gid", "n", F.element_at("prefix", -1).alias("last"))
-    few = shared.where(F.col("k") <= FEW_GROUPS).select("token", "gid")
-    pairs = (few.withColumnRenamed("gid", "a").join(few.withColumnRenamed("gid", "b"), "token").where("a < b")
+    few = shared.where(F.col("k") <= FEW_GROUPS)
+    left, right = (few.select("token", "level", F.col("gid").alias(side), F.col("above").alias(f"above_{side}")) for side in "ab")
+    # Two groups of one band meet at two levels, and count at the first.
+    pairs = (left.join(right, ["token", "level"]).where("a < b AND NOT (above_a AND above_b)")
              .groupBy("a", "b").agg(F.count("token").alias("both")))
     pairs = pairs.join(sizes.toDF("a", "n_a", "last_a"), "a").join(sizes.toDF("b", "n_b", "last_b"), "b")
 
@@ -124,9 +136,8 @@ def _candidates(groups: DataFrame, percent: int) -> DataFrame:
     needed = (F.col("n_a") + F.col("n_b")) * percent / (100 + percent)
     pairs = pairs.where((F.col("both") + rest >= needed - 1e-6)
                         & (F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent))
-    alone = groups.where("members > 1").select("gid", "gid")
     many = shared.where(F.col("k") > FEW_GROUPS).select("hub", "gid")
-    return pairs.select("a", "a").union(pairs.select("a", "b")).union(many).union(alone).toDF("hub", "gid").distinct()
+    return pairs.select("a", "a").union(pairs.select("a", "b")).union(many).toDF("hub", "gid").distinct()
 
 
 def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", size: int = 5, percent: int = 80) -> DataFrame:
@@ -135,12 +146,12 @@ def link_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", si
     Documents link when their sets of ``size``-word shingles have at least
     ``percent`` percent of their union in common.
     """
-    signed = stored(_signatures(docs, doc_id, text, size, percent), "shingle-signatures")
-    distinct = distinct_sets(signed, "prefix")
-    sets = distinct.select("doc", "n", "prefix", F.xxhash64("n", "prefix").alias("group"))
-    grouped = sets.groupBy("group").agg(F.min("doc").alias("gid"), F.count("doc").alias("members"))
-    members = stored(sets.join(grouped, "group").select("doc", "gid", "members", "n", "prefix"), "prefix-groups")
-    groups = members.where("doc = gid").select("gid", "n", "members", "prefix")
-    clusters = _candidates(groups, percent).join(members.select("gid", "doc"), "gid").select(F.col("hub").alias("key"), "doc")
+    signed = stored(_signatures(docs, doc_id, text, size, percent).withColumn("group", F.xxhash64("n", "prefix")), "shingle-signatures")
+    distinct = distinct_sets(signed, "group")
+    members = distinct.select(F.col("group").alias("gid"), "doc")
+    groups = signed.where("n > 0").groupBy(F.col("group").alias("gid")).agg(F.any_value("n").alias("n"), F.any_value("prefix").alias("prefix"))
+    alone = members.groupBy("gid").agg(F.count("doc").alias("members")).where("members > 1").select("gid", "gid")
+    clusters = _candidates(stored(groups, "prefix-groups"), percent).union(alone).distinct()
+    clusters = clusters.join(members, "gid").select(F.col("hub").alias("key"), "doc")
     families = connect_similar(clusters, distinct, docs, doc_id, text, size, percent)
     return name_families(signed, distinct, families).select(F.col("doc").alias(doc_id), F.col("n").alias("n_shingles"), "component_id")

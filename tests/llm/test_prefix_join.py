@@ -63,6 +63,19 @@ def test_families_of_edited_copies(spark, monkeypatch, few):
         assert got == brute_force(docs, size, percent)
 
 
+@pytest.mark.parametrize("few", [1, 8])
+def test_texts_cut_to_the_threshold(spark, monkeypatch, few):
+    """Four fifths of a text link with the whole of it; one word less does not."""
+    monkeypatch.setattr(prefix_join, "FEW_GROUPS", few)
+    docs = []
+    for k in range(1, 60):
+        words = [f"t{k}n{n}" for n in range(5 * k + 4)]
+        docs += [(10 * k + i, " ".join(words[:n])) for i, n in enumerate([5 * k + 4, 4 * k + 4, 4 * k + 3])]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    got = {r[0]: (r[1], r[2]) for r in prefix_join.link_similar(frame).collect()}
+    assert got == brute_force(docs, 5, 80)
+
+
 def test_empty_table(spark):
     assert prefix_join.link_similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
