@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lapsekit.functions.lines import channel_columns, count_where, ratio
 from lapsekit.operators import daily as D
+from lapsekit.operators import drift as DR
 from lapsekit.operators import folds as FO
 from lapsekit.operators import metrics as ME
 from lapsekit.operators import model as MO
@@ -204,6 +205,15 @@ def backtest_threshold_curve(spark: SparkSession, data_dir: str, out_dir: str |
     return curve
 
 
+def _forecast_snapshots(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    """Clients as of today (``test``) and one horizon ago (``train``), the newest whose outcome is complete."""
+    days = client_days(spark, data_dir, settings)
+    horizon = dt.timedelta(days=settings.horizon_days)
+    today = latest_fold(days, settings).last_purchase + dt.timedelta(days=1)
+    anchors = [FO.Anchor(0, split, at, at - horizon, at, at + horizon) for split, at in (("test", today), ("train", today - horizon))]
+    return S.snapshots(S.point_in_time_stats(days, anchors, settings.channels), settings.channels)
+
+
 def forecast_churn(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                    settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Churn probability of every recently active client for the days after the last purchase day.
@@ -212,12 +222,7 @@ def forecast_churn(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     ``snapshots``, ``model`` and ``forecast`` under ``out_dir``; returns the forecast.
     """
     out_dir = out_dir or run_dir(spark, "churn-forecast")
-    days = client_days(spark, data_dir, settings)
-    horizon = dt.timedelta(days=settings.horizon_days)
-    today = latest_fold(days, settings).last_purchase + dt.timedelta(days=1)
-    anchors = [FO.Anchor(0, split, at, at - horizon, at, at + horizon) for split, at in (("test", today), ("train", today - horizon))]
-    stats = S.point_in_time_stats(days, anchors, settings.channels)
-    write_results(S.snapshots(stats, settings.channels), f"{out_dir}/snapshots", partition_by=["split"])
+    write_results(_forecast_snapshots(spark, data_dir, settings), f"{out_dir}/snapshots", partition_by=["split"])
     stored = spark.read.parquet(f"{out_dir}/snapshots")
     features = MO.feature_columns(settings.channels)
     model = MO.fit_churn_model(stored.where(F.col("split") == "train"), features, settings.model)
@@ -228,6 +233,23 @@ def forecast_churn(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return spark.read.parquet(f"{out_dir}/forecast")
 
 
+def feature_drift(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                  settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """Each model feature compared between the clients the forecast learns from and those it scores.
+
+    Writes ``features`` and ``drifted`` (those further apart than the configured
+    limit) under ``out_dir``; returns all features.
+    """
+    out_dir = out_dir or run_dir(spark, "feature-drift")
+    write_results(_forecast_snapshots(spark, data_dir, settings), f"{out_dir}/snapshots", partition_by=["split"])
+    stored = spark.read.parquet(f"{out_dir}/snapshots")
+    base, current = (stored.where(F.col("split") == split) for split in ("train", "test"))
+    write_results(DR.feature_drift(base, current, MO.feature_columns(settings.channels)), f"{out_dir}/features")
+    features = spark.read.parquet(f"{out_dir}/features")
+    write_results(features.where(F.col("distance") > settings.drift_limit), f"{out_dir}/drifted")
+    return features
+
+
 def client_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                     settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Five groups of clients that buy alike, with each client's churn label.

@@ -79,6 +79,8 @@ class Settings:
     top_k: int = 30
     histogram_bins: int = 100
     gap_threshold_days: int = 60
+    # Features whose values moved further than this since the model learned are reported (0 to 1).
+    drift_limit: float = 0.1
     model: ModelSettings = field(default_factory=ModelSettings)
     # Largest share of a load's lines that may fail a quality check before the load is held back.
     load_limits: Mapping[str, float] = field(default_factory=lambda: {
