@@ -65,6 +65,16 @@ def test_clients_with_close_ranges_are_found(spark):
     assert {(r["client_a"], r["client_b"], round(r["similarity"], 6)) for r in got} == {(c, c + 1, round(12 / 18, 6)) for c in range(0, 60, 2)}
 
 
+def test_clients_who_share_only_common_products_are_not_compared(spark, monkeypatch):
+    compared, pairs_to_compare = [], patterns.PA.pairs_to_compare
+    monkeypatch.setattr(patterns.PA, "pairs_to_compare", lambda *args: compared.append(pairs_to_compare(*args)) or compared[0])
+    # Made-up clients: all buy products 0 to 2, and nine each of their own; the last two buy the same.
+    rows = [(c, p, 1) for c in range(300) for p in [0, 1, 2, *range(100 * min(c, 298) + 10, 100 * min(c, 298) + 19)]]
+    got = patterns.PA.similar_clients(spark.createDataFrame(rows, "client_id long, product_id long, sales_net int")).collect()
+    assert [tuple(r) for r in got] == [(298, 299, 12, 12, 12, 1.0)]
+    assert compared[0].count() < 300
+
+
 def brute_cuts(series, least):
     n = len(series)
     whole = ((series - series.mean()) ** 2).sum()
