@@ -34,8 +34,9 @@ def all_days(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SE
             return spark.read.parquet(path)
     path = run_dir(spark, "client-days")
     days = D.client_days(read_order_lines(spark, data_dir), settings.channels, unassigned=True)
-    # Ordered by day within each file, so that scans of a period skip row groups.
-    days.sortWithinPartitions("day").write.parquet(path)
+    # A client's days, at most one row each, lie in one file: totals per client are then complete in the task
+    # that reads it, which holds its own clients only. Ordered by day, so that scans of a period skip row groups.
+    days.repartition("client_id").sortWithinPartitions("day").write.parquet(path)
     # The record comes last: a table that a stopped job left half written is never read.
     spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("overwrite").json(record)
     return spark.read.parquet(path)

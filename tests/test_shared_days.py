@@ -52,3 +52,14 @@ def test_changed_lines_are_read_again(spark, scans):
 def test_scans_of_a_period_are_pruned(spark, sf0001):
     plan = churn.window_totals(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThanOrEqual(day" in plan and "LessThan(day" in plan
+
+
+def test_all_days_of_a_client_lie_in_one_file(spark, scans):
+    folder, _ = scans
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        days = daily.client_days(spark, folder).select("client_id", F.input_file_name().alias("file"))
+        assert days.select("file").distinct().count() > 1
+        assert days.distinct().count() == days.select("client_id").distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
