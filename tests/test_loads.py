@@ -1,6 +1,7 @@
 """Loads and streams: reruns, restarts and micro-batch sizes never change the result."""
 
 import os
+import shutil
 
 import duckdb
 import pytest
@@ -88,7 +89,7 @@ def test_late_batches_rewrite_no_stored_day(spark, sf0001, scratch):
     # A made-up late batch: lines of an old month once more.
     more = f"{scratch}/more"
     os.makedirs(more)
-    os.link(f"{sf0001}/order_lines.parquet", f"{more}/order_lines.parquet")
+    shutil.copy(f"{sf0001}/order_lines.parquet", f"{more}/order_lines.parquet")
     read_late_lines(spark, sf0001).limit(50).withColumn("batch_id", F.lit(-1).cast("long")).write.parquet(f"{more}/late_lines.parquet")
     before = ingest.read_daily(spark, scratch).agg(F.sum("nr_orders")).first()[0]
     ingest.merge_late_lines(spark, more, scratch)
