@@ -108,17 +108,21 @@ def gap_fill_values(stats: DataFrame) -> DataFrame:
     )
 
 
-def snapshots(stats: DataFrame, channels: tuple[str, ...] = DEFAULT_CHANNELS) -> DataFrame:
+def snapshots(stats: DataFrame, channels: tuple[str, ...] = DEFAULT_CHANNELS, store_stats: bool = True) -> DataFrame:
     """Labelled snapshot rows: clients with a purchase in the anchor's window.
 
     The per-anchor fill value is computed over all clients before filtering
     to the population, then joined back as a broadcast (one row per anchor).
+
+    Both the fill values and the population read the stats, so these are stored
+    once rather than running the scan and both aggregations twice. A caller that
+    reads few of the columns turns ``store_stats`` off: Spark then reads and adds
+    up only what these columns need.
     """
     names = channel_columns(channels)
-    # Both the fill values and the population read the stats: materialise them
-    # once rather than running the scan and both aggregations twice.
-    checkpoint_dir(stats.sparkSession)
-    stats = stats.checkpoint(eager=True)
+    if store_stats:
+        checkpoint_dir(stats.sparkSession)
+        stats = stats.checkpoint(eager=True)
     fill = gap_fill_values(stats).select(*ANCHOR_KEYS, "fill_value")
     population = stats.where(F.col("w_lines") > 0).join(F.broadcast(fill), ANCHOR_KEYS, "left")
     return population.select(

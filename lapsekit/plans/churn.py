@@ -136,7 +136,8 @@ def churn_snapshots(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def snapshot_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Rows, churned and churn rate per fold and split."""
     anchors, stats = all_fold_stats(spark, data_dir, settings)
-    return S.snapshot_summary(S.snapshots(stats, settings.channels), FO.anchor_frame(spark, anchors))
+    snaps = S.snapshots(stats, settings.channels, store_stats=False)  # only the labels are counted
+    return S.snapshot_summary(snaps, FO.anchor_frame(spark, anchors))
 
 
 HORIZONS = (30, 45, 60, 90, 120)

@@ -54,6 +54,11 @@ def test_scans_of_a_period_are_pruned(spark, sf0001):
     assert "GreaterThanOrEqual(day" in plan and "LessThan(day" in plan
 
 
+def test_summary_reads_only_what_labels_need(spark, sf0001):
+    plan = churn.snapshot_summary(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<client_id:bigint,day:date,nr_orders:bigint>" in plan
+
+
 def test_all_days_of_a_client_lie_in_one_file(spark, scans):
     folder, _ = scans
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
