@@ -8,10 +8,13 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lapsekit.session import run_dir
 
+KEY_MARKS = 1 << 25
+
 
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, with underscores added until no column of ``df`` has that name."""
@@ -54,3 +57,17 @@ def stored_in_buckets(df: DataFrame, name: str, key: str) -> DataFrame:
     out = spark.table(table)
     spark.sql(f"DROP TABLE {table}")  # the catalog forgets the name; the files stay
     return out
+
+
+def split_by_keys(df: DataFrame, keys: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``df`` whose ``column`` may be among that of ``keys``, and rows where it is not.
+
+    A join with the keys then shuffles the first part only, not every text. Keys are
+    marked by hash in a table of at most ``KEY_MARKS`` bits, which is broadcast. With
+    very many keys more other rows come along in the first part; none is ever missing.
+    """
+    word, marks = free_name(df, "word"), free_name(df, "marks")
+    mark = f"pmod(xxhash64(`{column}`), {KEY_MARKS}L)"
+    marked = keys.groupBy(F.expr(f"{mark} div 64").alias(word)).agg(F.expr(f"bit_or(shiftleft(1L, int({mark} % 64)))").alias(marks))
+    found = F.expr(f"{mark} div 64 = {word} AND getbit({marks}, int({mark} % 64)) = 1")
+    return tuple(df.join(F.broadcast(marked), found, how) for how in ("left_semi", "left_anti"))

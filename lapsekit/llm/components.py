@@ -7,24 +7,25 @@ Links are compared as a table; no node list reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsekit.session import checkpoint_dir
 
 
-def _star(links: DataFrame, large: bool) -> DataFrame:
-    """Link the neighbours of each node to the smallest of them (or the node itself)."""
-    if large:
-        near = links.union(links.select("b", "a")).toDF("u", "v")
-        least = near.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        near = near.where("v > u")
-    else:
-        near = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-        least = near.groupBy("u").agg(F.min("v").alias("m"))
-        near = near.union(near.select("u", "u").distinct())
-    joined = near.join(least, "u").where("v <> m")
-    return joined.select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link the larger neighbours of each node to the smallest of them all (or the node itself)."""
+    near = links.union(links.select("b", "a")).toDF("u", "v")
+    near = near.withColumn("m", F.least(F.min("v").over(Window.partitionBy("u")), "u"))
+    return near.where("v > u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    near = links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+    near = near.withColumn("m", F.min("v").over(Window.partitionBy("u")))
+    # The link to the smallest neighbour stays and stands for the node itself.
+    return near.select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("a"), F.col("m").alias("b")).distinct()
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -35,4 +36,4 @@ def connected_components(links: DataFrame) -> DataFrame:
         now = links.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == before:
             return links.toDF("node", "component")
-        links, before = _star(_star(links, large=True), large=False).checkpoint(), now
+        links, before = _small_star(_large_star(links)).checkpoint(), now

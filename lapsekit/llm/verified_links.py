@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lapsekit.llm.batches import stored
+from lapsekit.llm.batches import split_by_keys, stored, stored_in_buckets
 from lapsekit.llm.components import connected_components
 from lapsekit.llm.words import hash_shingles, mix
 
@@ -174,10 +174,10 @@ def connect_similar(keys: DataFrame, distinct: DataFrame, docs: DataFrame, doc_i
     hubs = keys.groupBy("key").agg(F.min("doc").alias("hub"), F.count("doc").alias("n")).where("n > 1").select("key", "hub")
     shared = stored(keys.join(hubs, "key"), "shared-keys")
     first = stored(shared.groupBy("doc").agg(F.min("hub").alias("hub")), "smallest-partners")
-    # Written first: Spark then knows how few candidates there are, and need not shuffle all texts to find theirs.
     wanted = stored(distinct.select("id", "doc", "digest").join(first, "doc", "left_semi"), "candidates")
-    texts = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")).join(wanted, "id")
-    sets = stored(shingle_sets(texts, size), "shingle-sets")
+    texts, _ = split_by_keys(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), wanted, "id")
+    # Dealt by document once, as every comparison looks sets up by it.
+    sets = stored_in_buckets(shingle_sets(texts.join(wanted, "id"), size), "shingle_sets", "doc")
     links = stored(_with_hub(first.where("doc <> hub"), sets, percent), "first-links")
     for again in range(PASSES):
         families = connected_components(links).toDF("doc", "family")
