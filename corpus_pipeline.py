@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsekit.llm import decontamination, jobs, ppm_language, prefix_join, word_bpe
-from lapsekit.llm.batches import free_name, stored
+from lapsekit.llm.batches import free_name, split_by_keys, stored
 from lapsekit.sources.tables import table_path
 
 
@@ -28,8 +28,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """
     row = free_name(docs, "row")
     numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
-    copies = prefix_join.link_similar(numbered, doc_id=row).where(F.col("component_id") != F.col(row)).select(row)
-    return numbered.join(copies, row, "left_anti").select(docs.columns)
+    copies = stored(prefix_join.link_similar(numbered, doc_id=row).where(F.col("component_id") != F.col(row)).select(row), "near-copies")
+    suspects, others = split_by_keys(numbered, copies, row)
+    return others.union(suspects.join(copies, row, "left_anti").select(numbered.columns)).select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

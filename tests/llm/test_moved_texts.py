@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from lapsekit.llm import batches, min_hash, prefix_join
 from lapsekit.llm.components import connected_components
 from tests.llm.test_prefix_join import components
@@ -12,6 +13,7 @@ from tests.llm.test_prefix_join import components
 JOBS = {
     "prefix join": lambda spark, docs: prefix_join.link_similar(docs),
     "signatures": lambda spark, docs: min_hash.near_copies(docs),
+    "pipeline": lambda spark, docs: corpus_pipeline.drop_near_copies(spark, docs, ""),
 }
 
 
