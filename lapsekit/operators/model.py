@@ -62,6 +62,18 @@ def churn_pipeline(features: list[str], settings: ModelSettings = ModelSettings(
 
 
 ROWS_PER_TRAIN_PARTITION = 200_000
+SHARED_PARTITIONS, LEAST_SHARED_ROWS = 8, 25_000
+
+
+def train_partitions(rows: int) -> int:
+    """Partitions for a fit on ``rows`` rows, which depend on nothing else.
+
+    Every pass over the rows takes one task per partition, so mid-sized snapshots
+    are shared out too. Each task sends the histograms of all open nodes, whatever its
+    rows: hence no more than eight partitions until these would hold too many rows.
+    """
+    shared = min(SHARED_PARTITIONS, -(-rows // LEAST_SHARED_ROWS))
+    return max(1, shared, -(-rows // ROWS_PER_TRAIN_PARTITION))
 
 
 def fit_churn_model(train: DataFrame, features: list[str], settings: ModelSettings = ModelSettings(),
@@ -78,8 +90,7 @@ def fit_churn_model(train: DataFrame, features: list[str], settings: ModelSettin
     n = data.count()
     if n == 0:
         raise ValueError("empty train snapshot")
-    parts = max(1, -(-n // ROWS_PER_TRAIN_PARTITION))
-    laid_out = data.repartition(parts, "client_id").sortWithinPartitions("client_id").persist()
+    laid_out = data.repartition(train_partitions(n), "client_id").sortWithinPartitions("client_id").persist()
     try:
         return churn_pipeline(features, settings, kind).fit(laid_out)
     finally:

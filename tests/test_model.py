@@ -82,6 +82,17 @@ def test_scores_do_not_depend_on_row_order_with_several_partitions(spark, sf0001
     assert first.keys() == second.keys() and all(abs(first[k] - second[k]) < 1e-9 for k in first)
 
 
+def test_a_mid_sized_snapshot_is_shared_out(spark, monkeypatch):
+    class CountedPartitions:
+        def fit(self, rows):
+            return rows.rdd.getNumPartitions()
+
+    monkeypatch.setattr(MO, "churn_pipeline", lambda *_: CountedPartitions())
+    rows = spark.range(100_000).select(F.col("id").alias("client_id"), F.col("id").alias("quantity"), (F.col("id") % 2 == 0).alias("churn"))
+    assert MO.fit_churn_model(rows, ["quantity"]) == 4
+    assert MO.fit_churn_model(rows.limit(100), ["quantity"]) == 1
+
+
 def test_backtest_and_summary_rows(spark, sf0001, scratch):
     from lapsekit.operators.metrics import metric_summary
     from lapsekit.plans.churn import snapshot_summary
